@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from distsim.sources.features import FEATURE_COLUMNS
 
 # CSV options shared by writer and reader: RFC 4180 quoting (quotes doubled, not backslashed),
-# UTF-8, and Java's spelling of the special double values.
+# UTF-8, Java's spelling of the special double values, and spaces inside fields kept.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -21,6 +21,8 @@ CSV_OPTIONS = {
     "nanValue": "NaN",
     "positiveInf": "Infinity",
     "negativeInf": "-Infinity",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 VECTOR_CSV_SCHEMA = T.StructType(

@@ -34,7 +34,9 @@ def stream_table_in_arrival_order(spark: SparkSession, lines: DataFrame, out_dir
     span = lines.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
     landing = f"{out_dir}/landing"
     files = max(1, spark.sparkContext.defaultParallelism)
-    if span["lo"] is not None:
+    if span["lo"] is None:
+        lines.select("line_id", "shard", "arrived_at", "line").write.mode("overwrite").parquet(f"{landing}/empty")
+    else:
         lo, hi = span["lo"].timestamp(), span["hi"].timestamp()
         width = max(hi - lo, 1e-6) / windows
         idx = F.least(F.floor((F.unix_micros("arrived_at") / 1e6 - F.lit(lo)) / F.lit(width)), F.lit(windows - 1))
