@@ -169,6 +169,8 @@ def _fit_nominal(train: DataFrame, g, priors: DataFrame) -> DataFrame:
 def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_cols=()) -> DataFrame:
     """``key_cols..., group..., predicted`` for every row of ``vectors``.
 
+    Key columns must not be named ``label``, ``attr`` or ``x`` (pack such keys into a struct).
+
     ``model`` is the triple returned by :func:`naive_bayes_fit`; rows are scored by the model
     of their own ``group_cols`` value.  A row with no usable value falls back to the priors.
     """
@@ -273,18 +275,19 @@ def evaluate(vectors: DataFrame, key_cols, positive_label: str = "true", fractio
              k: int = 10, use_words: bool = False):
     """Holdout split, CV on the training part, refit on it and test on the holdout.
 
-    Returns ``(predictions, confusion, report)`` where ``predictions`` has ``phase, key..., label,
-    predicted``.  ``vectors`` needs ``key_cols``, ``label`` and the feature columns.
+    Returns ``(predictions, confusion, report)`` where ``predictions`` has ``phase, row_key, label,
+    predicted`` (``row_key`` is a struct of ``key_cols``).  ``vectors`` needs ``key_cols``,
+    ``label`` and the feature columns; the key may include ``label`` itself.
     """
-    split = holdout_split(vectors, key_cols, fraction, seed)
+    keyed = vectors.withColumn("row_key", F.struct(*[F.col(c) for c in key_cols]))
+    key = ["row_key"]
+    split = holdout_split(keyed, key, fraction, seed)
     train = split.filter(F.col("is_train")).drop("is_train")
     test = split.filter(~F.col("is_train")).drop("is_train")
-    out_cols = list(dict.fromkeys([*key_cols, "label", "predicted"]))
-    cv = cross_validate(train, key_cols, k, seed, use_words).select(F.lit("cv").alias("phase"), *out_cols)
+    cv = cross_validate(train, key, k, seed, use_words).select(F.lit("cv").alias("phase"), "row_key", "label", "predicted")
     model = naive_bayes_fit(train, (), use_words)
-    truth = test.select(*dict.fromkeys([*key_cols, "label"]))
-    held = naive_bayes_predict(model, test, key_cols).join(truth, list(key_cols))
-    held = held.select(F.lit("holdout").alias("phase"), *out_cols)
+    held = naive_bayes_predict(model, test, key).join(test.select("row_key", "label"), key)
+    held = held.select(F.lit("holdout").alias("phase"), "row_key", "label", "predicted")
     predictions = cv.unionByName(held)
     confusion = confusion_matrix(predictions, vectors.select("label"), ("cv", "holdout"))
     return predictions, confusion, classification_report(confusion, positive_label)
