@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from distsim.functions.joins import broadcast_if_small
 from distsim.functions.numbers import INF
+from distsim.session import reliable_checkpoint
 from distsim.sources.features import FEATURE_COLUMNS
 
 RANK_BUCKETS = 1024
@@ -128,8 +129,9 @@ def naive_bayes_fit(train: DataFrame, group_cols=(), use_words: bool = False):
     )
     nominal = None
     if use_words:
-        nominal = _fit_nominal(train, g, priors)
-    return numeric, priors.select(*g, "label", "n_k", "log_prior"), nominal
+        nominal = reliable_checkpoint(_fit_nominal(train, g, priors))
+    # A fitted model is small and read several times when scoring: store it once.
+    return reliable_checkpoint(numeric), reliable_checkpoint(priors.select(*g, "label", "n_k", "log_prior")), nominal
 
 
 def _with_class_list(df: DataFrame, priors: DataFrame, g) -> DataFrame:
@@ -217,7 +219,7 @@ def cross_validate(train: DataFrame, key_cols, k: int = 10, seed: int = 42, use_
     (model ``f`` is trained on every fold but ``f``), and the per-model statistics are one
     grouped aggregation.  Each row is then scored by the model of its own fold.
     """
-    folded = assign_folds(train, key_cols, k, seed)
+    folded = reliable_checkpoint(assign_folds(train, key_cols, k, seed))
     copies = folded.withColumn("model", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col("fold"))))
     model = naive_bayes_fit(copies.drop("fold"), ["model"], use_words)
     scored = naive_bayes_predict(model, folded.withColumn("model", F.col("fold")), key_cols, ["model"])
@@ -281,7 +283,7 @@ def evaluate(vectors: DataFrame, key_cols, positive_label: str = "true", fractio
     """
     keyed = vectors.withColumn("row_key", F.struct(*[F.col(c) for c in key_cols]))
     key = ["row_key"]
-    split = holdout_split(keyed, key, fraction, seed)
+    split = reliable_checkpoint(holdout_split(keyed, key, fraction, seed))
     train = split.filter(F.col("is_train")).drop("is_train")
     test = split.filter(~F.col("is_train")).drop("is_train")
     cv = cross_validate(train, key, k, seed, use_words).select(F.lit("cv").alias("phase"), "row_key", "label", "predicted")
