@@ -14,16 +14,25 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 
 
+def parse_decimal(text: Column) -> Column:
+    """``text`` (spaces trimmed) as a double if it is a plain or exponent decimal number, else NULL."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
+
+
+def non_negative_finite(value: Column) -> Column:
+    """``value`` if it is finite and not negative (``-0`` becomes ``0.0``), else NULL."""
+    ok = (value >= 0) & (value < F.lit(INF))
+    return F.when(ok, F.when(value == 0, F.lit(0.0)).otherwise(value))
+
+
 def parse_count(text: Column) -> Column:
     """A non-negative finite number parsed from ``text`` (spaces trimmed), else NULL.
 
     Hexadecimal, ``NaN``, ``Infinity``, thousands separators and values that overflow a double
     are rejected; ``-0`` gives ``0.0``.
     """
-    trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
-    ok = (value >= 0) & (value < F.lit(INF))
-    return F.when(ok, F.when(value == 0, F.lit(0.0)).otherwise(value))
+    return non_negative_finite(parse_decimal(text))
 
 
 def parse_int(text: Column) -> Column:

@@ -11,7 +11,7 @@ Definitions, with ``c`` the count of the n-gram an arc or token belongs to::
 The per-operator functions follow these definitions on the arc table.  :func:`corpus_counts`
 computes the same table for a whole corpus with fewer, smaller shuffles: arcs are first summed on
 surface words (map-side partial aggregation collapses repeated n-grams before anything moves),
-stems are computed once per distinct surface cell instead of once per arc, and the token total
+stems are computed once per distinct word instead of once per arc, and the token total
 rides along the same aggregation as one extra group, so the corpus is scanned once.
 """
 
@@ -20,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from distsim.functions.porter import with_porter_stem
-from distsim.operators.tokens import feature_label, line_pieces, surface_arcs
+from distsim.functions.joins import broadcast_if_small
+from distsim.operators.stems import stem_table
+from distsim.operators.tokens import feature_label, valid_tokens_with_heads
 from distsim.session import reliable_checkpoint
 
 COUNT_COLUMNS = ["lexeme", "feature", "count_lf", "count_l", "count_f", "total_l", "total_f"]
@@ -95,34 +96,40 @@ def surface_cells(corpus: DataFrame, feature_tag: str = "pos", compat: bool = Fa
 
     Columns ``head_word, dep_word, label, c_lf, c_first``: ``c_lf`` sums arc counts and
     ``c_first`` sums the counts of first arcs (which make up ``count_l``).  The row whose words
-    are NULL holds ``total_l`` in ``c_lf``.
+    are NULL holds ``total_l`` in ``c_lf``.  Each valid token yields a token record and, when it
+    is the dependent of an arc, an arc record, so the corpus is parsed in a single pass.
     """
     label = feature_label(feature_tag)
-    arcs = surface_arcs(corpus, compat).select(
-        "head_word", "dep_word", F.col(label).alias("label"), "count",
+    label_col = "d_tag" if label == "dep_tag" else "d_dep"
+    null = F.lit(None).cast("string")
+    token = F.struct(null.alias("head_word"), null.alias("dep_word"), null.alias("label"),
+                     F.col("count").alias("count"), F.lit(0.0).alias("first"))
+    arc = F.when(F.col("h_valid"), F.struct(
+        F.col("h_word").alias("head_word"), F.col("d_word").alias("dep_word"), F.col(label_col).alias("label"),
+        F.col("count").alias("count"),
         F.when(F.col("first_arc"), F.col("count")).otherwise(F.lit(0.0)).alias("first"),
-    )
-    token_rows = line_pieces(corpus, compat).select(
-        F.lit(None).cast("string").alias("head_word"),
-        F.lit(None).cast("string").alias("dep_word"),
-        F.lit(None).cast("string").alias("label"),
-        (F.col("count") * F.col("n_tokens")).alias("count"),
-        F.lit(0.0).alias("first"),
-    )
-    return (
-        arcs.unionByName(token_rows)
-        .groupBy("head_word", "dep_word", "label")
-        .agg(F.sum("count").alias("c_lf"), F.sum("first").alias("c_first"))
+    ))
+    records = valid_tokens_with_heads(corpus, compat).select(F.inline(F.array_compact(F.array(token, arc))))
+    return records.groupBy("head_word", "dep_word", "label").agg(
+        F.sum("count").alias("c_lf"), F.sum("first").alias("c_first")
     )
 
 
 def stemmed_cells(surface: DataFrame) -> DataFrame:
-    """``lexeme, feature, count_lf, first`` from :func:`surface_cells` (token-total row dropped)."""
+    """``lexeme, feature, count_lf, first`` from :func:`surface_cells` (token-total row dropped).
+
+    Each distinct surface word is stemmed once: the word-to-stem table is saved to the
+    checkpoint folder and joined to both word columns, broadcast when it is small enough.
+    """
     cells = surface.filter(F.col("head_word").isNotNull())
-    cells = with_porter_stem(cells, "head_word", "lexeme")
-    cells = with_porter_stem(cells, "dep_word", "dep_stem")
+    words = cells.select(F.col("head_word").alias("word")).union(cells.select(F.col("dep_word").alias("word")))
+    stems = broadcast_if_small(reliable_checkpoint(stem_table(words)))
+    heads = stems.select(F.col("word").alias("head_word"), F.col("stem").alias("lexeme"))
+    deps = stems.select(F.col("word").alias("dep_word"), F.col("stem").alias("dep_stem"))
     return (
-        cells.select(
+        cells.join(heads, "head_word")
+        .join(deps, "dep_word")
+        .select(
             "lexeme",
             F.concat(F.col("dep_stem"), F.lit("-"), F.col("label")).alias("feature"),
             "c_lf", "c_first",

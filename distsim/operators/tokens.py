@@ -36,23 +36,29 @@ def piece_head(piece: Column) -> Column:
     return F.when(F.size(parts) >= 4, parse_int(F.get(parts, 3)))
 
 
-def piece_fields(piece: Column, prefix: str = "") -> list[Column]:
-    """``word`` and ``tag`` lower-cased, ``dep`` as written, ``head`` and ``valid`` of a piece."""
-    parts = _parts(piece)
-    head = piece_head(piece)
-    return [
+def with_piece_fields(df: DataFrame, piece: Column, prefix: str = "") -> DataFrame:
+    """Add the parsed fields of a ``word/TAG/dep/head`` piece column to ``df``.
+
+    Adds ``word`` and ``tag`` (lower-cased), ``dep`` (as written), ``head`` (NULL when the piece
+    is malformed), ``valid`` and ``reason`` (``bad_token``: under 4 parts; ``bad_head``: part 3
+    not an integer), each name prefixed by ``prefix``.  The piece is split once, and its head
+    parsed once, in projections of their own, so the fields that read them do not repeat the
+    parsing.
+    """
+    parts_col, head_col = f"__{prefix}parts", f"__{prefix}head"
+    df = df.withColumn(parts_col, _parts(piece))
+    parts = F.col(parts_col)
+    df = df.withColumn(head_col, F.when(F.size(parts) >= 4, parse_int(F.get(parts, 3))))
+    head = F.col(head_col)
+    return df.select(
+        "*",
         F.lower(F.get(parts, 0)).alias(prefix + "word"),
         F.lower(F.get(parts, 1)).alias(prefix + "tag"),
         F.get(parts, 2).alias(prefix + "dep"),
         head.alias(prefix + "head"),
         head.isNotNull().alias(prefix + "valid"),
-    ]
-
-
-def piece_reason(piece: Column) -> Column:
-    """``bad_token`` (under 4 parts), ``bad_head`` (part 3 not an integer) or NULL."""
-    parts = _parts(piece)
-    return F.when(F.size(parts) < 4, F.lit(BAD_TOKEN)).when(piece_head(piece).isNull(), F.lit(BAD_HEAD))
+        F.when(F.size(parts) < 4, F.lit(BAD_TOKEN)).when(head.isNull(), F.lit(BAD_HEAD)).alias(prefix + "reason"),
+    ).drop(parts_col, head_col)
 
 
 def split_pieces(ngram: Column) -> Column:
@@ -88,7 +94,7 @@ def parse_dependency_tokens(corpus: DataFrame, compat: bool = False) -> DataFram
     """
     rows = _exploded(line_pieces(corpus, compat), "line_id", "count")
     return (
-        rows.select("line_id", "pos", "count", *piece_fields(F.col("piece")))
+        with_piece_fields(rows.select("line_id", "pos", "count", "piece"), F.col("piece"))
         .filter(F.col("valid"))
         .select("line_id", "pos", "word", "tag", "dep", "head", "count")
     )
@@ -110,13 +116,28 @@ def corpus_rejects(lines: DataFrame) -> DataFrame:
         "line_id", *extra, split_pieces(F.col("ngram")).alias("pieces")
     )
     bad = (
-        _exploded(pieces, "line_id", *extra)
-        .select("line_id", *extra, "pos", piece_reason(F.col("piece")).alias("reason"), F.col("piece").alias("raw"))
+        with_piece_fields(_exploded(pieces, "line_id", *extra), F.col("piece"))
         .filter(F.col("reason").isNotNull())
+        .select("line_id", *extra, "pos", "reason", F.col("piece").alias("raw"))
     )
     return whole.unionByName(bad)
 
 
+def valid_tokens_with_heads(corpus: DataFrame, compat: bool = False) -> DataFrame:
+    """One row per valid token, with its own fields (``d_*``) and its head token's (``h_*``).
+
+    ``h_valid`` is true when the token's head points at a valid token of the same line; such a
+    row is an arc.  Also carries ``line_id, count, pos`` and ``first_arc``.
+    """
+    rows = _exploded(line_pieces(corpus, compat), "line_id", "count", "pieces", "heads")
+    deps = with_piece_fields(rows, F.col("piece"), "d_").filter(F.col("d_valid"))
+    head_piece = F.get(F.col("pieces"), F.col("d_head") - 1)
+    with_heads = with_piece_fields(deps, head_piece, "h_")
+    return with_heads.withColumn("h_valid", F.coalesce(F.col("h_valid"), F.lit(False))).withColumn(
+        "first_arc", F.array_position("heads", F.col("d_head")) == F.col("pos")
+    )
+
+
 def surface_arcs(corpus: DataFrame, compat: bool = False) -> DataFrame:
     """One row per arc on surface (lower-cased, unstemmed) words.
 
@@ -124,24 +145,16 @@ def surface_arcs(corpus: DataFrame, compat: bool = False) -> DataFrame:
     first_arc``.  An arc joins head token ``h`` and dependent ``d`` when ``d.head == h.pos`` and
     both are valid tokens; ``first_arc`` marks, per head token, the arc whose dependent comes first.
     """
-    rows = _exploded(line_pieces(corpus, compat), "line_id", "count", "pieces", "heads")
-    head_piece = F.get(F.col("pieces"), F.col("d_head") - 1)
-    return (
-        rows.select("line_id", "count", "pos", "heads", "pieces", *piece_fields(F.col("piece"), "d_"))
-        .filter(F.col("d_valid"))
-        .select("*", *piece_fields(head_piece, "h_"))
-        .filter(F.coalesce(F.col("h_valid"), F.lit(False)))
-        .select(
-            "line_id",
-            F.col("d_head").alias("head_pos"),
-            F.col("pos").alias("dep_pos"),
-            F.col("h_word").alias("head_word"),
-            F.col("d_word").alias("dep_word"),
-            F.col("d_tag").alias("dep_tag"),
-            F.col("d_dep").alias("dep_rel"),
-            "count",
-            (F.array_position("heads", F.col("d_head")) == F.col("pos")).alias("first_arc"),
-        )
+    return valid_tokens_with_heads(corpus, compat).filter(F.col("h_valid")).select(
+        "line_id",
+        F.col("d_head").alias("head_pos"),
+        F.col("pos").alias("dep_pos"),
+        F.col("h_word").alias("head_word"),
+        F.col("d_word").alias("dep_word"),
+        F.col("d_tag").alias("dep_tag"),
+        F.col("d_dep").alias("dep_rel"),
+        "count",
+        "first_arc",
     )
 
 

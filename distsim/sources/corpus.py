@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distsim.functions.numbers import parse_count
+from distsim.functions.numbers import non_negative_finite, parse_decimal
 
 BLANK, TOO_FEW_FIELDS, BAD_COUNT, KEPT = "blank", "too_few_fields", "bad_count", "kept"
 
@@ -19,8 +19,8 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from the folder ``tables_dir``.
 
     A table stored as a few large row groups scans in only a few tasks.  When the scan yields
-    fewer partitions than the cluster's default parallelism, the rows are spread round-robin so
-    the per-line parsing that follows uses every core; large tables already scan in many splits
+    fewer partitions than the cluster's default parallelism, the rows are spread evenly so the
+    per-line parsing that follows uses every core; large tables already scan in many splits
     and are left as they are.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -28,10 +28,14 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions than that."""
+    """Spread ``df`` over the default parallelism if it has fewer partitions than that.
+
+    Rows are hash-partitioned on the first column, a unique id in the line tables, which spreads
+    them evenly without the sort a round-robin repartition needs to be deterministic.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, F.col(df.columns[0]))
     return df
 
 
@@ -52,20 +56,30 @@ def read_corpus_text(spark: SparkSession, paths) -> DataFrame:
 def classify_corpus_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (blank, too_few_fields, bad_count, kept), ``ngram`` and ``count``.
 
-    ``count`` is set only on kept lines.  All input columns pass through.
+    ``count`` is set only on kept lines.  All input columns pass through.  Each line is split
+    once and its count field parsed once, in projections of their own; the three results are
+    then produced together by one ``inline`` of a one-element array, so later filters and
+    projections read those columns instead of copying the classification into each of them.
     """
+    cols = lines.columns
     line = F.col("line")
-    fields = F.split(F.regexp_replace(line, "\t+$", ""), "\t")
-    count = parse_count(F.get(fields, 2))
+    split = lines.select(*cols, F.split(F.regexp_replace(line, "\t+$", ""), "\t").alias("__fields"))
+    parsed = split.select(*cols, "__fields", parse_decimal(F.get(F.col("__fields"), 2)).alias("__number"))
+    fields = F.col("__fields")
+    count = non_negative_finite(F.col("__number"))
     status = (
         F.when(line.rlike("^[ \t]*$"), F.lit(BLANK))
         .when(F.size(fields) < 3, F.lit(TOO_FEW_FIELDS))
         .when(count.isNull(), F.lit(BAD_COUNT))
         .otherwise(F.lit(KEPT))
     )
-    return lines.withColumn("status", status).withColumn(
-        "ngram", F.when(F.col("status") == KEPT, F.get(fields, 1))
-    ).withColumn("count", F.when(F.col("status") == KEPT, count))
+    kept = status == KEPT
+    result = F.struct(
+        status.alias("status"),
+        F.when(kept, F.get(fields, 1)).alias("ngram"),
+        F.when(kept, count).alias("count"),
+    )
+    return parsed.select(*cols, F.inline(F.array(result)))
 
 
 def read_ngram_corpus(lines: DataFrame) -> DataFrame:
