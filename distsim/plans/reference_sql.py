@@ -2,9 +2,10 @@
 
 Each query named here has a DuckDB statement in ``sql/<name>.sql`` that states, row by row, what
 the Spark query returns when the input tables are registered as views under their own names
-(``ngram_lines``, ``pair_lines``).  The statements share the common table expressions of
-``sql/corpus_views.sql`` (parsing, the Porter stemmer, counts, weights and pair measures), which
-are prepended to each.  They serve as an independent statement of the results for tests; they
+(``ngram_lines``, ``pair_lines``, ``feature_lines``).  The statements share the common table
+expressions of ``sql/corpus_views.sql`` (parsing, the Porter stemmer, counts, weights and pair
+measures) and ``sql/feature_views.sql`` (the feature file and the naive Bayes model), which are
+prepended to each.  They serve as an independent statement of the results for tests; they
 say nothing about how the work is partitioned.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 import os
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
-SHARED = "corpus_views"
+SHARED = ("corpus_views", "feature_views")
 
 
 def _read(name: str) -> str:
@@ -23,9 +24,9 @@ def _read(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] != SHARED)
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql") and f[:-4] not in SHARED)
 
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
-    return "WITH\n" + _read(SHARED) + "\n" + _read(name)
+    return "WITH\n" + ",\n".join(_read(part).rstrip() for part in SHARED) + "\n" + _read(name)

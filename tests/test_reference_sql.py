@@ -25,7 +25,7 @@ ODD_CASES = [
 
 def _duckdb_rows(tables: str, name: str):
     con = duckdb.connect()
-    for table in ("ngram_lines", "pair_lines"):
+    for table in ("ngram_lines", "pair_lines", "feature_lines"):
         con.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{tables}/{table}.parquet')")
     result = con.sql(reference_sql(name))
     return result.columns, result.fetchall()
