@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from distsim.operators.association import frequency_weight, pmi_weight
 from distsim.operators.similarity import PAIR, sided_pairs
 from distsim.operators.tokens import corpus_rejects, piece_head, split_pieces
 from distsim.sources.corpus import BAD_COUNT, BLANK, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
@@ -127,16 +128,35 @@ def stem_collisions(vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def top_contexts_by_pmi(weights: DataFrame, k: int = 10) -> DataFrame:
+def pmi_order_key() -> Column:
+    """A value that orders one lexeme's counted cells exactly as their PMI does.
+
+    Within a lexeme ``count_l`` and ``total_l`` are fixed, so PMI grows with
+    ``count_lf / count_f``; a cell whose ``e`` is 0 has PMI 0, which sits at the ratio
+    ``count_l / total_l``.  Each key is one division of two counts, so cells whose PMI is
+    mathematically equal get equal keys even when their logarithms differ in the last bit, and
+    the tie-breaks then decide.
+    """
+    return (
+        F.when(F.col("count_l") == 0, F.lit(0.0))
+        .when(F.col("count_f") == 0, F.col("count_l") / F.col("total_l"))
+        .otherwise(F.col("count_lf") / F.col("count_f"))
+    )
+
+
+def top_contexts_by_pmi(counts: DataFrame, k: int = 10) -> DataFrame:
     """Each lexeme's ``k`` features of highest PMI: ``lexeme, rank, feature, pmi, freq``.
 
-    Ties go to higher ``freq``, then to the smaller feature.  The rank filter lets Spark keep
-    only the top rows per lexeme inside each task before the shuffle, so a lexeme with very many
-    features does not move them all to one task.
+    ``counts`` are contingency counts (those of the pair vocabulary, for the pair words).  Ties
+    in PMI go to higher ``freq``, then to the smaller feature; PMI is compared through
+    :func:`pmi_order_key`.  The rank filter lets Spark keep only the top rows per lexeme inside
+    each task before the shuffle, so a lexeme with very many features does not move them all to
+    one task.
     """
-    order = Window.partitionBy("lexeme").orderBy(F.desc("pmi"), F.desc("freq"), F.asc("feature"))
+    scored = counts.select("lexeme", "feature", pmi_order_key().alias("strength"), pmi_weight(), frequency_weight())
+    order = Window.partitionBy("lexeme").orderBy(F.desc("strength"), F.desc("freq"), F.asc("feature"))
     return (
-        weights.select("lexeme", "feature", "pmi", "freq", F.row_number().over(order).alias("rank"))
+        scored.select("lexeme", "feature", "pmi", "freq", F.row_number().over(order).alias("rank"))
         .filter(F.col("rank") <= k)
         .select("lexeme", "rank", "feature", "pmi", "freq")
     )

@@ -6,7 +6,7 @@
 * :func:`minhash_candidates`: MinHash signatures with banding (locality-sensitive hashing) to find
   lexemes with overlapping feature sets without comparing all pairs.
 * :func:`frequent_word_neighbors`: exact PMI-cosine neighbours among the most frequent lexemes,
-  from a sparse feature join.
+  from one dense column of the frequent lexemes' weights per feature.
 """
 
 from __future__ import annotations
@@ -91,44 +91,44 @@ def frequent_lexemes(counts: DataFrame, n: int = 200) -> DataFrame:
 def frequent_word_neighbors(weights: DataFrame, counts: DataFrame, n: int = 200, k: int = 10) -> DataFrame:
     """For each of the ``n`` most frequent lexemes, its ``k`` most PMI-cosine-similar others.
 
-    Columns ``lexeme, rank, neighbor, cosine``; ties by neighbour in binary order.  Dot products
-    come from a join of the frequent lexemes' weight rows on ``feature``, so only pairs sharing a
-    feature are ever formed; pairs sharing none have cosine 0 and are filled in from the sorted
-    list of frequent lexemes, which holds at most ``n`` names.
+    Columns ``lexeme, rank, neighbor, cosine``; ties by neighbour in binary order, and a pair
+    sharing no feature has cosine 0.  The frequent lexemes are numbered ``0 .. n-1`` (a table of
+    at most ``n`` rows, so broadcasting it is bounded by the parameter).  Each feature gets one
+    dense array of the frequent lexemes' PMI values (at most ``n`` entries per feature), and each
+    weight row of a frequent lexeme ``x`` is multiplied by its feature's array; summing those
+    products per ``x`` (partial sums, one column per index) gives all ``n`` dot products of
+    ``x`` at once.  No pair of rows is ever formed within a feature, however common the feature.
     """
-    top = frequent_lexemes(counts, n).select("lexeme")
-    vec = weights.join(F.broadcast(top), "lexeme").select("lexeme", "feature", "pmi")
-    norms = vec.groupBy("lexeme").agg(F.sqrt(F.sum(F.col("pmi") * F.col("pmi"))).alias("norm"))
-    left = vec.select(F.col("lexeme").alias("x"), "feature", F.col("pmi").alias("a"))
-    right = vec.select(F.col("lexeme").alias("y"), "feature", F.col("pmi").alias("b"))
-    dots = (
-        left.join(right, "feature")
-        .filter(F.col("x") != F.col("y"))
-        .groupBy("x", "y")
-        .agg(F.sum(F.col("a") * F.col("b")).alias("dot"))
+    ranked = frequent_lexemes(counts, n).select(
+        "lexeme", (F.row_number().over(Window.orderBy("lexeme")) - 1).cast("int").alias("idx")
     )
-    nx = norms.select(F.col("lexeme").alias("x"), F.col("norm").alias("nx"))
-    ny = norms.select(F.col("lexeme").alias("y"), F.col("norm").alias("ny"))
-    den = F.col("nx") * F.col("ny")
-    scored = dots.join(nx, "x").join(ny, "y").select(
-        "x", "y", F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den).alias("cosine")
+    size = ranked.count()
+    if size == 0:
+        return weights.sparkSession.createDataFrame([], "lexeme string, rank int, neighbor string, cosine double")
+    vec = weights.join(F.broadcast(ranked), "lexeme").select("idx", "feature", F.col("pmi").alias("a"))
+    entries = F.map_from_entries(F.collect_list(F.struct("idx", "a")))
+    dense = vec.groupBy("feature").agg(entries.alias("m")).select(
+        "feature",
+        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("col"),
     )
-    nonzero = scored.filter(F.col("cosine") != 0)
-    # Zero-cosine fill: per x, the first k frequent lexemes (binary order) that are neither x nor
-    # a non-zero neighbour.  The name list is bounded by n, so it travels as a literal.
-    names = F.array(*[F.lit(r["lexeme"]) for r in top.orderBy("lexeme").collect()]).cast("array<string>")
-    taken = nonzero.groupBy("x").agg(F.collect_list("y").alias("taken"))
-    free = F.array_except(names, F.array_union(F.array("x"), F.coalesce("taken", F.array().cast("array<string>"))))
-    fill = (
-        top.select(F.col("lexeme").alias("x"))
-        .join(taken, "x", "left")
-        .select("x", F.explode(F.slice(free, 1, k)).alias("y"))
-        .select("x", "y", F.lit(0.0).alias("cosine"))
+    products = vec.join(dense, "feature").select("idx", F.transform("col", lambda b: b * F.col("a")).alias("p"))
+    dots = products.groupBy("idx").agg(F.array(*[F.sum(F.col("p")[j]) for j in range(size)]).alias("dots"))
+    per_pair = dots.select(F.col("idx").alias("x"), F.posexplode("dots").alias("y", "dot"))
+    norms = vec.groupBy("idx").agg(F.sqrt(F.sum(F.col("a") * F.col("a"))).alias("norm"))
+    nx = norms.select(F.col("idx").alias("x"), F.col("norm").alias("nx"))
+    ny = norms.select(F.col("idx").alias("y"), F.col("norm").alias("ny"))
+    den = F.col("nx") * F.col("ny")
+    names_x = ranked.select(F.col("idx").alias("x"), F.col("lexeme"))
+    names_y = ranked.select(F.col("idx").alias("y"), F.col("lexeme").alias("neighbor"))
+    scored = (
+        per_pair.filter(F.col("x") != F.col("y"))
+        .join(nx, "x").join(ny, "y")
+        .join(F.broadcast(names_x), "x").join(F.broadcast(names_y), "y")
+        .select("lexeme", "neighbor", F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den).alias("cosine"))
     )
-    order = Window.partitionBy("x").orderBy(F.desc("cosine"), F.asc("y"))
+    order = Window.partitionBy("lexeme").orderBy(F.desc("cosine"), F.asc("neighbor"))
     return (
-        nonzero.unionByName(fill)
-        .select("x", "y", "cosine", F.row_number().over(order).alias("rank"))
+        scored.select("lexeme", "neighbor", "cosine", F.row_number().over(order).alias("rank"))
         .filter(F.col("rank") <= k)
-        .select(F.col("x").alias("lexeme"), "rank", F.col("y").alias("neighbor"), "cosine")
+        .select("lexeme", "rank", "neighbor", "cosine")
     )

@@ -341,7 +341,7 @@ def classification_report(spark: SparkSession, d: str) -> DataFrame:
 # Reports and sketches -----------------------------------------------------------------------
 
 def top_contexts_by_pmi(spark: SparkSession, d: str) -> DataFrame:
-    return audit.top_contexts_by_pmi(_weights(spark, d))
+    return audit.top_contexts_by_pmi(_vocab_counts(spark, d))
 
 
 def pair_coverage_report(spark: SparkSession, d: str) -> DataFrame:
