@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from distsim.functions.joins import broadcast_if_small
 from distsim.operators.stems import stem_table
-from distsim.operators.tokens import feature_label, valid_tokens_with_heads
+from distsim.operators.tokens import feature_label, piece_head, split_pieces, valid_tokens_with_heads, with_piece_fields
+from distsim.sources.corpus import BAD_COUNT, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 from distsim.session import reliable_checkpoint
 
 COUNT_COLUMNS = ["lexeme", "feature", "count_lf", "count_l", "count_f", "total_l", "total_f"]
@@ -115,6 +116,77 @@ def surface_cells(corpus: DataFrame, feature_tag: str = "pos", compat: bool = Fa
     )
 
 
+REJECT_COLUMNS = ["line_id", "pos", "reason", "raw"]
+
+
+def ingest_cells(lines: DataFrame, feature_tag: str = "pos") -> DataFrame:
+    """Surface cells and rejects of raw corpus lines from one scan and one aggregation.
+
+    ``lines`` has ``line_id, line``.  The result has the columns of :func:`surface_cells`
+    (``head_word, dep_word, label, c_lf, c_first``) plus ``line_id, pos, reason, raw``, which are
+    set only on reject rows (as in :func:`distsim.operators.tokens.corpus_rejects`).  Each reject
+    is its own group of the aggregation (its line id and piece number are unique), so it passes
+    through unchanged while arcs and tokens are summed; the corpus is read and parsed once for
+    both the counts and the quarantine.  Tokens are numbered before malformed pieces are dropped.
+    """
+    label = feature_label(feature_tag)
+    label_col = "d_tag" if label == "dep_tag" else "d_dep"
+    classified = classify_corpus_lines(lines.select("line_id", "line"))
+    kept = F.col("status") == KEPT
+    whole_reject = F.col("status").isin(TOO_FEW_FIELDS, BAD_COUNT)
+    # Kept lines explode into their pieces, a rejected line into itself, a blank line into nothing.
+    pieces = (
+        F.when(kept, split_pieces(F.col("ngram")))
+        .when(whole_reject, F.array(F.col("line")))
+        .otherwise(F.array().cast("array<string>"))
+    )
+    per_line = classified.select("line_id", "status", "count", pieces.alias("pieces"))
+    per_line = per_line.withColumn("heads", F.when(kept, F.transform("pieces", piece_head)))
+    rows = per_line.select(
+        "line_id", "status", "count", "pieces", "heads", F.posexplode("pieces").alias("idx", "piece")
+    ).withColumn("pos", (F.col("idx") + 1).cast("int"))
+    deps = with_piece_fields(rows, F.col("piece"), "d_")
+    parsed = with_piece_fields(deps, F.get(F.col("pieces"), F.col("d_head") - 1), "h_")
+
+    s_null, l_null, i_null, d_null = (F.lit(None).cast(t) for t in ("string", "bigint", "int", "double"))
+
+    def record(head_word, dep_word, lab, count, first, line_id, pos, reason, raw):
+        return F.struct(
+            head_word.alias("head_word"), dep_word.alias("dep_word"), lab.alias("label"),
+            count.alias("count"), first.alias("first"),
+            line_id.alias("line_id"), pos.alias("pos"), reason.alias("reason"), raw.alias("raw"),
+        )
+
+    valid = kept & F.col("d_valid")
+    is_arc = valid & F.coalesce(F.col("h_valid"), F.lit(False))
+    first_arc = F.array_position("heads", F.col("d_head")) == F.col("pos")
+    token = F.when(valid, record(s_null, s_null, s_null, F.col("count"), F.lit(0.0), l_null, i_null, s_null, s_null))
+    arc = F.when(is_arc, record(
+        F.col("h_word"), F.col("d_word"), F.col(label_col), F.col("count"),
+        F.when(first_arc, F.col("count")).otherwise(F.lit(0.0)), l_null, i_null, s_null, s_null,
+    ))
+    reject = (
+        F.when(whole_reject, record(s_null, s_null, s_null, d_null, d_null, F.col("line_id"), F.lit(0),
+                                    F.col("status"), F.col("piece")))
+        .when(kept & F.col("d_reason").isNotNull(), record(s_null, s_null, s_null, d_null, d_null, F.col("line_id"),
+                                                            F.col("pos"), F.col("d_reason"), F.col("piece")))
+    )
+    records = parsed.select(F.inline(F.array_compact(F.array(token, arc, reject))))
+    return records.groupBy("head_word", "dep_word", "label", *REJECT_COLUMNS).agg(
+        F.sum("count").alias("c_lf"), F.sum("first").alias("c_first")
+    )
+
+
+def ingest_rejects(ingest: DataFrame) -> DataFrame:
+    """``line_id, pos, reason, raw``: the reject rows of :func:`ingest_cells`."""
+    return ingest.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+
+
+def ingest_surface(ingest: DataFrame) -> DataFrame:
+    """The :func:`surface_cells` rows of :func:`ingest_cells`."""
+    return ingest.filter(F.col("reason").isNull()).select("head_word", "dep_word", "label", "c_lf", "c_first")
+
+
 def stemmed_cells(surface: DataFrame) -> DataFrame:
     """``lexeme, feature, count_lf, first`` from :func:`surface_cells` (token-total row dropped).
 

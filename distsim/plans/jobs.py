@@ -19,12 +19,21 @@ from pyspark.sql import functions as F
 
 from distsim.operators.association import association_weights
 from distsim.operators.classify import evaluate
-from distsim.operators.counts import COUNT_COLUMNS, corpus_counts, restrict_to_pair_vocabulary
+from distsim.operators.counts import (
+    COUNT_COLUMNS,
+    corpus_counts,
+    counts_from_surface,
+    ingest_cells,
+    ingest_rejects,
+    ingest_surface,
+    restrict_to_pair_vocabulary,
+)
 from distsim.operators.similarity import similarity_vectors
 from distsim.operators.stems import normalize_pairs
 from distsim.operators.tokens import corpus_rejects
 from distsim.sources.corpus import read_ngram_corpus
 from distsim.sources.pairs import read_labeled_pairs
+from distsim.session import reliable_checkpoint
 from distsim.sources.sinks import persist_stage, save_table, stage_complete, write_vectors_csv, write_vectors_text
 
 
@@ -42,12 +51,25 @@ def corpus_counts_job(lines: DataFrame, out_dir: str, feature_tag: str = "pos",
     """Counts of every observed (lexeme, feature) cell with both totals, saved and read back.
 
     Rejected lines and tokens are written to ``out_dir/rejects``; the counts, whose rows all
-    carry the same run's two totals, to ``out_dir/counts``.
+    carry the same run's two totals, to ``out_dir/counts``.  The corpus is scanned once for both.
     """
     paths = StagePaths(out_dir)
-    save_table(corpus_rejects(lines), paths.rejects)
-    counts = corpus_counts(read_ngram_corpus(lines), feature_tag, compat)
-    return persist_stage(counts.select(*COUNT_COLUMNS), paths.counts)
+    return persist_stage(_counts_and_rejects(lines, paths, feature_tag, compat), paths.counts)
+
+
+def _counts_and_rejects(lines: DataFrame, paths: StagePaths, feature_tag: str = "pos", compat: bool = False) -> DataFrame:
+    """Save the rejects of ``lines`` and return their counts (not yet saved).
+
+    By default one scan and one aggregation yield both (see :func:`ingest_cells`), saved to
+    reliable storage before either is used.  ``compat`` numbers tokens differently from the
+    quarantine, so there the rejects and the counts are computed separately.
+    """
+    if compat:
+        save_table(corpus_rejects(lines), paths.rejects)
+        return corpus_counts(read_ngram_corpus(lines), feature_tag, compat).select(*COUNT_COLUMNS)
+    ingest = reliable_checkpoint(ingest_cells(lines, feature_tag))
+    save_table(ingest_rejects(ingest), paths.rejects)
+    return counts_from_surface(ingest_surface(ingest)).select(*COUNT_COLUMNS)
 
 
 def association_weights_job(counts: DataFrame, pair_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -114,8 +136,7 @@ def resumable_pipeline(spark: SparkSession, lines: DataFrame, pair_lines: DataFr
     paths = StagePaths(out_dir)
 
     def counts():
-        save_table(corpus_rejects(lines), paths.rejects)
-        return corpus_counts(read_ngram_corpus(lines), compat=compat).select(*COUNT_COLUMNS)
+        return _counts_and_rejects(lines, paths, compat=compat)
 
     saved_counts = _stage(spark, paths.counts, counts)
     pairs = normalize_pairs(read_labeled_pairs(pair_lines))
