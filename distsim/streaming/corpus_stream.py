@@ -5,7 +5,8 @@ named after its batch id, overwriting that folder, so a batch that is replayed a
 replaces its own earlier output instead of adding to it: the outputs are exactly-once.
 
 * :func:`run_counts_stream` stores, per micro-batch, the batch's arc counts summed on surface
-  words (a stateless partial aggregate) and quarantines the batch's rejects.  The current
+  words (a stateless partial aggregate) and quarantines the batch's rejects, both from one
+  parse of the batch.  The current
   contingency table is those partials summed and stemmed, so late and repeated lines count like
   any other line, however late they arrive.
 * :func:`run_quarantine_stream` writes each micro-batch's rejected lines and tokens.
@@ -16,10 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distsim.operators.counts import COUNT_COLUMNS, counts_from_surface, surface_cells
+from distsim.operators.counts import COUNT_COLUMNS, counts_from_surface, ingest_cells, ingest_rejects, ingest_surface
 from distsim.operators.tokens import corpus_rejects
 from distsim.session import reliable_checkpoint
-from distsim.sources.corpus import read_ngram_corpus
 
 LINE_SCHEMA = "line_id bigint, shard string, arrived_at timestamp, line string"
 
@@ -72,12 +72,11 @@ def run_counts_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
     partials, quarantine = f"{out_dir}/surface_partials", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        corpus_rejects(batch.select("line_id", "line")).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        surface_cells(read_ngram_corpus(batch.select("line_id", "line"))).write.mode("overwrite").parquet(
-            f"{partials}/batch={batch_id}"
-        )
-        batch.unpersist()
+        # One parse of the batch yields both outputs; only the (small) aggregate is cached.
+        ingest = ingest_cells(batch.select("line_id", "line")).persist()
+        ingest_rejects(ingest).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        ingest_surface(ingest).write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
+        ingest.unpersist()
 
     _run(stream, handle, f"{out_dir}/checkpoint")
     try:
