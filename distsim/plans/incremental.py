@@ -7,6 +7,9 @@ The saved state under ``out_dir`` is:
   batch adds tokens but no arcs);
 * ``manifest``: one row per merged shard with the version that merged it.
 
+Shards are merged in batches of whole shards in order of first arrival; a batch is a set of
+shards (a DataFrame), so neither the shard list nor the lines pass through the driver.
+
 A batch writes its new counts and totals first and appends its shards to the manifest last, so
 a batch that stops halfway leaves no manifest rows and is simply redone.  Shards already in the
 manifest are skipped, so merging a shard twice never counts it twice.
@@ -17,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from distsim.functions.joins import broadcast_if_small
 from distsim.operators.counts import COUNT_COLUMNS, stemmed_cells, surface_cells, totals_from_surface
 from distsim.sources.corpus import read_ngram_corpus
 from distsim.session import reliable_checkpoint
@@ -65,38 +69,53 @@ def upsert_counts(old: DataFrame | None, old_totals: tuple[float, float], lines:
     return merged.select(*COUNT_COLUMNS), (total_l, total_f)
 
 
-def shard_batches(lines: DataFrame, shards_per_batch: int = 1) -> list[list[str]]:
-    """Shard names grouped into batches of whole shards, in order of first arrival.
+def arrival_batches(lines: DataFrame, n_batches: int = 4) -> DataFrame:
+    """``shard, batch``: each shard's batch number ``0 .. n_batches - 1`` by its first arrival.
 
-    One row per shard reaches the driver (names only).
+    The span from the earliest to the latest first arrival is cut into ``n_batches`` equal time
+    windows, so batches follow arrival order and a shard never straddles two batches.  One grouped
+    aggregate assigns every shard; only the two ends of the span reach the driver.
     """
-    order = lines.groupBy("shard").agg(F.min("arrived_at").alias("first")).orderBy("first", "shard").collect()
-    names = [r["shard"] for r in order]
-    return [names[i:i + shards_per_batch] for i in range(0, len(names), shards_per_batch)]
+    first = lines.groupBy("shard").agg(F.min("arrived_at").alias("first"))
+    span = first.agg(F.min("first").alias("lo"), F.max("first").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        return first.select("shard", F.lit(n_batches - 1).alias("batch"))
+    lo, hi = span["lo"].timestamp(), span["hi"].timestamp()
+    width = max(hi - lo, 1e-6) / n_batches
+    batch = F.least(F.floor((F.unix_micros("first") / 1e6 - F.lit(lo)) / F.lit(width)), F.lit(n_batches - 1))
+    return first.select("shard", F.coalesce(batch.cast("int"), F.lit(n_batches - 1)).alias("batch"))
 
 
-def merge_shards(spark: SparkSession, lines: DataFrame, shards: list[str], out_dir: str) -> DataFrame | None:
-    """Merge the not-yet-merged ``shards`` of ``lines`` into the saved counts; return the latest table."""
-    manifest_path, state = f"{out_dir}/manifest", _latest(spark, out_dir)
-    done = set()
+def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame, out_dir: str) -> DataFrame | None:
+    """Merge the lines of the not-yet-merged shards listed in ``shards`` (column ``shard``).
+
+    Returns the latest counts table (None while nothing has been merged).  The set of shards to
+    merge is fixed (saved) before anything is written, and the manifest is appended last.
+    """
+    manifest_path = f"{out_dir}/manifest"
+    version, old, totals = _latest(spark, out_dir)
+    todo = shards.select("shard").distinct()
     if stage_complete(spark, manifest_path):
-        done = {r["shard"] for r in spark.read.parquet(manifest_path).filter(F.col("shard").isin(shards)).collect()}
-    todo = [s for s in shards if s not in done]
-    version, old, totals = state
-    if not todo:
+        todo = todo.join(spark.read.parquet(manifest_path).select("shard"), "shard", "left_anti")
+    todo = reliable_checkpoint(todo)
+    if not todo.take(1):
         return old
     new_version = version + 1
-    counts, new_totals = upsert_counts(old, totals, lines.filter(F.col("shard").isin(todo)))
+    batch_lines = lines.join(broadcast_if_small(todo), "shard", "left_semi")
+    counts, new_totals = upsert_counts(old, totals, batch_lines)
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts/v={new_version}")
     spark.createDataFrame([(new_version, *new_totals)], "version int, total_l double, total_f double").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/totals/v={new_version}")
-    spark.createDataFrame([(s, new_version) for s in todo], "shard string, version int").write.mode("append").parquet(
-        manifest_path
-    )
+    todo.select("shard", F.lit(new_version).alias("version")).write.mode("append").parquet(manifest_path)
     return spark.read.parquet(f"{out_dir}/counts/v={new_version}")
 
 
+def merge_shards(spark: SparkSession, lines: DataFrame, shards: list[str], out_dir: str) -> DataFrame | None:
+    """Merge the not-yet-merged shards named in ``shards``; return the latest table."""
+    return merge_shard_table(spark, lines, spark.createDataFrame([(s,) for s in shards], "shard string"), out_dir)
+
+
 def _latest(spark: SparkSession, out_dir: str):
     """``(version, counts, (total_l, total_f))`` of the newest committed version, or version 0."""
     manifest_path = f"{out_dir}/manifest"
@@ -109,11 +128,17 @@ def _latest(spark: SparkSession, out_dir: str):
     return version, spark.read.parquet(f"{out_dir}/counts/v={version}"), (row["total_l"], row["total_f"])
 
 
-def merge_shards_in_batches(spark: SparkSession, lines: DataFrame, out_dir: str, shards_per_batch: int = 1) -> DataFrame:
-    """Merge every shard of ``lines`` batch by batch; the final table equals a full recount."""
+def merge_shards_in_batches(spark: SparkSession, lines: DataFrame, out_dir: str, n_batches: int = 4) -> DataFrame:
+    """Merge every shard of ``lines`` in ``n_batches`` arrival-ordered batches of whole shards.
+
+    The final table equals a full recount.  Each batch rewrites the counts once (every row's
+    totals change), so the number of batches, not the number of shards, sets the rewrites.
+    """
+    batches = reliable_checkpoint(arrival_batches(lines, n_batches))
     latest = None
-    for batch in shard_batches(lines, shards_per_batch):
-        latest = merge_shards(spark, lines, batch, out_dir)
+    for b in range(n_batches):
+        merged = merge_shard_table(spark, lines, batches.filter(F.col("batch") == b), out_dir)
+        latest = merged if merged is not None else latest
     if latest is None:
         latest = _latest(spark, out_dir)[1]
     if latest is None:
