@@ -47,6 +47,15 @@ class StagePaths:
         return f"{self.root.rstrip('/')}/{name}"
 
 
+def saved_pairs(pair_lines: DataFrame) -> DataFrame:
+    """The normalized labeled pairs, stemmed once and saved to reliable storage.
+
+    Jobs read the pair table several times (vocabulary filter, pair sides, the final left join);
+    saving it keeps the stemming from being repeated and cuts the lineage back to the pair file.
+    """
+    return reliable_checkpoint(normalize_pairs(read_labeled_pairs(pair_lines)))
+
+
 def corpus_counts_job(lines: DataFrame, out_dir: str, feature_tag: str = "pos", compat: bool = False) -> DataFrame:
     """Counts of every observed (lexeme, feature) cell with both totals, saved and read back.
 
@@ -77,7 +86,7 @@ def association_weights_job(counts: DataFrame, pair_lines: DataFrame, out_dir: s
 
     ``counts`` is the saved output of :func:`corpus_counts_job`, not the corpus.
     """
-    pairs = normalize_pairs(read_labeled_pairs(pair_lines))
+    pairs = saved_pairs(pair_lines)
     weights = association_weights(restrict_to_pair_vocabulary(counts, pairs))
     return persist_stage(weights, StagePaths(out_dir).weights)
 
@@ -89,7 +98,7 @@ def pair_vectors_job(weights: DataFrame, pair_lines: DataFrame, out_dir: str, co
     that stored copy.
     """
     paths = StagePaths(out_dir)
-    pairs = normalize_pairs(read_labeled_pairs(pair_lines))
+    pairs = saved_pairs(pair_lines)
     vectors = persist_stage(similarity_vectors(weights, pairs, compat), paths.vectors)
     write_vectors_csv(vectors, paths.vectors_csv)
     write_vectors_text(vectors, paths.vectors_text)
@@ -139,7 +148,7 @@ def resumable_pipeline(spark: SparkSession, lines: DataFrame, pair_lines: DataFr
         return _counts_and_rejects(lines, paths, compat=compat)
 
     saved_counts = _stage(spark, paths.counts, counts)
-    pairs = normalize_pairs(read_labeled_pairs(pair_lines))
+    pairs = saved_pairs(pair_lines)
     weights = _stage(spark, paths.weights, lambda: association_weights(restrict_to_pair_vocabulary(saved_counts, pairs)))
     return _stage(spark, paths.vectors, lambda: similarity_vectors(weights, pairs, compat))
 
