@@ -119,7 +119,7 @@ def surface_cells(corpus: DataFrame, feature_tag: str = "pos", compat: bool = Fa
 REJECT_COLUMNS = ["line_id", "pos", "reason", "raw"]
 
 
-def ingest_cells(lines: DataFrame, feature_tag: str = "pos") -> DataFrame:
+def ingest_cells(lines: DataFrame, feature_tag: str = "pos", compat: bool = False) -> DataFrame:
     """Surface cells and rejects of raw corpus lines from one scan and one aggregation.
 
     ``lines`` has ``line_id, line``.  The result has the columns of :func:`surface_cells`
@@ -127,7 +127,9 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos") -> DataFrame:
     set only on reject rows (as in :func:`distsim.operators.tokens.corpus_rejects`).  Each reject
     is its own group of the aggregation (its line id and piece number are unique), so it passes
     through unchanged while arcs and tokens are summed; the corpus is read and parsed once for
-    both the counts and the quarantine.  Tokens are numbered before malformed pieces are dropped.
+    both the counts and the quarantine.  Tokens are numbered before malformed pieces are dropped;
+    with ``compat`` they are numbered among the well-formed pieces only (head indexes as written),
+    while rejects keep their piece numbers.
     """
     label = feature_label(feature_tag)
     label_col = "d_tag" if label == "dep_tag" else "d_dep"
@@ -142,11 +144,22 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos") -> DataFrame:
     )
     per_line = classified.select("line_id", "status", "count", pieces.alias("pieces"))
     per_line = per_line.withColumn("heads", F.when(kept, F.transform("pieces", piece_head)))
+    if compat:
+        # Token numbers count well-formed pieces only; heads index that shorter list.
+        per_line = per_line.withColumn("t_pieces", F.filter("pieces", lambda p: piece_head(p).isNotNull())).withColumn(
+            "t_heads", F.filter("heads", lambda h: h.isNotNull())
+        )
+    else:
+        per_line = per_line.withColumn("t_pieces", F.col("pieces")).withColumn("t_heads", F.col("heads"))
     rows = per_line.select(
-        "line_id", "status", "count", "pieces", "heads", F.posexplode("pieces").alias("idx", "piece")
+        "line_id", "status", "count", "heads", "t_pieces", "t_heads", F.posexplode("pieces").alias("idx", "piece")
     ).withColumn("pos", (F.col("idx") + 1).cast("int"))
+    if compat:
+        rows = rows.withColumn("t_pos", F.size(F.filter(F.slice("heads", 1, F.col("pos")), lambda h: h.isNotNull())))
+    else:
+        rows = rows.withColumn("t_pos", F.col("pos"))
     deps = with_piece_fields(rows, F.col("piece"), "d_")
-    parsed = with_piece_fields(deps, F.get(F.col("pieces"), F.col("d_head") - 1), "h_")
+    parsed = with_piece_fields(deps, F.get(F.col("t_pieces"), F.col("d_head") - 1), "h_")
 
     s_null, l_null, i_null, d_null = (F.lit(None).cast(t) for t in ("string", "bigint", "int", "double"))
 
@@ -159,7 +172,7 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos") -> DataFrame:
 
     valid = kept & F.col("d_valid")
     is_arc = valid & F.coalesce(F.col("h_valid"), F.lit(False))
-    first_arc = F.array_position("heads", F.col("d_head")) == F.col("pos")
+    first_arc = F.array_position("t_heads", F.col("d_head")) == F.col("t_pos")
     token = F.when(valid, record(s_null, s_null, s_null, F.col("count"), F.lit(0.0), l_null, i_null, s_null, s_null))
     arc = F.when(is_arc, record(
         F.col("h_word"), F.col("d_word"), F.col(label_col), F.col("count"),

@@ -21,7 +21,6 @@ from distsim.operators.association import association_weights
 from distsim.operators.classify import evaluate
 from distsim.operators.counts import (
     COUNT_COLUMNS,
-    corpus_counts,
     counts_from_surface,
     ingest_cells,
     ingest_rejects,
@@ -30,8 +29,6 @@ from distsim.operators.counts import (
 )
 from distsim.operators.similarity import similarity_vectors
 from distsim.operators.stems import normalize_pairs
-from distsim.operators.tokens import corpus_rejects
-from distsim.sources.corpus import read_ngram_corpus
 from distsim.sources.pairs import read_labeled_pairs
 from distsim.session import reliable_checkpoint
 from distsim.sources.sinks import persist_stage, save_table, stage_complete, write_vectors_csv, write_vectors_text
@@ -69,14 +66,10 @@ def corpus_counts_job(lines: DataFrame, out_dir: str, feature_tag: str = "pos",
 def _counts_and_rejects(lines: DataFrame, paths: StagePaths, feature_tag: str = "pos", compat: bool = False) -> DataFrame:
     """Save the rejects of ``lines`` and return their counts (not yet saved).
 
-    By default one scan and one aggregation yield both (see :func:`ingest_cells`), saved to
-    reliable storage before either is used.  ``compat`` numbers tokens differently from the
-    quarantine, so there the rejects and the counts are computed separately.
+    One scan and one aggregation yield both (see :func:`ingest_cells`), saved to reliable
+    storage before either is used.
     """
-    if compat:
-        save_table(corpus_rejects(lines), paths.rejects)
-        return corpus_counts(read_ngram_corpus(lines), feature_tag, compat).select(*COUNT_COLUMNS)
-    ingest = reliable_checkpoint(ingest_cells(lines, feature_tag))
+    ingest = reliable_checkpoint(ingest_cells(lines, feature_tag, compat))
     save_table(ingest_rejects(ingest), paths.rejects)
     return counts_from_surface(ingest_surface(ingest)).select(*COUNT_COLUMNS)
 

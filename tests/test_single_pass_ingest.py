@@ -11,12 +11,12 @@ from result_compare import diff_rows
 from conftest import lines_df
 
 
-def _both(spark, lines, feature_tag="pos"):
-    ingest = counts.ingest_cells(lines, feature_tag)
+def _both(spark, lines, feature_tag="pos", compat=False):
+    ingest = counts.ingest_cells(lines, feature_tag, compat)
     rejects = [tuple(r) for r in counts.ingest_rejects(ingest).collect()]
     expected_rejects = [tuple(r) for r in corpus_rejects(lines.select("line_id", "line")).collect()]
     got = [tuple(r) for r in counts.counts_from_surface(ingest_surface_saved(ingest)).select(*counts.COUNT_COLUMNS).collect()]
-    expected = [tuple(r) for r in counts.corpus_counts(read_ngram_corpus(lines), feature_tag, checkpoint=False).collect()]
+    expected = [tuple(r) for r in counts.corpus_counts(read_ngram_corpus(lines), feature_tag, compat, checkpoint=False).collect()]
     return diff_rows(rejects, expected_rejects), diff_rows(got, expected)
 
 
@@ -25,10 +25,10 @@ def ingest_surface_saved(ingest):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("feature_tag", ["pos", "dep"])
-def test_one_scan_matches_separate_passes(spark, data_dir, folder, feature_tag):
+@pytest.mark.parametrize("feature_tag, compat", [("pos", False), ("dep", False), ("pos", True)])
+def test_one_scan_matches_separate_passes(spark, data_dir, folder, feature_tag, compat):
     lines = load_table(spark, os.path.join(data_dir, folder), "ngram_lines")
-    reject_problems, count_problems = _both(spark, lines, feature_tag)
+    reject_problems, count_problems = _both(spark, lines, feature_tag, compat)
     assert not reject_problems, reject_problems
     assert not count_problems, count_problems
 
@@ -46,9 +46,10 @@ def test_one_scan_on_odd_lines(spark):
         "cat\tcats/NNS/ROOT/0 purr/VB/dep/1 purr/VB/dep/2 odd/JJ/amod/2\t7\t2001,7",
         "cat\tcat/NN/ROOT/1 bad/JJ 5\t0",
     ])
-    reject_problems, count_problems = _both(spark, lines)
-    assert not reject_problems, reject_problems
-    assert not count_problems, count_problems
+    for compat in (False, True):
+        reject_problems, count_problems = _both(spark, lines, compat=compat)
+        assert not reject_problems, reject_problems
+        assert not count_problems, count_problems
     ingest = counts.ingest_cells(lines)
     reasons = sorted(r["reason"] for r in counts.ingest_rejects(ingest).collect())
     assert reasons == ["bad_count", "bad_head", "bad_token", "bad_token", "too_few_fields"]
