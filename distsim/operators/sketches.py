@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distsim.operators.association import WEIGHTS
@@ -82,6 +82,10 @@ def minhash_candidates(cells: DataFrame, num_hashes: int = 32, band_rows: int =
     )
 
 
+def _non_finite(x: Column) -> Column:
+    return x.isNotNull() & (F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+
+
 def frequent_lexemes(counts: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` lexemes with the largest ``count_l`` (ties by lexeme): ``lexeme, count_l``."""
     per_lexeme = counts.groupBy("lexeme").agg(F.max("count_l").alias("count_l"))
@@ -107,24 +111,43 @@ def frequent_word_neighbors(weights: DataFrame, counts: DataFrame, n: int = 200,
         return weights.sparkSession.createDataFrame([], "lexeme string, rank int, neighbor string, cosine double")
     vec = weights.join(F.broadcast(ranked), "lexeme").select("idx", "feature", F.col("pmi").alias("a"))
     entries = F.map_from_entries(F.collect_list(F.struct("idx", "a")))
+    seq = F.sequence(F.lit(0), F.lit(size - 1))
     dense = vec.groupBy("feature").agg(entries.alias("m")).select(
         "feature",
-        F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("col"),
+        F.transform(seq, lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("col"),
+        # 1 where that lexeme's weight for the feature is infinite or NaN.
+        F.transform(seq, lambda i: F.when(_non_finite(F.col("m")[i]), F.lit(1)).otherwise(F.lit(0))).alias("bad"),
+    )
+    products = vec.join(dense, "feature").select("idx", F.transform("col", lambda b: b * F.col("a")).alias("p"), "bad")
+    sums = products.groupBy("idx").agg(
+        F.array(*[F.sum(F.col("p")[j]) for j in range(size)]).alias("dots"),
+        F.array(*[F.sum(F.col("bad")[j]) for j in range(size)]).alias("shared_bad"),
+    )
+    per_pair = sums.select(F.col("idx").alias("x"), F.posexplode(F.arrays_zip("dots", "shared_bad")).alias("y", "z")).select(
+        "x", "y", F.col("z.dots").alias("dot"), F.col("z.shared_bad").alias("shared_bad")
+    )
+    norms = vec.groupBy("idx").agg(
+        F.sqrt(F.sum(F.col("a") * F.col("a"))).alias("norm"), F.count_if(_non_finite(F.col("a"))).alias("bad")
     )
-    products = vec.join(dense, "feature").select("idx", F.transform("col", lambda b: b * F.col("a")).alias("p"))
-    dots = products.groupBy("idx").agg(F.array(*[F.sum(F.col("p")[j]) for j in range(size)]).alias("dots"))
-    per_pair = dots.select(F.col("idx").alias("x"), F.posexplode("dots").alias("y", "dot"))
-    norms = vec.groupBy("idx").agg(F.sqrt(F.sum(F.col("a") * F.col("a"))).alias("norm"))
     nx = norms.select(F.col("idx").alias("x"), F.col("norm").alias("nx"))
-    ny = norms.select(F.col("idx").alias("y"), F.col("norm").alias("ny"))
+    ny = norms.select(F.col("idx").alias("y"), F.col("norm").alias("ny"), F.col("bad").alias("y_bad"))
     den = F.col("nx") * F.col("ny")
     names_x = ranked.select(F.col("idx").alias("x"), F.col("lexeme"))
     names_y = ranked.select(F.col("idx").alias("y"), F.col("lexeme").alias("neighbor"))
+    # Over the union of both feature sets an absent side is 0.  x's infinite weights meet y's
+    # zeros inside the products already; y's infinite weights on features x lacks make the dot
+    # product NaN as well (infinity times 0).
+    cosine = (
+        F.when(den == 0, F.lit(0.0))
+        .when(F.col("y_bad") > F.col("shared_bad"), F.lit(float("nan")))
+        .otherwise(F.col("dot") / den)
+    )
     scored = (
         per_pair.filter(F.col("x") != F.col("y"))
         .join(nx, "x").join(ny, "y")
         .join(F.broadcast(names_x), "x").join(F.broadcast(names_y), "y")
-        .select("lexeme", "neighbor", F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den).alias("cosine"))
+        # Adding 0.0 turns a negative zero (a sum of zero products) into 0.0.
+        .select("lexeme", "neighbor", (cosine + F.lit(0.0)).alias("cosine"))
     )
     order = Window.partitionBy("lexeme").orderBy(F.desc("cosine"), F.asc("neighbor"))
     return (

@@ -5,7 +5,8 @@ the Spark query returns when the input tables are registered as views under thei
 (``ngram_lines``, ``pair_lines``, ``feature_lines``).  The statements share the common table
 expressions of ``sql/corpus_views.sql`` (parsing, the Porter stemmer, counts, weights and pair
 measures) and ``sql/feature_views.sql`` (the feature file and the naive Bayes model), which are
-prepended to each.  They serve as an independent statement of the results for tests; they
+prepended to each; a query file may continue that list with its own expressions (starting with
+a comma) before its final ``SELECT``.  They serve as an independent statement of the results for tests; they
 say nothing about how the work is partitioned.
 """
 
