@@ -19,7 +19,7 @@ ODD_CASES = [
     "read_ngram_corpus", "parse_dependency_tokens", "parse_dependency_tokens_compat", "corpus_rejects",
     "stem_vocabulary", "normalize_pairs", "dependency_arcs", "contingency_counts", "association_weights_job",
     "similarity_vectors", "similarity_vectors_compat", "pair_jaccard_compat", "shard_ingest_report",
-    "pair_label_conflicts",
+    "pair_label_conflicts", "frequent_word_neighbors", "incremental_counts_upsert", "streaming_corpus_counts",
 ]
 
 
