@@ -7,6 +7,7 @@
 --   'pos'    tokens numbered before malformed pieces are dropped, features labeled by the tag
 --   'dep'    the same tokens, features labeled by the dependency relation
 --   'compat' tokens numbered after malformed pieces are dropped, features labeled by the tag
+--   'pos_one_side' (pair tables only) the 'pos' weights, with a pair of equal stems filling side 1 only
 -- Word lower-casing maps capital dotted I to i with a combining dot above, as full Unicode
 -- case mapping does.
 
