@@ -55,3 +55,32 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below :func:`storage_root` for one run of job ``name``."""
     return f"{storage_root(spark)}/distsim/{name}/{uuid.uuid4().hex}"
+
+
+class SavedStages:
+    """Intermediate tables of one run, written as Parquet below the shared storage folder.
+
+    Reading a saved stage back cuts the lineage: a lost executor costs a re-read, not a recount.
+    ``discard`` removes tables that this object wrote and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self._spark = spark
+        self._root = fresh_output_dir(spark, job)
+        self._written: set[str] = set()
+
+    def save(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` once under ``name`` and return the table read back."""
+        path = f"{self._root}/{name}"
+        df.write.parquet(path)
+        self._written.add(name)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def discard(self, *names: str) -> None:
+        """Delete saved tables that no result still reads."""
+        for name in names:
+            if name not in self._written:
+                raise KeyError(f"{name} was not saved by this run")
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(name)
