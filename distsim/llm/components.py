@@ -28,21 +28,22 @@ def _star(edges: DataFrame, everyone: bool) -> DataFrame:
 def connected_components(edges: DataFrame, stages: SavedStages, name: str) -> DataFrame:
     """Columns a and b: each linked node that isn't the smallest of its component, and that smallest.
 
-    ``edges`` has two long columns a and b.  Large-star and small-star steps alternate until
-    nothing changes; a node with very many neighbours only ever meets a minimum over them.
+    ``edges`` has two long columns a and b.  Large-star and small-star steps alternate until every
+    node has one link, to a node that has none.  A node with very many neighbours only ever meets
+    a minimum over them.
     """
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    now = stages.save(f"{name}_0", pairs)
-    state, turn = _state(now), 0
-    while state[0]:
+    now, turn = stages.save(f"{name}_0", pairs), 0
+    while not _all_settled(now):
         turn += 1
-        after = stages.save(f"{name}_{turn}", _star(_star(now, everyone=True), everyone=False))
+        now = stages.save(f"{name}_{turn}", _star(_star(now, everyone=True), everyone=False))
         stages.discard(f"{name}_{turn - 1}")
-        now, before, state = after, state, _state(after)
-        if state == before:
-            break
     return now
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first())
+def _all_settled(edges: DataFrame) -> bool:
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    seen = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return seen.where("up > 1 or up = 1 and down = 1").isEmpty()

@@ -238,8 +238,7 @@ def _links(docs: DataFrame, classes: DataFrame, stages: SavedStages, width: int,
         near.select(F.col("a").alias("class_no")).union(near.select("b")).union(shared.where("n > 2").select("class_no")).distinct()
     )
     full = stages.save("full", _full_sets(docs, wanted.join(classes.select("class_no", "id", "set_key"), "class_no"), width))
-    edges = stages.save("edges", _verify(_paired(near, full, "shingles"), percent))
-    found = connected_components(edges, stages, "first")
+    found = connected_components(_verify(_paired(near, full, "shingles"), percent), stages, "first")
 
     part = F.coalesce("b", "class_no")
     members = shared.where("n > 2").join(found.withColumnRenamed("a", "class_no"), "class_no", "left")
@@ -248,9 +247,8 @@ def _links(docs: DataFrame, classes: DataFrame, stages: SavedStages, width: int,
         F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.when(F.col("class_no") == F.col("hub"), F.col("part"))).alias("main")
     ).where("low != high").select("key", "main"))
     members = members.join(open_keys, "key").where("class_no != hub").join(classes.select("class_no", "signature"), "class_no")
-    rest = stages.save("rest", _compare_blocks(members, threshold))
-    more = stages.save("more_edges", _verify(_paired(rest, full, "shingles"), percent))
-    return connected_components(found.union(more), stages, "second")
+    more = stages.save("more", _verify(_paired(_compare_blocks(members, threshold), full, "shingles"), percent))
+    return found if more.isEmpty() else connected_components(found.union(more), stages, "second")
 
 
 def drop_near_copies(
