@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distsim.llm import decontaminate, exact_dedup, language_id, near_dedup, secrets, source_mix
+from distsim.llm import class_model, decontaminate, exact_dedup, language_id, near_dedup, pseudonyms, secrets, source_mix
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +23,12 @@ def _held_out(parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every text is under a class-based model that learnt from six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    return class_model.score_texts(docs.select("doc_id", "text", _held_out(7, 2).alias("held_out")))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts; of each, the row with the largest doc_id stays."""
     return exact_dedup.find_copies(_table(spark, folder, "documents"), keep="largest")
@@ -61,3 +67,13 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes every document, so that sources meet their target weights."""
     mixed = source_mix.mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with keyed pseudonyms for personal numbers and dates.
+
+    The key comes from the session setting ``spark.distsim.pseudonymKey``; without one, pseudonyms
+    are linked but anyone can turn them back.
+    """
+    key = spark.conf.get("spark.distsim.pseudonymKey", "")
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
