@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distsim.llm import class_model, decontaminate, exact_dedup, language_id, near_dedup, pseudonyms, secrets, source_mix
+from distsim.llm import (
+    archives,
+    class_model,
+    decontaminate,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    pseudonyms,
+    secrets,
+    source_mix,
+)
+from distsim.session import fresh_output_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,6 +66,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.find_near_copies(_table(spark, folder, "documents"), width=2, percent=80)
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, index what the archives hold, and return the index's entries."""
+    target = fresh_output_dir(spark, "page_archives")
+    archives.write_archives(_table(spark, folder, "pages"), f"{target}/archives")
+    archives.write_index(archives.read_archives(spark, f"{target}/archives"), f"{target}/index")
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset", "length")
+    return archives.read_index(spark, f"{target}/index").select(*columns)
+
+
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every text repeats passages of the benchmark."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
