@@ -17,6 +17,7 @@ from distsim.llm import (
     decontaminate,
     exact_dedup,
     language_id,
+    line_templates,
     near_dedup,
     pseudonyms,
     secrets,
@@ -40,6 +41,11 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return class_model.score_texts(docs.select("doc_id", "text", _held_out(7, 2).alias("held_out")))
 
 
+def texts_without_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the lines whose template recurs in other documents."""
+    return line_templates.drop_templates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts; of each, the row with the largest doc_id stays."""
     return exact_dedup.find_copies(_table(spark, folder, "documents"), keep="largest")
