@@ -167,13 +167,17 @@ class Reader:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Network | None:
     """Train on a hashed sample of windows; None if no row has a label and a letter.
 
-    Each text offers one stretch at a hashed place; per language the ``SAMPLE`` lowest hashes are used.
+    Each text offers one stretch at a hashed place; per language about four times ``SAMPLE`` are drawn
+    by hash and the lowest hashes are used, so that no task meets all of a frequent language.
     """
     text = F.col(text_col)
     place = F.pmod(F.xxhash64(text, F.lit("place")), F.greatest(F.length(text) - WINDOW, F.lit(1))) + 1
     stretches = labelled.where(text.rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.substr(text, place.cast("int"), F.lit(WINDOW)).alias("text")
     )
+    sizes = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("size"))
+    drawn = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 53)) / float(1 << 53) * F.col("size") < 4 * SAMPLE
+    stretches = stretches.join(sizes, "lang").where(drawn).select("lang", "text").distinct()
     chance = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = stretches.withColumn("n", F.row_number().over(chance)).where(F.col("n") <= SAMPLE).orderBy("lang", "n").toArrow()
     if not sample.num_rows:
