@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from distsim.operators.association import frequency_weight, pmi_weight
 from distsim.operators.similarity import PAIR, sided_pairs
-from distsim.operators.tokens import corpus_rejects, piece_head, split_pieces
+from distsim.operators.tokens import corpus_rejects, head_index, piece_head, split_pieces
 from distsim.sources.corpus import BAD_COUNT, BLANK, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 
 
@@ -37,7 +37,7 @@ def shard_ingest_report(lines: DataFrame) -> DataFrame:
     heads = F.col("heads")
     kept = F.col("status") == KEPT
     n_tokens = F.when(kept, F.size(F.filter(heads, lambda h: h.isNotNull())))
-    n_arcs = F.when(kept, F.size(F.filter(heads, lambda h: h.isNotNull() & F.get(heads, h - 1).isNotNull())))
+    n_arcs = F.when(kept, F.size(F.filter(heads, lambda h: h.isNotNull() & F.get(heads, head_index(h)).isNotNull())))
     per_line = with_pieces.select(
         "shard", "arrived_at", "status",
         (F.when(kept, F.size("pieces")) - n_tokens).alias("bad_tokens"),

@@ -27,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from distsim.functions.joins import broadcast_if_small
 from distsim.functions.numbers import INF
 from distsim.session import reliable_checkpoint
 from distsim.sources.features import FEATURE_COLUMNS
@@ -58,7 +57,7 @@ def hash_rank(df: DataFrame, key_cols, seed: int, partition_cols=()) -> DataFram
     before = Window.partitionBy(*part).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, "__b", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     within = Window.partitionBy(*part, "__b").orderBy("__h", *key_cols)
-    ranked = ordered.join(broadcast_if_small(offsets), [*part, "__b"]).withColumn(
+    ranked = ordered.join(offsets, [*part, "__b"]).withColumn(
         "rank", F.col("__offset") + F.row_number().over(within)
     )
     return ranked.drop("__h", "__b", "__offset")
@@ -143,7 +142,7 @@ def _with_class_list(df: DataFrame, priors: DataFrame, g) -> DataFrame:
     entry = F.struct(F.col("label"), F.col("n_k"))
     if g:
         lists = priors.groupBy(*g).agg(F.collect_list(entry).alias("classes"))
-        return df.join(broadcast_if_small(lists), g)
+        return df.join(lists, g)
     rows = priors.select("label", "n_k").collect()
     lit = F.array(*[F.struct(F.lit(r["label"]).alias("label"), F.lit(r["n_k"]).alias("n_k")) for r in rows])
     return df.withColumn("classes", lit)
@@ -180,7 +179,7 @@ def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_cols=()) -> D
     g = list(group_cols)
     keys = list(key_cols)
     cells = long_form(vectors, [*keys, *g])
-    m = broadcast_if_small(numeric.select(*g, "label", "attr", "mean", "sd"))
+    m = numeric.select(*g, "label", "attr", "mean", "sd")
     loglik = (
         -F.log(F.col("sd")) - (F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean")) / (2 * F.col("sd") * F.col("sd"))
     )
@@ -194,7 +193,7 @@ def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_cols=()) -> D
             *keys, *g, "label", F.coalesce("log_prob", "unseen").alias("t")
         )
         terms = terms.unionByName(word_terms)
-    p = broadcast_if_small(priors.select(*g, "label", "log_prior"))
+    p = priors.select(*g, "label", "log_prior")
     scores = terms.groupBy(*keys, *g, "label").agg(F.sum("t").alias("t")).join(p, [*g, "label"]).select(
         *keys, *g, "label", (F.col("t") + F.col("log_prior")).alias("score")
     )
@@ -205,7 +204,7 @@ def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_cols=()) -> D
     out = vectors.select(*keys, *g).join(best, [*keys, *g], "left")
     if g:
         fallback = priors.groupBy(*g).agg(prior_class.alias("prior_class"))
-        out = out.join(broadcast_if_small(fallback), g, "left")
+        out = out.join(fallback, g, "left")
     else:
         top = priors.agg(prior_class.alias("prior_class")).first()
         out = out.withColumn("prior_class", F.lit(top["prior_class"] if top else None).cast("string"))

@@ -20,9 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from distsim.functions.joins import broadcast_if_small
 from distsim.operators.stems import stem_table
-from distsim.operators.tokens import feature_label, piece_head, split_pieces, valid_tokens_with_heads, with_piece_fields
+from distsim.operators.tokens import feature_label, head_index, piece_head, split_pieces, valid_tokens_with_heads, with_piece_fields
 from distsim.sources.corpus import BAD_COUNT, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 from distsim.session import reliable_checkpoint
 
@@ -159,7 +158,7 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos", compat: bool = Fals
     else:
         rows = rows.withColumn("t_pos", F.col("pos"))
     deps = with_piece_fields(rows, F.col("piece"), "d_")
-    parsed = with_piece_fields(deps, F.get(F.col("t_pieces"), F.col("d_head") - 1), "h_")
+    parsed = with_piece_fields(deps, F.get(F.col("t_pieces"), head_index(F.col("d_head"))), "h_")
 
     s_null, l_null, i_null, d_null = (F.lit(None).cast(t) for t in ("string", "bigint", "int", "double"))
 
@@ -204,14 +203,15 @@ def stemmed_cells(surface: DataFrame) -> DataFrame:
     """``lexeme, feature, count_lf, first`` from :func:`surface_cells` (token-total row dropped).
 
     Each distinct surface word is stemmed once: the word-to-stem table is saved to the
-    checkpoint folder and joined to both word columns, broadcast when it is small enough.
+    checkpoint folder and joined to both word columns.  The result is saved too, since both
+    marginals and the final table are made from it.
     """
     cells = surface.filter(F.col("head_word").isNotNull())
     words = cells.select(F.col("head_word").alias("word")).union(cells.select(F.col("dep_word").alias("word")))
-    stems = broadcast_if_small(reliable_checkpoint(stem_table(words)))
+    stems = reliable_checkpoint(stem_table(words))
     heads = stems.select(F.col("word").alias("head_word"), F.col("stem").alias("lexeme"))
     deps = stems.select(F.col("word").alias("dep_word"), F.col("stem").alias("dep_stem"))
-    return (
+    return reliable_checkpoint(
         cells.join(heads, "head_word")
         .join(deps, "dep_word")
         .select(

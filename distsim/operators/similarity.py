@@ -31,7 +31,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from distsim.functions.joins import broadcast_if_small
 from distsim.functions.numbers import NAN, div_or_zero, ieee_div, ieee_ln
 from distsim.operators.association import WEIGHTS
 
@@ -68,7 +67,7 @@ def pair_features(weights: DataFrame, pairs: DataFrame, compat: bool = False) ->
     Columns: ``word1, word2, label, side, feature, freq, prob, pmi, ttest``.  A pair whose word
     has no weights gives no rows for that side.
     """
-    sided = broadcast_if_small(sided_pairs(pairs, compat))
+    sided = sided_pairs(pairs, compat)
     return weights.join(sided, "lexeme").select(*PAIR, "side", "feature", *WEIGHTS)
 
 

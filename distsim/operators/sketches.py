@@ -3,7 +3,7 @@
 * :func:`approx_distinct_features_per_lexeme`: HyperLogLog++ per lexeme (mergeable sketches,
   so a lexeme with very many arcs is combined from per-task partial sketches).
 * :func:`approx_weight_quantiles`: Greenwald-Khanna quantile sketches per weight.
-* :func:`minhash_candidates`: MinHash signatures with banding (locality-sensitive hashing) to find
+* :func:`similar_lexeme_buckets`: MinHash signatures with banding (locality-sensitive hashing) to find
   lexemes with overlapping feature sets without comparing all pairs.
 * :func:`frequent_word_neighbors`: exact PMI-cosine neighbours among the most frequent lexemes,
   from one dense column of the frequent lexemes' weights per feature.
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distsim.operators.association import WEIGHTS
+from distsim.session import reliable_checkpoint
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -49,37 +50,20 @@ def minhash_signatures(cells: DataFrame, num_hashes: int = 32, seed: int = 7) ->
     return agg.select("lexeme", F.array(*[F.col(f"h{i}") for i in range(num_hashes)]).alias("sig"))
 
 
-def minhash_candidates(cells: DataFrame, num_hashes: int = 32, band_rows: int = 4, seed: int = 7) -> DataFrame:
-    """Candidate lexemes with overlapping feature sets: ``lexeme, candidate, bands, est_jaccard``.
+def similar_lexeme_buckets(cells: DataFrame, num_hashes: int = 32, band_rows: int = 4, seed: int = 7) -> DataFrame:
+    """Buckets of lexemes with highly overlapping feature sets: ``lexeme, bucket, size``.
 
-    Signatures are cut into bands of ``band_rows`` hashes; lexemes whose band is identical fall
-    in the same bucket.  Each bucket is linked as a star to its smallest lexeme instead of as
-    all pairs, so a bucket of n lexemes yields 2(n - 1) rows however large it is; lexemes in a
-    common bucket reach each other through that centre.  ``est_jaccard`` is the fraction of equal
-    signature entries, an estimate of the Jaccard similarity of the two feature sets.
+    Signatures are cut into bands of ``band_rows`` hashes; lexemes whose band is identical share a
+    bucket.  All other members of a lexeme's buckets are its candidates.  There is one row per
+    lexeme and bucket, so the output stays linear in the lexemes and still holds every candidate;
+    a lexeme without candidates has no row.
     """
     sigs = minhash_signatures(cells, num_hashes, seed)
-    n_bands = num_hashes // band_rows
-    bands = sigs.select(
-        "lexeme", "sig",
-        F.posexplode(F.array(*[
-            F.xxhash64(*[F.col("sig")[b * band_rows + r] for r in range(band_rows)]) for b in range(n_bands)
-        ])).alias("band", "bucket"),
-    )
-    centres = bands.groupBy("band", "bucket").agg(
-        F.min("lexeme").alias("centre"), F.count(F.lit(1)).alias("size")
-    ).filter(F.col("size") > 1)
-    members = bands.join(centres, ["band", "bucket"]).filter(F.col("lexeme") != F.col("centre"))
-    links = members.select("lexeme", F.col("centre").alias("candidate"), "band").unionByName(
-        members.select(F.col("centre").alias("lexeme"), F.col("lexeme").alias("candidate"), "band")
-    )
-    per_pair = links.groupBy("lexeme", "candidate").agg(F.count_distinct("band").alias("bands"))
-    s1 = sigs.select("lexeme", F.col("sig").alias("s1"))
-    s2 = sigs.select(F.col("lexeme").alias("candidate"), F.col("sig").alias("s2"))
-    agree = F.size(F.filter(F.arrays_zip("s1", "s2"), lambda z: z["s1"] == z["s2"])) / F.lit(float(num_hashes))
-    return per_pair.join(s1, "lexeme").join(s2, "candidate").select(
-        "lexeme", "candidate", "bands", agree.alias("est_jaccard")
-    )
+    entries = lambda band: [F.col("sig")[band * band_rows + row] for row in range(band_rows)]
+    keys = F.array(*[F.xxhash64(F.lit(band), *entries(band)) for band in range(num_hashes // band_rows)])
+    members = reliable_checkpoint(sigs.select("lexeme", F.explode(keys).alias("bucket")))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
+    return members.join(sizes, "bucket").select("lexeme", "bucket", "size")
 
 
 def _non_finite(x: Column) -> Column:

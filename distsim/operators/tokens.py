@@ -123,6 +123,11 @@ def corpus_rejects(lines: DataFrame) -> DataFrame:
     return whole.unionByName(bad)
 
 
+def head_index(head: Column) -> Column:
+    """Array index of a token's head; null for heads of 0 or less, however small."""
+    return F.when(head > 0, head - 1)
+
+
 def valid_tokens_with_heads(corpus: DataFrame, compat: bool = False) -> DataFrame:
     """One row per valid token, with its own fields (``d_*``) and its head token's (``h_*``).
 
@@ -131,7 +136,7 @@ def valid_tokens_with_heads(corpus: DataFrame, compat: bool = False) -> DataFram
     """
     rows = _exploded(line_pieces(corpus, compat), "line_id", "count", "pieces", "heads")
     deps = with_piece_fields(rows, F.col("piece"), "d_").filter(F.col("d_valid"))
-    head_piece = F.get(F.col("pieces"), F.col("d_head") - 1)
+    head_piece = F.get(F.col("pieces"), head_index(F.col("d_head")))
     with_heads = with_piece_fields(deps, head_piece, "h_")
     return with_heads.withColumn("h_valid", F.coalesce(F.col("h_valid"), F.lit(False))).withColumn(
         "first_arc", F.array_position("heads", F.col("d_head")) == F.col("pos")

@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distsim.functions.joins import broadcast_if_small
 from distsim.operators.counts import COUNT_COLUMNS, stemmed_cells, surface_cells, totals_from_surface
 from distsim.sources.corpus import read_ngram_corpus
 from distsim.session import reliable_checkpoint
@@ -101,7 +100,7 @@ def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame,
     if not todo.take(1):
         return old
     new_version = version + 1
-    batch_lines = lines.join(broadcast_if_small(todo), "shard", "left_semi")
+    batch_lines = lines.join(todo, "shard", "left_semi")
     counts, new_totals = upsert_counts(old, totals, batch_lines)
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts/v={new_version}")
     spark.createDataFrame([(new_version, *new_totals)], "version int, total_l double, total_f double").write.mode(

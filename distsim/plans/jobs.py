@@ -103,12 +103,13 @@ def classifier_evaluation_job(vectors: DataFrame, key_cols, out_dir: str, positi
     """``phase, precision, recall, f1`` for CV and holdout, with the report saved.
 
     The report (with its counts) goes to ``out_dir/report`` as CSV and both confusion matrices to
-    ``out_dir/confusion``; ``mode`` ``ignore`` keeps an existing report, ``overwrite`` replaces it.
+    ``out_dir/confusion``; ``mode`` ``ignore`` keeps existing outputs, and returns
+    them; ``overwrite`` replaces all.
     """
     paths = StagePaths(out_dir)
     _, confusion, report = evaluate(vectors, key_cols, positive_label, use_words=use_words)
-    confusion = persist_stage(confusion, paths.confusion)
-    report = persist_stage(report, paths.report_table)
+    confusion = persist_stage(confusion, paths.confusion, mode)
+    report = persist_stage(report, paths.report_table, mode)
     save_table(report, paths.report, mode=mode, fmt="csv")
     return report.select("phase", "precision", "recall", "f1")
 
@@ -144,8 +145,3 @@ def resumable_pipeline(spark: SparkSession, lines: DataFrame, pair_lines: DataFr
     pairs = saved_pairs(pair_lines)
     weights = _stage(spark, paths.weights, lambda: association_weights(restrict_to_pair_vocabulary(saved_counts, pairs)))
     return _stage(spark, paths.vectors, lambda: similarity_vectors(weights, pairs, compat))
-
-
-def stage_has_rows(df: DataFrame) -> bool:
-    """Whether a DataFrame has at least one row (reads one row at most)."""
-    return len(df.select(F.lit(1)).take(1)) > 0

@@ -136,8 +136,9 @@ def count_feature(spark: SparkSession, d: str) -> DataFrame:
 
 
 def corpus_totals(spark: SparkSession, d: str) -> DataFrame:
-    total_l, total_f = counts.totals_from_surface(_surface(spark, d))
-    return spark.range(1).select(F.lit(total_l).alias("total_l"), F.lit(total_f).alias("total_f"))
+    """Both totals, summed line by line; no cell is shuffled."""
+    sums = (F.coalesce(F.sum(c), F.lit(0.0)).cast("double").alias(c) for c in ("total_l", "total_f"))
+    return audit.shard_ingest_report(_lines(spark, d)).agg(*sums)
 
 
 def contingency_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -332,7 +333,7 @@ def confusion_matrix(spark: SparkSession, d: str) -> DataFrame:
 
 
 def classification_report(spark: SparkSession, d: str) -> DataFrame:
-    """The report for the positive class, also saved as CSV."""
+    """The report for the positive class, saved as Parquet and read back."""
     _, _, report = classify.evaluate(_vectors(spark, d), VECTOR_KEY)
     saved = sinks.persist_stage(report, fresh_output_dir(spark, "classification_report"))
     return saved
@@ -369,7 +370,7 @@ def approx_weight_quantiles(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_similar_lexemes(spark: SparkSession, d: str) -> DataFrame:
-    return sketches.minhash_candidates(counts.stemmed_cells(_surface(spark, d)))
+    return sketches.similar_lexeme_buckets(counts.stemmed_cells(_surface(spark, d)))
 
 
 def frequent_word_neighbors(spark: SparkSession, d: str) -> DataFrame:

@@ -52,6 +52,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in any storage that Spark can reach."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found))
+
+
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below :func:`storage_root` for one run of job ``name``."""
     return f"{storage_root(spark)}/distsim/{name}/{uuid.uuid4().hex}"

@@ -24,18 +24,6 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     and are left as they are.
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread_rows(df)
-
-
-def spread_rows(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the default parallelism if it has fewer partitions than that.
-
-    Rows are hash-partitioned on the first column, a unique id in the line tables, which spreads
-    them evenly without the sort a round-robin repartition needs to be deterministic.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, F.col(df.columns[0]))
     return df
 
 

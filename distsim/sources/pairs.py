@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_pairs_text(spark: SparkSession, paths) -> DataFrame:
+    """Scan text files of labeled pairs into the ``(pair_line, line)`` shape of a pair lines table.
+
+    ``pair_line`` is unique within the scan.  Save the result once if later jobs must see the same ids.
+    """
+    return spark.read.text(paths).select(F.monotonically_increasing_id().alias("pair_line"), F.col("value").alias("line"))
+
+
 def read_labeled_pairs(pair_lines: DataFrame) -> DataFrame:
     """Lines with exactly three tab-separated fields: ``pair_line, word1, word2, label``.
 

@@ -23,6 +23,9 @@ CSV_OPTIONS = {
     "negativeInf": "-Infinity",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Words can hold line ends but no tab, so a tab stands for null and an empty word stays one.
+    "nullValue": "\t",
+    "multiLine": "true",
 }
 
 VECTOR_CSV_SCHEMA = T.StructType(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from distsim.operators.counts import COUNT_COLUMNS, counts_from_surface, ingest_cells, ingest_rejects, ingest_surface
 from distsim.operators.tokens import corpus_rejects
-from distsim.session import reliable_checkpoint
+from distsim.session import path_exists, reliable_checkpoint
 
 LINE_SCHEMA = "line_id bigint, shard string, arrived_at timestamp, line string"
 
@@ -79,11 +79,10 @@ def run_counts_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
         ingest.unpersist()
 
     _run(stream, handle, f"{out_dir}/checkpoint")
-    try:
-        saved = spark.read.parquet(partials)
-    except Exception:
+    if not path_exists(spark, partials):  # no batch has had any line yet
         return spark.createDataFrame([], ", ".join(
             f"{c} {'string' if c in ('lexeme', 'feature') else 'double'}" for c in COUNT_COLUMNS))
+    saved = spark.read.parquet(partials)
     surface = reliable_checkpoint(
         saved.groupBy("head_word", "dep_word", "label").agg(F.sum("c_lf").alias("c_lf"), F.sum("c_first").alias("c_first"))
     )
@@ -98,7 +97,6 @@ def run_quarantine_stream(spark: SparkSession, stream: DataFrame, out_dir: str)
         corpus_rejects(batch.select("line_id", "line")).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
     _run(stream, handle, f"{out_dir}/checkpoint")
-    try:
-        return spark.read.parquet(quarantine).select("line_id", "pos", "reason", "raw")
-    except Exception:
+    if not path_exists(spark, quarantine):  # no batch has had any line yet
         return spark.createDataFrame([], "line_id bigint, pos int, reason string, raw string")
+    return spark.read.parquet(quarantine).select("line_id", "pos", "reason", "raw")
