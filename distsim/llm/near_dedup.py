@@ -6,7 +6,7 @@ Documents are sets of hashed word shingles; equal sets form one class and are co
 
 Pairs are never spelled out within a bucket.  First every class meets only the smallest class of
 each of its buckets.  Where a bucket then still holds several components, the classes outside the
-main one are compared with all of the bucket, in blocks of bounded size, and only likely pairs
+main one are compared with all of the bucket, in blocks of bounded size, and only verified links
 leave the block.  So each component is found, and a bucket of thousands of copies costs one
 comparison a copy.
 
@@ -35,7 +35,7 @@ BANDS, ROWS = 32, 6
 HASHES = BANDS * ROWS
 STEP = 32
 MISS = 1e-5
-BLOCK = 2048
+BLOCK = 512
 
 _SEEDS = np.random.default_rng(1009).integers(0, 2**32, (2, HASHES), dtype=np.uint32)
 _FACTORS, _MASKS = _SEEDS[0][:, None] | np.uint32(1), _SEEDS[1][:, None]
@@ -170,15 +170,15 @@ def _verify(pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.mapInArrow(run, "a bigint, b bigint")
 
 
-def _compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs between classes outside a bucket's main component and the rest of the bucket.
+def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links between classes outside a bucket's main component and the rest of the bucket.
 
-    ``members`` holds key, n, class_no, part (its component), main and signature.  A bucket of n
+    ``members`` holds key, n, class_no, part (its component), main, signature and shingles.  A bucket of n
     classes is cut into blocks of about ``BLOCK``; each group holds two of them.
     """
     n_blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own, others = F.pmod(F.xxhash64("class_no"), n_blocks).cast("int"), F.explode(F.sequence(F.lit(0), n_blocks - 1))
-    columns = ["key", "class_no", "part", "signature"]
+    columns = ["key", "class_no", "part", "signature", "shingles"]
     asked = members.where("part != main").select(*columns, F.lit(True).alias("asks"), own.alias("x"), others.alias("y"))
     all_members = members.select(*columns, F.lit(False).alias("asks"), own.alias("y"), others.alias("x"))
 
@@ -186,13 +186,20 @@ def _compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
         asks = group["asks"].to_numpy()
         number, part = group["class_no"].to_numpy(), group["part"].to_numpy()
         signatures = _bytes_table(group["signature"], HASHES)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for chunk in group["shingles"].chunks for x in chunk]
+        sizes = np.array([len(x) for x in sets])
         rest = np.flatnonzero(~asks)
         left, right = [], []
         for row in np.flatnonzero(asks):
             others = rest[part[rest] != part[row]]
-            near = number[others[likely(signatures[row : row + 1], signatures[others], threshold)]]
+            near = others[likely(signatures[row : row + 1], signatures[others], percent / 100)]
+            if len(near):
+                held = np.isin(np.concatenate([sets[x] for x in near]), sets[row])
+                both = np.add.reduceat(held.astype(np.int64), np.cumsum(sizes[near]) - sizes[near])
+                near = near[100 * both >= percent * (sizes[near] + sizes[row] - both)]
+            near = near[np.unique(part[near], return_index=True)[1]]  # one link to a component is enough
             left.append(np.full(len(near), number[row]))
-            right.append(near)
+            right.append(number[near])
         a, b = np.concatenate([[], *left]).astype(np.int64), np.concatenate([[], *right]).astype(np.int64)
         return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
 
@@ -246,8 +253,9 @@ def _links(docs: DataFrame, classes: DataFrame, stages: SavedStages, width: int,
     open_keys = stages.save("open", members.groupBy("key").agg(
         F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.when(F.col("class_no") == F.col("hub"), F.col("part"))).alias("main")
     ).where("low != high").select("key", "main"))
-    members = members.join(open_keys, "key").where("class_no != hub").join(classes.select("class_no", "signature"), "class_no")
-    more = stages.save("more", _verify(_paired(_compare_blocks(members, threshold), full, "shingles"), percent))
+    members = members.join(open_keys, "key").where("class_no != hub")
+    members = members.join(classes.select("class_no", "signature"), "class_no").join(full, "class_no")
+    more = stages.save("more", _compare_blocks(members, percent))
     return found if more.isEmpty() else connected_components(found.union(more), stages, "second")
 
 
