@@ -5,14 +5,16 @@ The saved state under ``out_dir`` is:
 * ``counts/v=<k>``: version ``k`` of the contingency table (all seven columns);
 * ``totals/v=<k>``: that version's two corpus totals (kept apart, so they survive even when a
   batch adds tokens but no arcs);
-* ``manifest``: one row per merged shard with the version that merged it.
+* ``lines/v=<k>``: shard and id of every line that this version added;
+* ``manifest``: one row per version and shard that it merged.
 
 Shards are merged in batches of whole shards in order of first arrival; a batch is a set of
 shards (a DataFrame), so neither the shard list nor the lines pass through the driver.
 
-A batch writes its new counts and totals first and appends its shards to the manifest last, so
-a batch that stops halfway leaves no manifest rows and is simply redone.  Shards already in the
-manifest are skipped, so merging a shard twice never counts it twice.
+A batch writes its new counts, totals and line ids first and appends its shards to the manifest
+last, so a batch that stops halfway leaves no manifest rows and is simply redone.  Lines that an
+earlier version added are skipped, so merging a shard twice never counts it twice, while lines that
+reached it after its first merge are still added.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from distsim.operators.counts import COUNT_COLUMNS, stemmed_cells, surface_cells, totals_from_surface
 from distsim.sources.corpus import read_ngram_corpus
-from distsim.session import reliable_checkpoint
+from distsim.session import SavedStages, reliable_checkpoint
 from distsim.sources.sinks import stage_complete
 
 
@@ -86,22 +88,27 @@ def arrival_batches(lines: DataFrame, n_batches: int = 4) -> DataFrame:
 
 
 def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame, out_dir: str) -> DataFrame | None:
-    """Merge the lines of the not-yet-merged shards listed in ``shards`` (column ``shard``).
+    """Merge the not yet merged lines of the shards listed in ``shards`` (column ``shard``).
 
-    Returns the latest counts table (None while nothing has been merged).  The set of shards to
-    merge is fixed (saved) before anything is written, and the manifest is appended last.
+    Returns the latest counts table (None while nothing has been merged).  A line is known by its
+    shard and ``line_id``; lines that repeat an id within one merge all count, and lines without
+    an id count only in the first merge of their shard.
     """
     manifest_path = f"{out_dir}/manifest"
     version, old, totals = _latest(spark, out_dir)
-    todo = shards.select("shard").distinct()
-    if stage_complete(spark, manifest_path):
-        todo = todo.join(spark.read.parquet(manifest_path).select("shard"), "shard", "left_anti")
-    todo = reliable_checkpoint(todo)
-    if not todo.take(1):
-        return old
+    new_lines = lines.join(shards.select("shard").distinct(), "shard", "left_semi")
+    if version:
+        # Versions after the latest one belong to merges that stopped halfway.
+        merged = spark.read.parquet(f"{out_dir}/lines").filter(F.col("v") <= version).alias("merged")
+        known = (F.col("new.shard") == F.col("merged.shard")) & F.col("new.line_id").eqNullSafe(F.col("merged.line_id"))
+        new_lines = new_lines.alias("new").join(merged, known, "left_anti")
     new_version = version + 1
-    batch_lines = lines.join(todo, "shard", "left_semi")
-    counts, new_totals = upsert_counts(old, totals, batch_lines)
+    ids_path = f"{out_dir}/lines/v={new_version}"
+    new_lines.select("shard", "line_id").write.mode("overwrite").parquet(ids_path)
+    todo = spark.read.schema("shard string, line_id bigint").parquet(ids_path).select("shard").distinct()
+    if todo.isEmpty():
+        return old
+    counts, new_totals = upsert_counts(old, totals, new_lines)
     counts.write.mode("overwrite").parquet(f"{out_dir}/counts/v={new_version}")
     spark.createDataFrame([(new_version, *new_totals)], "version int, total_l double, total_f double").write.mode(
         "overwrite"
@@ -111,7 +118,7 @@ def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame,
 
 
 def merge_shards(spark: SparkSession, lines: DataFrame, shards: list[str], out_dir: str) -> DataFrame | None:
-    """Merge the not-yet-merged shards named in ``shards``; return the latest table."""
+    """Merge the not yet merged lines of the shards named in ``shards``; return the latest table."""
     return merge_shard_table(spark, lines, spark.createDataFrame([(s,) for s in shards], "shard string"), out_dir)
 
 
@@ -131,13 +138,17 @@ def merge_shards_in_batches(spark: SparkSession, lines: DataFrame, out_dir: str,
     """Merge every shard of ``lines`` in ``n_batches`` arrival-ordered batches of whole shards.
 
     The final table equals a full recount.  Each batch rewrites the counts once (every row's
-    totals change), so the number of batches, not the number of shards, sets the rewrites.
+    totals change), so the number of batches, not the number of shards, sets the rewrites.  The
+    lines are first saved by batch, so that each merge reads its own and not the whole corpus.
     """
+    stages = SavedStages(spark, "incremental_lines")
     batches = reliable_checkpoint(arrival_batches(lines, n_batches))
+    by_batch = stages.save("lines", lines.select("shard", "line_id", "line").join(batches, "shard"), "batch")
     latest = None
     for b in range(n_batches):
-        merged = merge_shard_table(spark, lines, batches.filter(F.col("batch") == b), out_dir)
+        merged = merge_shard_table(spark, by_batch.filter(F.col("batch") == b), batches.filter(F.col("batch") == b), out_dir)
         latest = merged if merged is not None else latest
+    stages.discard("lines")
     if latest is None:
         latest = _latest(spark, out_dir)[1]
     if latest is None:

@@ -75,10 +75,10 @@ class SavedStages:
         self._root = fresh_output_dir(spark, job)
         self._written: set[str] = set()
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` once under ``name`` and return the table read back."""
+    def save(self, name: str, df: DataFrame, *folders: str) -> DataFrame:
+        """Write ``df`` once under ``name``, in a folder per value of ``folders``, and return the table read back."""
         path = f"{self._root}/{name}"
-        df.write.parquet(path)
+        df.write.partitionBy(*folders).parquet(path)
         self._written.add(name)
         return self._spark.read.schema(df.schema).parquet(path)
 

@@ -57,6 +57,20 @@ def test_incremental_merge_equals_full_count(spark, small_tables):
     assert _same(_as_map(again), full)
 
 
+def test_late_lines_of_a_merged_shard_count_once(spark):
+    # Made-up n-grams; the last two reach their shard after its first merge, one of them a repeated text.
+    texts = ["eat\tdog/NN/nsubj/2 eat/VB/ROOT/0\t10", "run\tcat/NN/nsubj/2 run/VB/ROOT/0\t4",
+             "eat\tdog/NN/nsubj/2 eat/VB/ROOT/0\t10", "sing\tbird/NN/nsubj/2 sing/VB/ROOT/0\t3"]
+    lines = lines_df(spark, texts, with_shard=True)
+    out = _fresh()
+    first = incremental.merge_shards(spark, lines.filter("line_id < 2"), ["s.txt"], out)
+    assert _same(_as_map(first), _as_map(corpus_counts(read_ngram_corpus(lines.filter("line_id < 2")))))
+    full = _as_map(corpus_counts(read_ngram_corpus(lines)))
+    for _ in range(2):
+        assert _same(_as_map(incremental.merge_shards(spark, lines, ["s.txt"], out)), full)
+    assert _same(_as_map(incremental.merge_shards(spark, lines, ["other.txt"], out)), full)
+
+
 def test_restart_reuses_saved_counts(spark, small_tables):
     lines = load_table(spark, small_tables, "ngram_lines")
     pair_lines = load_table(spark, small_tables, "pair_lines")
