@@ -90,3 +90,7 @@ class SavedStages:
             path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}")
             path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
             self._written.discard(name)
+
+    def keep_only(self, *names: str) -> None:
+        """Delete all saved tables but ``names``, once no result reads the others."""
+        self.discard(*sorted(self._written - set(names)))
