@@ -90,7 +90,8 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         order = F.struct(missing.alias("missing"), F.col("doc").getField(id_col).alias("id"), F.col("row_no").alias("place"))
     rows = stages.save("digests", _digests(numbered.select(order.alias("order"), text.alias("text")), "order", "text"))
     place = F.abs(F.col("keep_id.place"))
-    stay = merge_runs(rows, keep).select(place.alias("row_no"))
+    stay = stages.save("stay", merge_runs(rows, keep).select(place.alias("row_no")))
+    stages.discard("digests")
     return numbered.join(stay, "row_no", "left_semi").select("doc.*")
 
 

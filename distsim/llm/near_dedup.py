@@ -217,7 +217,13 @@ def find_near_copies(
     null, and they are kept.  Rows that repeat an id share its component.  Other columns are ignored.
     """
     stages = SavedStages(docs.sparkSession, "near_dedup")
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = _components(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), stages, width, percent)
+    stages.keep_only("sets", "answers")
+    return found.withColumnRenamed("id", id_col)
+
+
+def _components(docs: DataFrame, stages: SavedStages, width: int, percent: int) -> DataFrame:
+    """The answers of :func:`find_near_copies` for rows of (id, text), read from the stages sets and answers."""
     sets = stages.save("sets", _shingle_sets(docs, width))
     first = {name: F.first(name).alias(name) for name in ("signature", "bands")}
     grouped = sets.where("n_shingles > 0 and id is not null").groupBy("set_key").agg(F.min("id").alias("id"), *first.values())
@@ -229,7 +235,7 @@ def find_near_copies(
     answers = stages.save("answers", parts.join(names, "part").select("set_key", "component_id"))
     component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component_id")).otherwise(F.col("id"))
     return sets.select("id", "n_shingles", "set_key").join(answers, "set_key", "left").select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        "id", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
     )
 
 
@@ -272,7 +278,8 @@ def drop_near_copies(
     ))
     name = F.col("doc").getField(id_col)
     order = F.struct(name.isNull().alias("missing"), name.alias("name"), F.col("row_no").alias("place"))
-    found = find_near_copies(
-        numbered.select(order.alias("order"), F.col("doc").getField(text_col).alias("text")), "order", "text", width, percent
-    )
-    return numbered.join(found.where("kept").select(F.col("order.place").alias("row_no")), "row_no", "left_semi").select("doc.*")
+    texts = numbered.select(order.alias("id"), F.col("doc").getField(text_col).alias("text"))
+    found = _components(texts, stages, width, percent)
+    stay = stages.save("stay", found.where("kept").select(F.col("id.place").alias("row_no")))
+    stages.keep_only("documents", "stay")
+    return numbered.join(stay, "row_no", "left_semi").select("doc.*")
