@@ -168,7 +168,7 @@ def _fit_nominal(train: DataFrame, g, priors: DataFrame) -> DataFrame:
 
 
 def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_cols=()) -> DataFrame:
-    """``key_cols..., group..., predicted`` for every row of ``vectors``.
+    """``key_cols..., group..., predicted, score`` for every row of ``vectors``.
 
     Key columns must not be named ``label``, ``attr`` or ``x`` (pack such keys into a struct).
 
@@ -198,17 +198,21 @@ def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_cols=()) -> D
         *keys, *g, "label", (F.col("t") + F.col("log_prior")).alias("score")
     )
     best = scores.groupBy(*keys, *g).agg(
-        F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("predicted")
+        F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("predicted"),
+        F.max("score").alias("score"),
     )
     prior_class = F.min_by("label", F.struct((-F.col("log_prior")).alias("s"), F.col("label").alias("l")))
+    prior = [prior_class.alias("prior_class"), F.max("log_prior").alias("prior_score")]
     out = vectors.select(*keys, *g).join(best, [*keys, *g], "left")
     if g:
-        fallback = priors.groupBy(*g).agg(prior_class.alias("prior_class"))
+        fallback = priors.groupBy(*g).agg(*prior)
         out = out.join(fallback, g, "left")
     else:
-        top = priors.agg(prior_class.alias("prior_class")).first()
-        out = out.withColumn("prior_class", F.lit(top["prior_class"] if top else None).cast("string"))
-    return out.select(*keys, *g, F.coalesce("predicted", "prior_class").alias("predicted"))
+        top = priors.agg(*prior).first()
+        out = out.select("*", F.lit(top["prior_class"]).cast("string").alias("prior_class"),
+                         F.lit(top["prior_score"]).cast("double").alias("prior_score"))
+    return out.select(*keys, *g, F.coalesce("predicted", "prior_class").alias("predicted"),
+                      F.coalesce("score", "prior_score").alias("score"))
 
 
 def cross_validate(train: DataFrame, key_cols, k: int = 10, seed: int = 42, use_words: bool = False) -> DataFrame:

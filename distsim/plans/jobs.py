@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distsim.operators.association import association_weights
-from distsim.operators.classify import evaluate
+from distsim.operators.classify import evaluate, naive_bayes_fit, naive_bayes_predict
 from distsim.operators.counts import (
     COUNT_COLUMNS,
     counts_from_surface,
@@ -29,7 +29,8 @@ from distsim.operators.counts import (
 )
 from distsim.operators.similarity import similarity_vectors
 from distsim.operators.stems import normalize_pairs
-from distsim.sources.pairs import read_labeled_pairs
+from distsim.sources.corpus import read_corpus_text
+from distsim.sources.pairs import read_labeled_pairs, read_pairs_text
 from distsim.session import reliable_checkpoint
 from distsim.sources.sinks import persist_stage, save_table, stage_complete, write_vectors_csv, write_vectors_text
 
@@ -114,6 +115,29 @@ def classifier_evaluation_job(vectors: DataFrame, key_cols, out_dir: str, positi
     return report.select("phase", "precision", "recall", "f1")
 
 
+def pair_vectors_from_files_job(spark: SparkSession, corpus_path: str, pairs_path: str, out_dir: str) -> DataFrame:
+    """The vectors of :func:`pair_vectors_job` from a folder of corpus text files and a pair text file."""
+    counts = corpus_counts_job(read_corpus_text(spark, corpus_path), out_dir)
+    pair_lines = read_pairs_text(spark, pairs_path)
+    return pair_vectors_job(association_weights_job(counts, pair_lines, out_dir), pair_lines, out_dir)
+
+
+def classify_new_pairs_job(lines: DataFrame, pair_lines: DataFrame, known: DataFrame, out_dir: str) -> DataFrame:
+    """Decide for each word pair whether its words are related: ``word1, word2, predicted, score``.
+
+    The model learns from ``known``, labeled vectors of other pairs; labels in ``pair_lines`` are
+    ignored.  The model is saved to ``out_dir/model`` and ``out_dir/priors``, the result to
+    ``out_dir/predictions``.  Without known vectors, ``predicted`` and ``score`` are null.
+    """
+    paths = StagePaths(out_dir)
+    numeric, priors, _ = naive_bayes_fit(known)
+    model = persist_stage(numeric, paths.model), persist_stage(priors, paths.priors), None
+    pairs = saved_pairs(pair_lines).select("word1", "word2").distinct().withColumn("label", F.lit(""))
+    weights = association_weights(restrict_to_pair_vocabulary(corpus_counts_job(lines, out_dir), pairs))
+    vectors = persist_stage(similarity_vectors(weights, pairs).drop("label"), paths.vectors)
+    return persist_stage(naive_bayes_predict(model, vectors, ["word1", "word2"]), paths.predictions)
+
+
 def end_to_end(lines: DataFrame, pair_lines: DataFrame, out_dir: str, positive_label: str = "true") -> DataFrame:
     """All three jobs and the classifier: raw corpus and pairs to the evaluation report."""
     counts = corpus_counts_job(lines, f"{out_dir}/job1")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distsim.operators import association as assoc
-from distsim.operators import audit, classify, counts, sketches, similarity, stems, tokens
+from distsim.operators import audit, classify, counts, explain, shift, sketches, similarity, stems, tokens
 from distsim.plans import incremental, jobs
 from distsim.session import fresh_output_dir, reliable_checkpoint
 from distsim.sources import features as feature_file
@@ -300,6 +300,18 @@ def word_similarity_end_to_end(spark: SparkSession, d: str) -> DataFrame:
     return jobs.end_to_end(_lines(spark, d), load_table(spark, d, "pair_lines"), fresh_output_dir(spark, "end_to_end"))
 
 
+def classify_new_pairs_job(spark: SparkSession, d: str) -> DataFrame:
+    """Whether the words of each listed pair are related, by a model of the saved feature file."""
+    return jobs.classify_new_pairs_job(
+        _lines(spark, d), load_table(spark, d, "pair_lines"), _vectors(spark, d), fresh_output_dir(spark, "classify_new_pairs")
+    )
+
+
+def semantic_shift_job(spark: SparkSession, d: str) -> DataFrame:
+    """How alike each lexeme's contexts are before 1950 and since, saved and read back."""
+    return sinks.persist_stage(shift.semantic_shift(_lines(spark, d)), fresh_output_dir(spark, "semantic_shift"))
+
+
 # Classifier pieces --------------------------------------------------------------------------
 
 def holdout_split(spark: SparkSession, d: str) -> DataFrame:
@@ -318,7 +330,7 @@ def naive_bayes_fit_with_words(spark: SparkSession, d: str) -> DataFrame:
 
 def naive_bayes_predict(spark: SparkSession, d: str) -> DataFrame:
     vectors = _vectors(spark, d)
-    return classify.naive_bayes_predict(classify.naive_bayes_fit(vectors), vectors, VECTOR_KEY)
+    return classify.naive_bayes_predict(classify.naive_bayes_fit(vectors), vectors, VECTOR_KEY).select("row_no", "predicted")
 
 
 def cross_validate(spark: SparkSession, d: str) -> DataFrame:
@@ -361,6 +373,21 @@ def shard_ingest_report(spark: SparkSession, d: str) -> DataFrame:
     return audit.shard_ingest_report(_lines(spark, d))
 
 
+def lexeme_feature_profile(spark: SparkSession, d: str) -> DataFrame:
+    """The weighted features of the most frequent lexeme."""
+    return explain.lexeme_feature_profile(_counts(spark, d))
+
+
+def explain_pair_similarity(spark: SparkSession, d: str) -> DataFrame:
+    """The contexts that make the words of each labeled pair alike."""
+    return explain.explain_pair_similarity(_weights(spark, d), _pairs(spark, d))
+
+
+def compare_similarity_measures(spark: SparkSession, d: str) -> DataFrame:
+    """How well each similarity number alone separates related from unrelated pairs."""
+    return explain.compare_similarity_measures(_vectors(spark, d))
+
+
 def approx_distinct_features_per_lexeme(spark: SparkSession, d: str) -> DataFrame:
     return sketches.approx_distinct_features_per_lexeme(counts.stemmed_cells(_surface(spark, d)))
 

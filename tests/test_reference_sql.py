@@ -20,6 +20,7 @@ ODD_CASES = [
     "stem_vocabulary", "normalize_pairs", "dependency_arcs", "contingency_counts", "association_weights_job",
     "similarity_vectors", "similarity_vectors_compat", "pair_jaccard_compat", "shard_ingest_report",
     "pair_label_conflicts", "frequent_word_neighbors", "incremental_counts_upsert", "streaming_corpus_counts",
+    "lexeme_feature_profile", "explain_pair_similarity", "compare_similarity_measures",
 ]
 
 
