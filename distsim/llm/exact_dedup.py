@@ -89,10 +89,11 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         missing = F.col("doc").getField(id_col).isNull()
         order = F.struct(missing.alias("missing"), F.col("doc").getField(id_col).alias("id"), F.col("row_no").alias("place"))
     rows = stages.save("digests", _digests(numbered.select(order.alias("order"), text.alias("text")), "order", "text"))
-    place = F.abs(F.col("keep_id.place"))
-    stay = stages.save("stay", merge_runs(rows, keep).select(place.alias("row_no")))
-    stages.discard("digests")
-    return numbered.join(stay, "row_no", "left_semi").select("doc.*")
+    copies = stages.save("copies", merge_runs(rows, keep).where("group_size > 1").select(*KEY, "keep_id"))
+    gone = rows.join(copies, KEY).where("id.place != keep_id.place").select(F.abs("id.place").alias("row_no"))
+    removed = stages.save("removed", gone)
+    stages.discard("digests", "copies")
+    return numbered.join(removed, "row_no", "left_anti").select("doc.*")
 
 
 def _all(docs: DataFrame) -> list[Column]:

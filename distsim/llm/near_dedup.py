@@ -280,6 +280,6 @@ def drop_near_copies(
     order = F.struct(name.isNull().alias("missing"), name.alias("name"), F.col("row_no").alias("place"))
     texts = numbered.select(order.alias("id"), F.col("doc").getField(text_col).alias("text"))
     found = _components(texts, stages, width, percent)
-    stay = stages.save("stay", found.where("kept").select(F.col("id.place").alias("row_no")))
-    stages.keep_only("documents", "stay")
-    return numbered.join(stay, "row_no", "left_semi").select("doc.*")
+    removed = stages.save("removed", found.where("not kept").select(F.col("id.place").alias("row_no")))
+    stages.keep_only("documents", "removed")
+    return numbered.join(removed, "row_no", "left_anti").select("doc.*")
