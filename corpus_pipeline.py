@@ -9,15 +9,23 @@ columns they came with; ``run`` saves each stage's result as Parquet before the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from distsim.llm import decontaminate, exact_dedup, language_id, near_dedup, source_mix
 from distsim.session import SavedStages
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts without any letter; the network tells no language for them."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
-    return found.where(found["lang_pred"] != language_id.UNDETERMINED).select(*docs.columns)
+    """Drop texts without any letter, and label those whose ``lang`` is missing.
+
+    The network learns from the labelled texts; if there are none, ``lang`` stays null.
+    """
+    network = language_id.fit_languages(docs)
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    if network is None:
+        return written
+    found = language_id.identify_languages(written, network)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
