@@ -9,8 +9,8 @@ words move together with all that share their last two bytes, so that every word
 In each turn Spark counts how often each class stands before and after each unit, and half of the
 units move to the class that explains their neighbours best.
 
-Counts of the ``COMMON`` most frequent words go to every task (a fixed number); those of all other
-words are joined by word.
+Counts of the ``COMMON`` most frequent words go to every task (a fixed number), and the end of a text
+is always among them; those of all other words are joined by word.
 """
 
 from __future__ import annotations
@@ -163,7 +163,7 @@ def _exchange(counts: np.ndarray, classes: np.ndarray, turn: int) -> np.ndarray:
 def fit_classes(encoded: DataFrame, vocabulary: DataFrame, common: DataFrame) -> Model:
     """Cluster the units on the encoded training texts and estimate the model.
 
-    ``common`` is the pandas table of common words, most frequent first.
+    ``common`` is the pandas table of common words: the end of a text, then the most frequent first.
     """
     classes = (np.arange(UNITS + TAILS) % CLASSES).astype(np.int64)
     for turn in range(TURNS):
@@ -211,7 +211,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     names = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
     vocabulary = stages.save("vocabulary", count_words(names.where("not held_out")))
     n_words, n_tokens = vocabulary.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    top = vocabulary.orderBy(F.desc("n"), "hash").limit(COMMON).toPandas()
+    top = vocabulary.orderBy(F.col("hash") != int(END), F.desc("n"), "hash").limit(COMMON).toPandas()
     units = np.minimum(np.arange(len(top)), UNITS)
     order = np.argsort(top["hash"].to_numpy())
     common = Common(*(column[order] for column in (top["hash"].to_numpy(np.int64), top["n"].to_numpy(np.int64), units)))
