@@ -1,10 +1,11 @@
 """Find secrets: credential patterns, and random strings that a tokenizer can't compress.
 
 A tokenizer's vocabulary is made of frequent strings, so words and identifiers take few tokens
-for their length and random strings take many.  A string of letters and digits whose characters
-per token stay below ``MOST_CHARS_PER_TOKEN`` is reported as ``random``.  Digests in the usual
-lengths, UUIDs and identifiers whose parts are words or numbers are no secrets and are left out
-of this test; the patterns report theirs in any case.
+for their length and random strings take many.  A string of letters, or letters and digits, whose
+characters per token stay below a limit is reported as ``random``; strings of fewer than ``LONG``
+characters have a lower limit, since a rare short word may take many tokens.  Digests in the usual
+lengths and UUIDs are no secrets and are left out of this test; the patterns report theirs in any
+case.  In identifiers made of words and numbers, each long word is tested by itself.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 MOST_CHARS_PER_TOKEN = 1.9
-LEAST_LENGTH = 20
+MOST_CHARS_PER_TOKEN_SHORT = 1.7
+LONG = 20
+LEAST_LENGTH = 12
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Kinds in the order in which spans with one start are listed.
@@ -37,6 +40,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH)
 UUID = re.compile(r"[0-9A-Fa-f]{8}-(?:[0-9A-Fa-f]{4}-){3}[0-9A-Fa-f]{12}")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{128})", re.IGNORECASE)
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[-_/=+](?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)|[A-Z][a-z]{2,})*[0-9]*")
+WORD = re.compile(r"[A-Za-z]{%d,}" % LEAST_LENGTH)
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
@@ -50,11 +54,13 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 def is_random(string: str, encoding: tiktoken.Encoding) -> bool:
     """Whether a candidate string takes too many tokens for its length and is no known form."""
-    if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
+    if not any(c.isalpha() for c in string) or DIGEST.fullmatch(string) or UUID.fullmatch(string):
         return False
-    if DIGEST.fullmatch(string) or UUID.fullmatch(string) or IDENTIFIER.fullmatch(string):
-        return False
-    return len(string) < MOST_CHARS_PER_TOKEN * len(encoding.encode_ordinary(string))
+    parts = WORD.findall(string) if IDENTIFIER.fullmatch(string.strip("-_/=+")) else [string]
+    return any(
+        len(part) < (MOST_CHARS_PER_TOKEN if len(part) >= LONG else MOST_CHARS_PER_TOKEN_SHORT) * len(encoding.encode_ordinary(part))
+        for part in parts
+    )
 
 
 def find_spans(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[int, int, str]]:
