@@ -16,11 +16,13 @@ from distsim.llm import (
     class_model,
     decontaminate,
     exact_dedup,
+    filter_audit,
     language_id,
     line_templates,
     near_dedup,
     pseudonyms,
     secrets,
+    source_divergence,
     source_mix,
 )
 from distsim.session import fresh_output_dir
@@ -103,3 +105,13 @@ def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.distsim.pseudonymKey", "")
     return pseudonyms.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set them apart."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
