@@ -8,10 +8,9 @@ Five filters judge whole texts, each named by a letter:
 * D: the text holds one of ``# $ % & * |``;
 * E: a row with a smaller id has the same text.
 
-The words come from a sparse document-term matrix.  Batches of texts are counted against a
-dictionary of their own; then every distinct word gets one global number, and the batches become
-shards in compressed sparse rows over these numbers.  A document's number of words is its row sum,
-its number of distinct words the number of its entries.
+The words come from a sparse document-term matrix in shards of compressed sparse rows.  A global
+dictionary gives every distinct word one number, its 64-bit hash, so all shards agree on it without an exchange.
+A document's number of words is its row sum, its number of distinct words the number of its entries.
 
 Documents are counted by the set of filters that they fail, at most 32 sets per source.  The
 figures of all 120 orders follow from these counts, so no document is judged more than once.
@@ -35,6 +34,8 @@ from distsim.session import SavedStages
 FILTERS = "ABCDE"
 FEW_WORDS, FEW_DISTINCT, CAPITALS, SYMBOLS, COPY = (1 << k for k in range(len(FILTERS)))
 ORDERS = 120
+# Text in one shard; a longer text has a shard of its own.
+SHARD_BYTES = 1 << 22
 LEAST_WORDS = 200
 LEAST_DISTINCT_PERCENT = 50
 MOST_CAPITALS_PERCENT = 2
@@ -62,7 +63,7 @@ def _failed_by_characters(texts: pa.Array) -> np.ndarray:
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, size=SHARD_BYTES):
             texts = part.column(part.num_columns - 1)
             terms = count_terms(texts)
             kept = [*part.columns[:-1], pa.array(_failed_by_characters(texts).astype(np.int32))]
@@ -73,40 +74,33 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def term_matrix(docs: DataFrame, stages: SavedStages) -> DataFrame:
-    """The document-term matrix of ``docs`` in shards; saves its dictionary (word, term) as well.
+def term_matrix(docs: DataFrame, stages: SavedStages) -> tuple[DataFrame, DataFrame]:
+    """The document-term matrix of ``docs`` in shards, and its dictionary (word, term), both saved.
 
     The last column of ``docs`` is ``text``.  A shard has ``docs``, an array of the other columns and of
-    the filters failed by characters, and their rows: document i of a shard has the terms
-    ``term[first[i]]`` to ``term[first[i + 1] - 1]``, and ``count`` tells how often.  A shard covers about
-    a megabyte of text or one longer text.  Term numbers are unique but leave gaps.
+    the filters failed by characters, and one sparse row for each: the entries ``first[i]`` to ``first[i + 1] - 1``
+    belong to document i, and entry k says that term ``term[code[k]]`` occurs ``count[k]`` times.
+
+    Entries stay apart by the word itself, so a shared hash, which the dictionary would show, can't merge two words.
     """
     schema = docs.drop("text").schema.simpleString()[len("struct<"):-1]
     counted = docs.mapInArrow(
         _count_batches,
         f"docs array<struct<{schema},failed:int>>, first array<int>, code array<int>, count array<int>, words array<string>",
     )
-    counted = stages.save("counted", counted.select(F.monotonically_increasing_id().alias("shard"), "*"))
-    used = counted.select("shard", F.posexplode("words").alias("code", "word"))
-    dictionary = stages.save("dictionary", used.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
-    # A shard's dictionary is no longer than its text, so its group is bounded.
-    numbers = used.join(dictionary, "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("code", "term"))).alias("terms"))
-    terms = F.transform("code", lambda code: F.get(F.col("terms.term"), code))
-    shards = counted.drop("words").join(numbers, "shard", "left").select("shard", "docs", "first", terms.alias("term"), "count")
-    saved = stages.save("matrix", shards)
-    stages.discard("counted")
-    return saved
+    shards = stages.save("matrix", counted.withColumn("term", F.transform("words", lambda word: F.xxhash64(word))))
+    dictionary = stages.save("dictionary", shards.select(F.explode("words").alias("word")).distinct().withColumn("term", F.xxhash64("word")))
+    return shards.drop("words"), dictionary
 
 
 def _add_word_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            docs, first, term, count = (batch.column(c)[row].values for c in ("docs", "first", "term", "count"))
+            docs, first, count = (batch.column(c)[row].values for c in ("docs", "first", "count"))
             first = first.to_numpy()
-            words = np.diff(np.concatenate([[0], np.cumsum(count.to_numpy() if count is not None else [], dtype=np.int64)])[first])
+            words = np.diff(np.concatenate([[0], np.cumsum(count.to_numpy(), dtype=np.int64)])[first])
             distinct = np.diff(first)
-            failed = docs.field("failed").to_numpy()
-            failed = failed | (words < LEAST_WORDS) * FEW_WORDS | (100 * distinct < LEAST_DISTINCT_PERCENT * words) * FEW_DISTINCT
+            failed = docs.field("failed").to_numpy() | (words < LEAST_WORDS) * FEW_WORDS | (100 * distinct < LEAST_DISTINCT_PERCENT * words) * FEW_DISTINCT
             columns = [docs.field(k) for k in range(docs.type.num_fields - 1)]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(words), pa.array(distinct.astype(np.int64)), pa.array(failed.astype(np.int32))],
@@ -126,7 +120,8 @@ def judge_documents(docs: DataFrame, stages: SavedStages, id_col: str = "doc_id"
     )
     id_type = chosen.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, part string, digest binary, n_words bigint, n_distinct bigint, failed int"
-    return term_matrix(chosen, stages).select("docs", "first", "term", "count").mapInArrow(_add_word_filters, schema)
+    shards, _ = term_matrix(chosen, stages)
+    return shards.select("docs", "first", "count").mapInArrow(_add_word_filters, schema)
 
 
 def count_failures(judged: DataFrame, labels: DataFrame, stages: SavedStages) -> DataFrame:
