@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from distsim.session import SavedStages
 # Two document numbers describe a chunk in fewer documents than this completely.
 LEAST_DOCS = 3
 TOP_TERMS = 200
+SLICE_BYTES = 1 << 22
 # Cells (terms x sources) that one task compares at once.
 BLOCK_CELLS = 1 << 20
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -32,32 +34,46 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks per document, summed over the documents of a lang and source in each slice of a batch."""
     for batch in batches:
-        for part in text_slices(batch):
+        for part in text_slices(batch, size=SLICE_BYTES):
             found = count_terms(part.column("text"))
             owner = np.repeat(np.arange(part.num_rows), np.diff(found.first))
-            kept = [part.column(c).take(pa.array(owner)) for c in ("lang", "source", "doc")]
-            chunks = found.words.cast(pa.string()).take(pa.array(found.codes))
-            yield pa.RecordBatch.from_arrays([*kept, chunks, pa.array(found.counts)], ["lang", "source", "doc", "chunk", "n"])
+            lang, source = (part.column(c).dictionary_encode().indices.to_numpy().astype(np.int64) for c in ("lang", "source"))
+            cells = ((lang * part.num_rows + source)[owner] * max(len(found.words), 1)) + found.codes
+            order = np.argsort(cells, kind="stable")
+            starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+            if not len(starts):
+                continue
+            docs = part.column("doc").to_numpy()[owner[order]]
+            rows = pa.array(owner[order][starts])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("lang").take(rows), part.column("source").take(rows),
+                    found.words.cast(pa.string()).take(pa.array(found.codes[order][starts])),
+                    pa.array(np.add.reduceat(found.counts[order], starts)), pa.array(np.diff(starts, append=len(order))),
+                    pa.array(np.minimum.reduceat(docs, starts)), pa.array(np.maximum.reduceat(docs, starts)),
+                ],
+                ["lang", "source", "chunk", "n", "n_docs", "low", "high"],
+            )
 
 
 def term_uses(docs: DataFrame, stages: SavedStages) -> DataFrame:
-    """Occurrences ``n`` of every term per lang, source and the chunk that holds it, with its documents.
+    """Occurrences ``n`` of every term per lang, source and place in a chunk, with the chunk's documents.
 
     ``docs`` has lang, source, text and a distinct number ``doc`` per row.  ``n_docs`` documents hold the
     chunk; ``low`` and ``high`` are the smallest and the largest of their numbers.
     """
     counted = docs.select("lang", "source", "doc", "text").mapInArrow(
-        _count_chunks, "lang string, source string, doc bigint, chunk string, n bigint"
+        _count_chunks, "lang string, source string, chunk string, n bigint, n_docs bigint, low bigint, high bigint"
     )
     chunks = stages.save("chunks", counted.groupBy("lang", "source", "chunk").agg(
-        F.sum("n").alias("n"), F.count("*").alias("n_docs"), F.min("doc").alias("low"), F.max("doc").alias("high")
+        F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.min("low").alias("low"), F.max("high").alias("high")
     ))
     lowered = F.translate("chunk", CAPITALS, CAPITALS.lower())
     distinct = chunks.select("chunk").distinct()
     terms = distinct.select("chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-    terms = terms.groupBy("chunk", "term").agg(F.count("*").alias("times"))
-    uses = chunks.join(terms, "chunk").select("lang", "source", "term", (F.col("n") * F.col("times")).alias("n"), "n_docs", "low", "high")
+    uses = chunks.join(terms, "chunk").drop("chunk")
     saved = stages.save("uses", uses)
     stages.discard("chunks")
     return saved
@@ -66,13 +82,13 @@ def term_uses(docs: DataFrame, stages: SavedStages) -> DataFrame:
 def kept_terms(uses: DataFrame) -> DataFrame:
     """``lang, term`` of the terms in ``LEAST_DOCS`` documents or more, counted exactly.
 
-    A chunk in so many documents settles its terms, and three marks stand for its documents.  Of all other chunks both
+    A chunk in so many documents settles its terms; the mark -1 stands for its documents.  Of all other chunks both
     documents are known, so distinct ones can be counted across chunks.
     """
-    marks = F.array(*(F.lit(-1 - k).cast("long") for k in range(LEAST_DOCS)))
-    docs = F.when(F.col("n_docs") >= LEAST_DOCS, marks).otherwise(F.array("low", "high"))
+    docs = F.when(F.col("n_docs") >= LEAST_DOCS, F.array(F.lit(-1).cast("long"))).otherwise(F.array_distinct(F.array("low", "high")))
     found = uses.select("lang", "term", F.explode(docs).alias("doc")).distinct()
-    return found.groupBy("lang", "term").agg(F.count("*").alias("n_docs")).where(F.col("n_docs") >= LEAST_DOCS).select("lang", "term")
+    n_docs = F.sum(F.when(F.col("doc") < 0, LEAST_DOCS).otherwise(1))
+    return found.groupBy("lang", "term").agg(n_docs.alias("n_docs")).where(F.col("n_docs") >= LEAST_DOCS).select("lang", "term")
 
 
 def shares(counts: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -90,10 +106,10 @@ def compare_block(rows: pa.Table) -> pa.Table:
 
     Rows without a term hold a source's total ``n`` and the language's number of terms.
     """
-    total = rows.filter(pa.compute.is_null(rows["term"])).sort_by("source")
-    cells = rows.filter(pa.compute.is_valid(rows["term"]))
+    total = rows.filter(pc.is_null(rows["term"])).sort_by("source")
+    cells = rows.filter(pc.is_valid(rows["term"]))
     names = total["source"].combine_chunks()
-    source = pa.compute.index_in(cells["source"], names).to_numpy()
+    source = pc.index_in(cells["source"], names).to_numpy()
     coded = cells["term"].combine_chunks().dictionary_encode()
     counts = np.zeros((len(coded.dictionary), len(names)), np.int64)
     counts[coded.indices.to_numpy(zero_copy_only=False), source] = cells["n"].to_numpy()

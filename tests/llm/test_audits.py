@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from distsim.llm import filter_audit, source_divergence, url_rules
+from distsim.session import SavedStages
 
 SCHEMA = "doc_id long, text string, lang string, source string, part string, n long, chunk string, failed int"
 
@@ -66,18 +67,15 @@ def test_filter_audit_matches_every_order(spark):
 
 
 def test_term_matrix_rows_give_back_the_words(spark):
-    from distsim.session import SavedStages
-
     texts = [(1, "b a b"), (2, ""), (3, "c a"), (4, "a " * 600000)]
-    stages = SavedStages(spark, "matrix_test")
-    shards = filter_audit.term_matrix(spark.createDataFrame(texts, "id long, text string"), stages).collect()
-    words = {r.term: r.word for r in stages._spark.read.parquet(f"{stages._root}/dictionary").collect()}
+    shards, dictionary = filter_audit.term_matrix(spark.createDataFrame(texts, "id long, text string"), SavedStages(spark, "matrix_test"))
+    words = {r.term: r.word for r in dictionary.collect()}
     assert sorted(words.values()) == ["a", "b", "c"]
     rows = {}
-    for shard in shards:
+    for shard in shards.collect():
         for k, doc in enumerate(shard.docs):
             cells = range(shard["first"][k], shard["first"][k + 1])
-            rows[doc.id] = {words[shard.term[c]]: shard["count"][c] for c in cells}
+            rows[doc.id] = {words[shard.term[shard.code[c]]]: shard["count"][c] for c in cells}
     assert rows == {1: {"b": 2, "a": 1}, 2: {}, 3: {"c": 1, "a": 1}, 4: {"a": 600000}}
 
 
