@@ -8,13 +8,25 @@ columns they came with; ``run`` saves each stage's result as Parquet before the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distsim.llm import decontaminate, exact_dedup, language_id, near_dedup, source_mix
 from distsim.session import SavedStages
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``text``, and all other columns in one, so that their names can't clash with those that an operator adds."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("doc"), "text")
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them changed."""
+    return packed.select(*(
+        changed.get(c, F.col("text") if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns
+    ))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without any letter, and label those whose ``lang`` is missing.
 
@@ -24,8 +36,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     written = docs.where(F.col("text").rlike(r"\p{L}"))
     if network is None:
         return written
-    found = language_id.identify_languages(written, network)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language_id.identify_languages(_packed(written), network)
+    return _unpacked(found, docs, lang=F.coalesce("doc.lang", "lang_pred"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +52,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark passages."""
-    found = decontaminate.find_benchmark(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where("not benchmark.contaminated").select(*docs.columns)
+    found = decontaminate.find_benchmark(_packed(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _unpacked(found.where("not benchmark.contaminated"), docs)
 
 
 def source_mix_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from distsim.functions.numbers import parse_int
 from distsim.functions.porter import with_porter_stem
-from distsim.sources.corpus import KEPT, classify_corpus_lines
+from distsim.sources.corpus import BLANK, KEPT, classify_corpus_lines
 
 BAD_TOKEN, BAD_HEAD = "bad_token", "bad_head"
 
@@ -27,7 +27,8 @@ FEATURE_TAGS = ("pos", "dep")
 
 
 def _parts(piece: Column) -> Column:
-    return F.split(piece, "/")
+    """The parts between slashes; empty parts at the end don't count."""
+    return F.split(F.rtrim(piece, F.lit("/")), "/")
 
 
 def piece_head(piece: Column) -> Column:
@@ -109,18 +110,20 @@ def corpus_rejects(lines: DataFrame) -> DataFrame:
     """
     classified = classify_corpus_lines(lines)
     extra = [c for c in lines.columns if c not in ("line_id", "line")]
-    whole = classified.filter(~F.col("status").isin(KEPT, "blank")).select(
-        "line_id", *extra, F.lit(0).alias("pos"), F.col("status").alias("reason"), F.col("line").alias("raw")
-    )
-    pieces = classified.filter(F.col("status") == KEPT).select(
-        "line_id", *extra, split_pieces(F.col("ngram")).alias("pieces")
-    )
-    bad = (
-        with_piece_fields(_exploded(pieces, "line_id", *extra), F.col("piece"))
+    kept = F.col("status") == KEPT
+    # A kept line gives its pieces, a rejected one itself and a blank one nothing, so each line is parsed once.
+    pieces = F.when(kept, split_pieces(F.col("ngram"))).when(F.col("status") != BLANK, F.array("line"))
+    rows = classified.select("line_id", *extra, "status", F.posexplode(pieces).alias("idx", "piece"))
+    return (
+        with_piece_fields(rows, F.col("piece"), "token_")
+        .select(
+            "line_id", *extra,
+            F.when(kept, F.col("idx") + 1).otherwise(0).alias("pos"),
+            F.when(kept, F.col("token_reason")).otherwise(F.col("status")).alias("reason"),
+            F.col("piece").alias("raw"),
+        )
         .filter(F.col("reason").isNotNull())
-        .select("line_id", *extra, "pos", "reason", F.col("piece").alias("raw"))
     )
-    return whole.unionByName(bad)
 
 
 def head_index(head: Column) -> Column:

@@ -49,7 +49,7 @@ piece_rows AS (
     FROM corpus_pieces
 ),
 piece_parts AS (
-    SELECT line_id, shard, count, CAST(pos AS INTEGER) AS pos, piece, string_split(piece, '/') AS parts
+    SELECT line_id, shard, count, CAST(pos AS INTEGER) AS pos, piece, string_split(rtrim(piece, '/'), '/') AS parts
     FROM piece_rows
 ),
 piece_parsed AS (

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 import porter_check
 from distsim.functions.porter import with_porter_stem
-from distsim.operators.audit import shard_ingest_report
-from distsim.operators.counts import corpus_counts, count_feature, count_lexeme, count_lexeme_feature
+from distsim.operators.audit import corpus_reject_summary, shard_ingest_report
+from distsim.operators.counts import (
+    corpus_counts, count_feature, count_lexeme, count_lexeme_feature, ingest_cells, ingest_rejects,
+)
 from distsim.operators.tokens import corpus_rejects, dependency_arcs, parse_dependency_tokens
 from distsim.sources.corpus import load_table, read_ngram_corpus
 
@@ -47,6 +49,18 @@ def test_rejects_and_totals(spark):
     assert rows[("dog", "big-jj")].total_f == 5 + 7
 
 
+def test_slashes_at_the_end_of_a_token_add_no_parts(spark):
+    # Made-up tokens; the last one is whole despite its slash.
+    lines = lines_df(spark, ["x\ta/B/c/ y/NN/d// / z/NN/d/q/ v/VB/ROOT/0/\t3"])
+    expected = [(1, "bad_token"), (2, "bad_token"), (3, "bad_token"), (4, "bad_head")]
+    rejects = corpus_rejects(lines)
+    assert sorted((r.pos, r.reason) for r in rejects.collect()) == expected
+    assert sorted((r.pos, r.reason) for r in ingest_rejects(ingest_cells(lines)).collect()) == expected
+    assert [r.word for r in parse_dependency_tokens(read_ngram_corpus(lines)).collect()] == ["v"]
+    summary = corpus_reject_summary(lines.selectExpr("*", "'s' as shard")).collect()
+    assert sorted((r.reason, r.n, r.lines) for r in summary) == [("bad_head", 1, 1), ("bad_token", 3, 1)]
+
+
 def test_compat_renumbering(spark):
     corpus = read_ngram_corpus(lines_df(spark, [MALFORMED[-1]]))
     default = sorted((r.lexeme, r.feature) for r in dependency_arcs(corpus).collect())
