@@ -27,6 +27,7 @@ from distsim.operators.counts import (
     ingest_surface,
     restrict_to_pair_vocabulary,
 )
+from distsim.operators.embeddings import lexeme_embeddings
 from distsim.operators.similarity import similarity_vectors
 from distsim.operators.stems import normalize_pairs
 from distsim.sources.corpus import read_corpus_text
@@ -138,6 +139,12 @@ def classify_new_pairs_job(lines: DataFrame, pair_lines: DataFrame, known: DataF
     return persist_stage(naive_bayes_predict(model, vectors, ["word1", "word2"]), paths.predictions)
 
 
+def lexeme_embeddings_job(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Every lexeme's contexts condensed into 50 numbers, saved to ``out_dir/embeddings``."""
+    counts = corpus_counts_job(lines, out_dir)
+    return persist_stage(lexeme_embeddings(association_weights(counts)), StagePaths(out_dir).embeddings)
+
+
 def end_to_end(lines: DataFrame, pair_lines: DataFrame, out_dir: str, positive_label: str = "true") -> DataFrame:
     """All three jobs and the classifier: raw corpus and pairs to the evaluation report."""
     counts = corpus_counts_job(lines, f"{out_dir}/job1")

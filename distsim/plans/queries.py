@@ -312,6 +312,11 @@ def semantic_shift_job(spark: SparkSession, d: str) -> DataFrame:
     return sinks.persist_stage(shift.semantic_shift(_lines(spark, d)), fresh_output_dir(spark, "semantic_shift"))
 
 
+def lexeme_embeddings_job(spark: SparkSession, d: str) -> DataFrame:
+    """Every lexeme's contexts condensed into 50 numbers, saved and read back."""
+    return jobs.lexeme_embeddings_job(_lines(spark, d), fresh_output_dir(spark, "lexeme_embeddings"))
+
+
 # Classifier pieces --------------------------------------------------------------------------
 
 def holdout_split(spark: SparkSession, d: str) -> DataFrame:
