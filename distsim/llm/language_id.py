@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from distsim.llm.words import text_buffer, text_slices
+from distsim.session import SavedStages
 
 UNDETERMINED = "und"
 WINDOW = 256
@@ -175,11 +176,14 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     stretches = labelled.where(text.rlike(r"\p{L}") & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.substr(text, place.cast("int"), F.lit(WINDOW)).alias("text")
     )
-    sizes = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("size"))
+    # Saved first, so that Spark knows how small it is and draws the sample where the texts are.
+    stages = SavedStages(labelled.sparkSession, "language_sizes")
+    sizes = stages.save("sizes", labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("size")))
     drawn = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 53)) / float(1 << 53) * F.col("size") < 4 * SAMPLE
     stretches = stretches.join(sizes, "lang").where(drawn).select("lang", "text").distinct()
     chance = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = stretches.withColumn("n", F.row_number().over(chance)).where(F.col("n") <= SAMPLE).orderBy("lang", "n").toArrow()
+    stages.discard("sizes")
     if not sample.num_rows:
         return None
     windows, owner, size = cut_windows(sample["text"].combine_chunks())
