@@ -1,9 +1,9 @@
 """Gaussian naive Bayes relatedness classifier and its evaluation, as DataFrame aggregations.
 
-The model is a table, not an object on the driver: one row per (class, attribute) with the
-count, mean and standard deviation of the class's finite values, plus each class's log prior.
-Scoring is a join of long-form test rows to that table followed by a grouped sum, so no example
-ever reaches the driver and the work splits over the cluster like any aggregation.
+The model is a small table: one row per (class, attribute) with the count, mean and standard
+deviation of the class's finite values, plus each class's log prior.  Scoring embeds it in one
+expression, so rows are scored where they are, without a join or a shuffle.  For cross-validation the
+moments of each fold are taken once and merged for every model, so no row is copied.
 
 Model, for class ``k`` and numeric column ``j`` (NULL, NaN and infinite cells skipped)::
 
@@ -24,6 +24,8 @@ bucket offsets, so no step needs a single-task global window.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,17 +89,10 @@ def long_form(vectors: DataFrame, id_cols) -> DataFrame:
     return cells.filter(_finite(F.col("x")))
 
 
-def naive_bayes_fit(train: DataFrame, group_cols=(), use_words: bool = False):
-    """Fit one model per value of ``group_cols`` (one model if empty) on rows with ``label``.
-
-    Returns ``(numeric, priors, nominal)``: ``numeric`` has ``group..., label, attr, n, mean,
-    sd, log_prior``; ``priors`` has ``group..., label, n_k, log_prior``; ``nominal`` (only with
-    ``use_words``, else None) has ``group..., label, attr, value, n, log_prob``.
-    """
-    g = list(group_cols)
-    classes = train.groupBy(*g, "label").agg(F.count(F.lit(1)).alias("n_k"))
+def _priors(classes: DataFrame, g) -> DataFrame:
+    """Log priors from the class sizes ``g..., label, n_k``."""
     per_model = Window.partitionBy(*g)
-    priors = classes.select(
+    return classes.select(
         *g, "label", "n_k",
         F.count(F.lit(1)).over(per_model).alias("n_classes"),
         F.sum("n_k").over(per_model).alias("n"),
@@ -106,16 +101,12 @@ def naive_bayes_fit(train: DataFrame, group_cols=(), use_words: bool = False):
         F.log((F.col("n_k") + 1) / (F.col("n") + F.col("n_classes"))).alias("log_prior"),
     )
 
-    cells = long_form(train, [*g, "label"])
-    stats = cells.groupBy(*g, "label", "attr").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("sdev")
-    )
-    spread = cells.groupBy(*g, "attr").agg(
-        F.max("x").alias("hi"), F.min("x").alias("lo"), F.count_distinct("x").alias("distinct")
-    )
+
+def _numeric(stats: DataFrame, spread: DataFrame, priors: DataFrame, g) -> DataFrame:
+    """The Gaussians of all attributes that every class has values of."""
     step = F.when(F.col("distinct") > 1, (F.col("hi") - F.col("lo")) / (F.col("distinct") - 1)).otherwise(F.lit(0.01))
     covered = stats.groupBy(*g, "attr").agg(F.count(F.lit(1)).alias("classes_with_values"))
-    numeric = (
+    return (
         stats.join(spread.select(*g, "attr", step.alias("step")), [*g, "attr"])
         .join(covered, [*g, "attr"])
         .join(priors, [*g, "label"])
@@ -126,6 +117,25 @@ def naive_bayes_fit(train: DataFrame, group_cols=(), use_words: bool = False):
             "log_prior",
         )
     )
+
+
+def naive_bayes_fit(train: DataFrame, group_cols=(), use_words: bool = False):
+    """Fit one model per value of ``group_cols`` (one model if empty) on rows with ``label``.
+
+    Returns ``(numeric, priors, nominal)``: ``numeric`` has ``group..., label, attr, n, mean,
+    sd, log_prior``; ``priors`` has ``group..., label, n_k, log_prior``; ``nominal`` (only with
+    ``use_words``, else None) has ``group..., label, attr, value, n, log_prob``.
+    """
+    g = list(group_cols)
+    priors = _priors(train.groupBy(*g, "label").agg(F.count(F.lit(1)).alias("n_k")), g)
+    cells = long_form(train, [*g, "label"])
+    stats = cells.groupBy(*g, "label", "attr").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("sdev")
+    )
+    spread = cells.groupBy(*g, "attr").agg(
+        F.max("x").alias("hi"), F.min("x").alias("lo"), F.count_distinct("x").alias("distinct")
+    )
+    numeric = _numeric(stats, spread, priors, g)
     nominal = None
     if use_words:
         nominal = reliable_checkpoint(_fit_nominal(train, g, priors))
@@ -167,66 +177,131 @@ def _fit_nominal(train: DataFrame, g, priors: DataFrame) -> DataFrame:
     )
 
 
-def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_cols=()) -> DataFrame:
-    """``key_cols..., group..., predicted, score`` for every row of ``vectors``.
+def _embedded(model) -> Column:
+    """All classes of all models as one literal array; it holds a few numbers per class and attribute."""
+    numeric, priors, _ = model
+    classes = {}
+    for row in priors.collect():
+        of_model = row.asDict().get("model")
+        classes[of_model, row["label"]] = {"model": of_model, "label": row["label"], "log_prior": row["log_prior"], "terms": []}
+    for row in numeric.collect():
+        term = {"at": FEATURE_COLUMNS.index(row["attr"]), "mean": row["mean"], "sd": row["sd"]}
+        classes[row.asDict().get("model"), row["label"]]["terms"].append(term)
+    term_type = "array<struct<at:int,mean:double,sd:double>>"
+    return F.from_json(
+        F.lit(json.dumps(list(classes.values()))), f"array<struct<model:int,label:string,log_prior:double,terms:{term_type}>>"
+    )
+
+
+def _word_terms(nominal: DataFrame, vectors: DataFrame, keys, g) -> DataFrame:
+    """``keys..., word_terms``: the log-likelihood of each row's words, by class."""
+    words = vectors.unpivot([*keys, *g], WORD_ATTRS, "attr", "value").withColumnsRenamed({name: "model" for name in g})
+    g = ["model"] if g else []
+    known = nominal.select(*g, "label", "attr", "value", "log_prob")
+    unseen = nominal.select(*g, "label", "attr", F.log(1 / (F.col("n_k") + F.col("n_values"))).alias("unseen")).distinct()
+    terms = words.join(unseen, [*g, "attr"]).join(known, [*g, "label", "attr", "value"], "left")
+    sums = terms.groupBy(*keys, "label").agg(F.sum(F.coalesce("log_prob", "unseen")).alias("t"))
+    return sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("label", "t"))).alias("word_terms"))
+
 
-    Key columns must not be named ``label``, ``attr`` or ``x`` (pack such keys into a struct).
+def naive_bayes_predict(model, vectors: DataFrame, key_cols, group_col: str | None = None, keep=()) -> DataFrame:
+    """``key_cols..., group_col, keep..., predicted, score`` for every row of ``vectors``.
 
-    ``model`` is the triple returned by :func:`naive_bayes_fit`; rows are scored by the model
-    of their own ``group_cols`` value.  A row with no usable value falls back to the priors.
+    ``model`` is the triple returned by :func:`naive_bayes_fit`, or by :func:`fit_folds` with ``group_col``, which then
+    holds each row's model number.  A row with no usable value falls back to the priors.
+    Only the words' part of a model is joined; key columns must then not be named ``label``, ``attr`` or ``value``.
     """
-    numeric, priors, nominal = model
-    g = list(group_cols)
+    g = [group_col] if group_col else []
     keys = list(key_cols)
-    cells = long_form(vectors, [*keys, *g])
-    m = numeric.select(*g, "label", "attr", "mean", "sd")
-    loglik = (
-        -F.log(F.col("sd")) - (F.col("x") - F.col("mean")) * (F.col("x") - F.col("mean")) / (2 * F.col("sd") * F.col("sd"))
+    columns = list(dict.fromkeys([*keys, *g, *keep]))
+    cells = F.array(*(F.col(c) if c in vectors.columns else F.lit(None).cast("double") for c in FEATURE_COLUMNS))
+    if model[2] is None:
+        rows = vectors.select(*columns, cells.alias("__x"), F.lit(None).cast("map<string,double>").alias("word_terms"))
+    else:
+        by_word = _word_terms(model[2], vectors, keys, g)
+        rows = vectors.select(*columns, cells.alias("__x")).join(by_word, keys, "left")
+
+    def likelihood(total: Column, term: Column) -> Column:
+        x = F.get(F.col("__x"), term["at"])
+        apart = x - term["mean"]
+        return total + F.when(_finite(x), -F.log(term["sd"]) - apart * apart / (2 * term["sd"] * term["sd"])).otherwise(F.lit(0.0))
+
+    def scored(entry: Column) -> Column:
+        words = F.coalesce(F.col("word_terms")[entry["label"]], F.lit(0.0))
+        score = F.aggregate(entry["terms"], entry["log_prior"], likelihood) + words
+        return F.struct((-score).alias("cost"), entry["label"].alias("label"))
+
+    classes = _embedded(model)
+    if group_col:
+        classes = F.filter(classes, lambda entry: entry["model"] == F.col(group_col))
+    best = rows.select(*columns, F.array_min(F.transform(classes, scored)).alias("best"))
+    return best.select(*columns, F.col("best.label").alias("predicted"), (-F.col("best.cost")).alias("score"))
+
+
+def fit_folds(folded: DataFrame, k: int, use_words: bool = False):
+    """One model per fold, each fitted on all other folds; the triple of :func:`naive_bayes_fit` by ``model``.
+
+    Every fold's class sizes and moments are taken once.  Only these, a few rows per fold, are copied to the models they
+    belong to.  A value counts as distinct for a model unless all its rows are in the model's own fold.
+    """
+    others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col("fold"))).alias("model")
+    sizes = reliable_checkpoint(folded.groupBy("fold", "label").agg(F.count(F.lit(1)).alias("n_k")))
+    priors = _priors(sizes.select("label", "n_k", others).groupBy("model", "label").agg(F.sum("n_k").alias("n_k")), ["model"])
+
+    cells = long_form(folded, ["fold", "label"])
+    moments = reliable_checkpoint(cells.groupBy("fold", "label", "attr").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("variance"), F.max("x").alias("hi"), F.min("x").alias("lo")
+    ))
+    of_model = Window.partitionBy("model", "label", "attr")
+    merged = moments.select("*", others).withColumn(
+        "centre", F.sum(F.col("n") * F.col("mean")).over(of_model) / F.sum("n").over(of_model)
     )
-    terms = cells.join(m, [*g, "attr"]).select(*keys, *g, "label", loglik.alias("t"))
-    if nominal is not None:
-        words = vectors.unpivot([*keys, *g], WORD_ATTRS, "attr", "value")
-        nom = nominal.select(*g, "label", "attr", "value", "log_prob")
-        unseen = nominal.select(*g, "label", "attr", F.log(1 / (F.col("n_k") + F.col("n_values"))).alias("unseen")).distinct()
-        per_class = words.join(unseen, [*g, "attr"])
-        word_terms = per_class.join(nom, [*g, "label", "attr", "value"], "left").select(
-            *keys, *g, "label", F.coalesce("log_prob", "unseen").alias("t")
-        )
-        terms = terms.unionByName(word_terms)
-    p = priors.select(*g, "label", "log_prior")
-    scores = terms.groupBy(*keys, *g, "label").agg(F.sum("t").alias("t")).join(p, [*g, "label"]).select(
-        *keys, *g, "label", (F.col("t") + F.col("log_prior")).alias("score")
+    square = F.col("n") * (F.col("variance") + (F.col("mean") - F.col("centre")) * (F.col("mean") - F.col("centre")))
+    stats = merged.groupBy("model", "label", "attr").agg(
+        F.max("centre").alias("mean"), F.sqrt(F.sum(square) / F.sum("n")).alias("sdev"), F.sum("n").alias("n")
     )
-    best = scores.groupBy(*keys, *g).agg(
-        F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("predicted"),
-        F.max("score").alias("score"),
+    ends = merged.groupBy("model", "attr").agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+    spread = ends.join(_distinct_elsewhere(cells, "x", k), ["model", "attr"])
+    nominal = _fold_words(folded, priors, k) if use_words else None
+    numeric = _numeric(stats, spread, priors, ["model"])
+    return reliable_checkpoint(numeric), reliable_checkpoint(priors.select("model", "label", "n_k", "log_prior")), nominal
+
+
+def _distinct_elsewhere(values: DataFrame, value: str, k: int) -> DataFrame:
+    """``model, attr, distinct``: how many distinct values each attribute has outside the model's own fold."""
+    only = F.when(F.min("fold") == F.max("fold"), F.min("fold")).alias("only")
+    places = values.groupBy("attr", value).agg(only).groupBy("attr", "only").agg(F.count(F.lit(1)).alias("n"))
+    models = F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("model")
+    outside = F.when(F.col("only") == F.col("model"), 0).otherwise(F.col("n"))
+    return places.select("*", models).groupBy("model", "attr").agg(F.sum(outside).alias("distinct"))
+
+
+def _fold_words(folded: DataFrame, priors: DataFrame, k: int) -> DataFrame:
+    """Word probabilities of every fold's model, for the words in that fold: all their uses less those in the fold."""
+    values = folded.unpivot(["fold", "label"], WORD_ATTRS, "attr", "value").filter(F.col("value").isNotNull())
+    own = reliable_checkpoint(values.groupBy("fold", "label", "attr", "value").agg(F.count(F.lit(1)).alias("own")))
+    total = own.groupBy("label", "attr", "value").agg(F.sum("own").alias("total"))
+    distinct = _distinct_elsewhere(own, "value", k).withColumnRenamed("distinct", "n_values")
+    own = own.withColumnRenamed("fold", "model")
+    grid = _with_class_list(own.select("model", "attr", "value").distinct(), priors, ["model"]).select(
+        "model", "attr", "value", F.inline("classes")
+    )
+    n = F.coalesce("total", F.lit(0)) - F.coalesce("own", F.lit(0))
+    return reliable_checkpoint(
+        grid.join(own, ["model", "label", "attr", "value"], "left")
+        .join(total, ["label", "attr", "value"], "left")
+        .join(distinct, ["model", "attr"])
+        .select("model", "label", "attr", "value", n.alias("n"), F.log((n + 1) / (F.col("n_k") + F.col("n_values"))).alias("log_prob"), "n_k", "n_values")
     )
-    prior_class = F.min_by("label", F.struct((-F.col("log_prior")).alias("s"), F.col("label").alias("l")))
-    prior = [prior_class.alias("prior_class"), F.max("log_prior").alias("prior_score")]
-    out = vectors.select(*keys, *g).join(best, [*keys, *g], "left")
-    if g:
-        fallback = priors.groupBy(*g).agg(*prior)
-        out = out.join(fallback, g, "left")
-    else:
-        top = priors.agg(*prior).first()
-        out = out.select("*", F.lit(top["prior_class"]).cast("string").alias("prior_class"),
-                         F.lit(top["prior_score"]).cast("double").alias("prior_score"))
-    return out.select(*keys, *g, F.coalesce("predicted", "prior_class").alias("predicted"),
-                      F.coalesce("score", "prior_score").alias("score"))
 
 
 def cross_validate(train: DataFrame, key_cols, k: int = 10, seed: int = 42, use_words: bool = False) -> DataFrame:
     """Stratified k-fold CV on ``train``: ``key_cols..., fold, label, predicted``, one row each.
 
-    All k models are fitted in one pass: every row is copied to the k - 1 models it trains
-    (model ``f`` is trained on every fold but ``f``), and the per-model statistics are one
-    grouped aggregation.  Each row is then scored by the model of its own fold.
+    Each row is scored by the model of its own fold, which :func:`fit_folds` fitted on the others.
     """
     folded = reliable_checkpoint(assign_folds(train, key_cols, k, seed))
-    copies = folded.withColumn("model", F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(k - 1)), F.col("fold"))))
-    model = naive_bayes_fit(copies.drop("fold"), ["model"], use_words)
-    scored = naive_bayes_predict(model, folded.withColumn("model", F.col("fold")), key_cols, ["model"])
-    return folded.select(*dict.fromkeys([*key_cols, "fold", "label"])).join(scored.drop("model"), list(key_cols))
+    return naive_bayes_predict(fit_folds(folded, k, use_words), folded, key_cols, "fold", ["label"]).drop("score")
 
 
 def confusion_matrix(predictions: DataFrame, labels: DataFrame, phases=("cv", "holdout")) -> DataFrame:
@@ -291,7 +366,7 @@ def evaluate(vectors: DataFrame, key_cols, positive_label: str = "true", fractio
     test = split.filter(~F.col("is_train")).drop("is_train")
     cv = cross_validate(train, key, k, seed, use_words).select(F.lit("cv").alias("phase"), "row_key", "label", "predicted")
     model = naive_bayes_fit(train, (), use_words)
-    held = naive_bayes_predict(model, test, key).join(test.select("row_key", "label"), key)
+    held = naive_bayes_predict(model, test, key, keep=["label"])
     held = held.select(F.lit("holdout").alias("phase"), "row_key", "label", "predicted")
     predictions = cv.unionByName(held)
     confusion = confusion_matrix(predictions, vectors.select("label"), ("cv", "holdout"))

@@ -1,7 +1,10 @@
 """Naive Bayes model, splits, folds, confusion matrix and report."""
 
 import math
+import random
+import re
 
+import pytest
 from conftest import pair_lines_df
 from pyspark.sql import functions as F
 
@@ -52,6 +55,33 @@ def test_folds_are_stratified_and_cv_covers_each_row_once(spark, small_tables):
     assert cv.count() == train.count() == cv.select("row_no").distinct().count()
 
 
+@pytest.mark.parametrize("use_words", [False, True])
+def test_merged_folds_equal_models_of_the_other_folds(spark, use_words):
+    draw = random.Random(11)
+    odd = [None, float("nan"), float("inf"), 0.0, 2.5]
+    rows = [
+        (i, draw.choice("abcd"), draw.choice("xyz"), draw.gauss(i % 2, 1) * 1000, draw.choice(odd), float(i < 3), str(i % 2 == 0).lower())
+        for i in range(60)
+    ]
+    schema = "row_no bigint, word1 string, word2 string, feature0 double, feature7 double, feature23 double, label string"
+    train = spark.createDataFrame(rows, schema)
+    found = cross_validate(train, ["row_no"], k=3, use_words=use_words).collect()
+    folds = {r.row_no: r.fold for r in found}
+    expected = {}
+    for fold in range(3):
+        inside = [row for row in rows if folds[row[0]] == fold]
+        model = naive_bayes_fit(spark.createDataFrame([row for row in rows if folds[row[0]] != fold], schema), use_words=use_words)
+        expected |= {r.row_no: r.predicted for r in naive_bayes_predict(model, spark.createDataFrame(inside, schema), ["row_no"]).collect()}
+    assert {r.row_no: r.predicted for r in found} == expected and len(found) == 60
+    assert {r.row_no: r.label for r in found} == {row[0]: row[-1] for row in rows}
+
+
+def test_scoring_shuffles_nothing(spark):
+    train = one_column(spark, [(1, -1.0, "false"), (2, 4.0, "true")])
+    scored = naive_bayes_predict(naive_bayes_fit(train), train, ["row_no"])
+    assert not {"Exchange", "Join"} & set(re.findall("Exchange|Join", scored._jdf.queryExecution().executedPlan().toString()))
+
+
 def test_evaluation_laws(spark, small_tables):
     vectors = read_vectors_csv(load_table(spark, small_tables, "feature_lines"))
     _, confusion, report = evaluate(vectors, ["row_no"])
