@@ -9,6 +9,10 @@ its target, while each document keeps its expected share.
 The pairs form a reduction tree: groups of about ``GROUP`` documents of one source each leave
 one fractional document, those are grouped again, until each source has one left, which a last
 draw settles.  No group grows with the data.  All draws are hashes of the rows, so reruns agree.
+
+The last draw of a source leaves a difference of up to that document's words, much of the target if
+the source is small and the document long.  The other documents of the source's last group make up
+for it: from the longest to the shortest, each changes its rounding if that brings the source nearer.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ GROUP = 64
 NEARLY_WHOLE = 1e-9
 
 ITEM = "struct<chance:bigint,row_no:bigint,size:bigint,part:double,draw:double>"
-DONE = "array<struct<row_no:bigint,extra:bigint>>"
+DONE = "array<struct<size:bigint,chance:bigint,row_no:bigint,extra:bigint>>"
 
 
 def word_count(text: Column) -> Column:
@@ -74,22 +78,47 @@ def _meet(state: Column, new: Column) -> Column:
     moved = F.when(new["draw"] * (up + down) < down, up).otherwise(-down)
     first, second = held["part"] + moved / size, new["part"] - moved / new_size
     first_whole = F.abs(first - F.round(first)) <= F.abs(second - F.round(second))
-    closed = F.when(first_whole, F.struct(held["row_no"], F.round(first))).otherwise(F.struct(new["row_no"], F.round(second)))
+    names = ("size", "chance", "row_no")
+    closed = F.when(first_whole, F.struct(*(held[n] for n in names), F.round(first))).otherwise(
+        F.struct(*(new[n] for n in names), F.round(second)))
     return F.struct(
         F.concat(state["done"], F.array(closed).cast(DONE)).alias("done"),
         F.when(first_whole, _item(new, second)).otherwise(_item(held, first)).alias("open"),
     )
 
 
+def _last_draw(chance: Column, part: Column) -> Column:
+    return F.pmod(F.xxhash64(chance, F.lit("last")), F.lit(2**53)) / F.lit(float(2**53)) < part
+
+
+def _balance(state: Column) -> Column:
+    """Settle a source's last open document, and let the others of its group make up for the difference."""
+    last = state["open"]
+    part = F.when(_last_draw(last["chance"], last["part"]), 1.0).otherwise(0.0)
+
+    def change(found: Column, doc: Column) -> Column:
+        missing = found["missing"] - F.when(doc["extra"] == 0, doc["size"]).otherwise(-doc["size"])
+        nearer = F.abs(missing) < F.abs(found["missing"])
+        extra = F.when(nearer, 1 - doc["extra"]).otherwise(doc["extra"])
+        closed = F.array(F.struct(doc["size"], doc["chance"], doc["row_no"], extra)).cast(DONE)
+        return F.struct(F.when(nearer, missing).otherwise(found["missing"]).alias("missing"), F.concat(found["done"], closed).alias("done"))
+
+    start = F.struct(((last["part"] - part) * last["size"]).alias("missing"), F.array().cast(DONE).alias("done"))
+    done = F.aggregate(F.reverse(F.array_sort(state["done"])), start, change)["done"]
+    return F.struct(done.alias("done"), _item(last, part).alias("open"))
+
+
 def _settle_groups(parts: DataFrame, level: int, groups: Column) -> DataFrame:
     """Round each group of one source's fractional documents down to one that stays open."""
     draw = F.pmod(F.xxhash64("chance", F.lit(level), F.lit("draw")), F.lit(2**53)) / F.lit(float(2**53))
     start = F.struct(F.array().cast(DONE).alias("done"), F.element_at("items", 1).alias("open"))
+    only_group = (F.col("n_parts") <= GROUP ** (level + 1)) & (F.col("n_parts") > (GROUP**level if level else 0))
+    met = F.aggregate(F.slice("items", F.lit(2), F.size("items")), start, _meet)
     return (
         parts.withColumn("group", F.pmod(F.xxhash64("chance", F.lit(level)), groups))
         .groupBy("source", "n_parts", "group")
         .agg(F.sort_array(F.collect_list(F.struct("chance", "row_no", "size", "part", draw.alias("draw")).cast(ITEM))).alias("items"))
-        .select("source", "n_parts", F.aggregate(F.slice("items", F.lit(2), F.size("items")), start, _meet).alias("state"))
+        .select("source", "n_parts", F.transform(F.array(met), lambda s: F.when(only_group, _balance(s)).otherwise(s))[0].alias("state"))
         .select("source", "n_parts", "state.*")
     )
 
@@ -132,11 +161,10 @@ def _mix(sized: DataFrame, stages: SavedStages, weights: tuple[float, ...]) -> D
     while most > 1:
         groups = F.greatest(F.lit(1), F.ceil(F.col("n_parts") / float(GROUP ** (level + 1))))
         settled = stages.save(f"level{level}", _settle_groups(parts, level, groups))
-        rounded.append(settled.select(F.explode("done").alias("done")).select("done.*"))
+        rounded.append(settled.select(F.explode("done").alias("done")).select("done.row_no", "done.extra"))
         parts = settled.select("source", "n_parts", "open.*").drop("draw")
         most, level = -(-most // GROUP), level + 1
-    last = F.pmod(F.xxhash64("chance", F.lit("last")), F.lit(2**53)) / F.lit(float(2**53)) < F.col("part")
-    extra = parts.select("row_no", last.cast("long").alias("extra"))
+    extra = parts.select("row_no", _last_draw(F.col("chance"), F.col("part")).cast("long").alias("extra"))
     for done in rounded:
         extra = extra.unionByName(done)
     copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long")
