@@ -3,7 +3,8 @@
 Five stages, each over all that the one before it kept: language identification, exact
 deduplication, near-duplicate removal, benchmark decontamination, and mixing of the sources to
 their target weights.  Every stage takes (spark, docs, folder) and returns documents with the
-columns they came with; ``run`` saves each stage's result as Parquet before the next one reads it.
+columns they came with; ``run`` saves each stage's result as Parquet before the next one reads it,
+and deletes what the stage itself had saved.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from distsim.llm import decontaminate, exact_dedup, language_id, near_dedup, source_mix
-from distsim.session import SavedStages
+from distsim.session import SavedStages, temporary_stages
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     saved = SavedStages(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        docs = saved.save(f"stage{number}", stage(spark, docs, folder))
+        with temporary_stages():
+            docs = saved.save(f"stage{number}", stage(spark, docs, folder))
         if number:
             saved.discard(f"stage{number - 1}")
     return docs

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +65,25 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/distsim/{name}/{uuid.uuid4().hex}"
 
 
+_temporary: list[list[SavedStages]] = []
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Delete all tables that jobs started inside the block have saved, once the block ends.
+
+    For callers that write a job's result themselves inside the block and don't read it from the job again.
+    """
+    made: list[SavedStages] = []
+    _temporary.append(made)
+    try:
+        yield
+    finally:
+        _temporary.pop()
+        for stages in made:
+            stages.keep_only()
+
+
 class SavedStages:
     """Intermediate tables of one run, written as Parquet below the shared storage folder.
 
@@ -74,6 +95,8 @@ class SavedStages:
         self._spark = spark
         self._root = fresh_output_dir(spark, job)
         self._written: set[str] = set()
+        for made in _temporary:
+            made.append(self)
 
     def save(self, name: str, df: DataFrame, *folders: str) -> DataFrame:
         """Write ``df`` once under ``name``, in a folder per value of ``folders``, and return the table read back."""
