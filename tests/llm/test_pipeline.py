@@ -1,9 +1,12 @@
 """The whole pipeline on small made-up tables with odd rows and column names."""
 
+import pathlib
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from distsim.session import storage_root
 
 NAMES = ["score", "benchmark", "lang_pred", "has_letter", "row_no", "doc", "id", "copies", "size", "a.b"]
 
@@ -26,8 +29,13 @@ def folder(spark, tmp_path_factory):
 
 def test_clashing_names_and_nulls_pass_through(spark, folder):
     before = spark.read.parquet(f"{folder}/full/documents.parquet")
+    root = pathlib.Path(storage_root(spark).removeprefix("file:"))
+    others = set(root.rglob("*.parquet"))
     after = corpus_pipeline.run(spark, f"{folder}/full")
     assert after.columns == before.columns
+    # Nothing but the result is left of the tables that the stages saved.
+    left = set(root.rglob("*.parquet")) - others
+    assert left and {file.parent.name for file in left} == {"stage4"}
     rows = after.collect()
     # One text of each pair of copies stays; the benchmark item and texts without letters go.
     assert {r.doc_id for r in rows} <= set(range(28)) and len({r.doc_id for r in rows} & {0, 26}) <= 1
