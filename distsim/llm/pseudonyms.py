@@ -1,7 +1,7 @@
 """Replace personal numbers and dates by keyed pseudonyms of the same format.
 
 Card numbers (valid check digit), phone numbers, nine-digit national numbers, IPv4 addresses and
-calendar dates are found in the text, validated, and permuted within their own format by a
+calendar dates, also those of timestamps, are found in the text, validated, and permuted within their own format by a
 Feistel network over their digits.  The permutation depends only on the key and the format, so
 a value gets the same pseudonym in every document, different values never share one, and the
 holder of the key can turn pseudonyms back.  What fails validation stays as it is.
@@ -36,7 +36,7 @@ FORMATS = {
     r"|[0-9]{4}\.[0-9]{2}\.[0-9]{2}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}"
     rf"|[0-9]{{1,2}}[ -]{_MONTH}[ -][0-9]{{4}}|{_MONTH} [0-9]{{1,2}},? [0-9]{{4}}",
     "address": r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
-    "national": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    "national": r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
     "phone": r"\+(?=(?:[ .()-]{0,2}[0-9]){9,15}(?![ .-]?[0-9]))[0-9]{1,3}(?:[ .-]?(?:\([0-9]{1,4}\)|[0-9]++))+"
     r"|(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{3}\)|[0-9]{3})|\([0-9]{3}\))[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
     r"|[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4}"
@@ -45,7 +45,7 @@ FORMATS = {
     r"|(?:0[0-9]{4}|\(0[0-9]{4}\)) [0-9]{3} ?[0-9]{3}",
     "card": r"[0-9](?:[ -]?[0-9]){12,18}",
 }
-FOUND = rf"(?<![0-9A-Za-z.+-])(?:{'|'.join(FORMATS.values())})(?![0-9A-Za-z]|[.-][0-9])"
+FOUND = rf"(?<![0-9A-Za-z.+-])(?:{'|'.join(FORMATS.values())})(?!(?!T[0-9]{{2}}:)[0-9A-Za-z]|[.-][0-9])"
 
 # Digits of card numbers, most usual first; a part of a run starts and ends with whole groups.
 CARD_DIGITS = (16, 15, 14, 13, 19, 18, 17)
@@ -235,7 +235,7 @@ def _pseudonym(value: Column, kind: str, key: str, back: bool) -> Column:
 
     if kind == "phone":
         return _walk(value, lambda number, reading: move_digits(number, reading["kept"]), _phone_reading)
-    return move_digits(value, F.lit(0))
+    return _walk(value, lambda number, _: move_digits(number, F.lit(0)), lambda number: number.rlike(f"^(?:{FORMATS[kind]})$"))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", back: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ a whole table, and returns one row per document or page with the columns a repor
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,10 +101,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with keyed pseudonyms for personal numbers and dates.
 
-    The key comes from the session setting ``spark.distsim.pseudonymKey``; without one, pseudonyms
-    are linked but anyone can turn them back.
+    The key comes from the session setting ``spark.distsim.pseudonymKey``; without one, each
+    run draws its own, so that its pseudonyms are linked but nobody can turn them back.
     """
-    key = spark.conf.get("spark.distsim.pseudonymKey", "")
+    key = spark.conf.get("spark.distsim.pseudonymKey", None) or uuid.uuid4().hex
     return pseudonyms.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
