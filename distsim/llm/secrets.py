@@ -14,7 +14,9 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import tiktoken
@@ -73,9 +75,11 @@ def find_spans(text: str | None, encoding: tiktoken.Encoding) -> list[tuple[int,
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known = sorted(found)
+    starts = [start for start, _, _ in known]
+    furthest = [0, *accumulate((end for _, _, end in known), max)]  # end of all findings before each
     for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in known) and is_random(m[0], encoding):
+        if furthest[bisect_left(starts, m.end())] <= m.start() and is_random(m[0], encoding):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
