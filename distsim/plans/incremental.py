@@ -2,16 +2,14 @@
 
 The saved state under ``out_dir`` is:
 
-* ``counts/v=<k>``: version ``k`` of the contingency table (all seven columns);
-* ``totals/v=<k>``: that version's two corpus totals (kept apart, so they survive even when a
-  batch adds tokens but no arcs);
-* ``lines/v=<k>``: shard and id of every line that this version added;
+* ``counts``: the counts, as tables of growing size (:mod:`distsim.plans.count_levels`);
+* ``lines/v=<k>``: shard and id of every line that version ``k`` added;
 * ``manifest``: one row per version and shard that it merged.
 
 Shards are merged in batches of whole shards in order of first arrival; a batch is a set of
 shards (a DataFrame), so neither the shard list nor the lines pass through the driver.
 
-A batch writes its new counts, totals and line ids first and appends its shards to the manifest
+A batch writes its line ids and new counts first and appends its shards to the manifest
 last, so a batch that stops halfway leaves no manifest rows and is simply redone.  Lines that an
 earlier version added are skipped, so merging a shard twice never counts it twice, while lines that
 reached it after its first merge are still added.
@@ -22,54 +20,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distsim.operators.counts import COUNT_COLUMNS, stemmed_cells, surface_cells, totals_from_surface
+from distsim.operators.counts import surface_cells
+from distsim.plans.count_levels import add_counts, current_counts
 from distsim.sources.corpus import read_ngram_corpus
 from distsim.session import SavedStages, reliable_checkpoint
 from distsim.sources.sinks import stage_complete
 
 
-def _batch_parts(lines: DataFrame):
-    surface = reliable_checkpoint(surface_cells(read_ngram_corpus(lines)))
-    total_l, total_f = totals_from_surface(surface)
-    cells = stemmed_cells(surface)
-    l = cells.groupBy("lexeme").agg(F.sum("first").alias("count_l"))
-    f = cells.groupBy("feature").agg(F.sum("count_lf").alias("count_f"))
-    return cells.select("lexeme", "feature", "count_lf"), l, f, total_l, total_f
-
-
-def upsert_counts(old: DataFrame | None, old_totals: tuple[float, float], lines: DataFrame):
-    """The counts table after adding ``lines`` to ``old`` (None for an empty table).
-
-    New cells are inserted, existing cells add their ``count_lf``, and every row's marginals and
-    totals are recomputed from old plus new, including rows the batch did not touch.  Returns
-    ``(counts, (total_l, total_f))``.
-    """
-    cells, l, f, tl, tf = _batch_parts(lines)
-    total_l, total_f = old_totals[0] + tl, old_totals[1] + tf
-    if old is not None:
-        old_cells = old.select("lexeme", "feature", F.col("count_lf").alias("old_lf"))
-        cells = old_cells.join(cells, ["lexeme", "feature"], "full").select(
-            "lexeme", "feature",
-            (F.coalesce("old_lf", F.lit(0.0)) + F.coalesce("count_lf", F.lit(0.0))).alias("count_lf"),
-        )
-        old_l = old.groupBy("lexeme").agg(F.max("count_l").alias("old_l"))
-        l = old_l.join(l, "lexeme", "full").select(
-            "lexeme", (F.coalesce("old_l", F.lit(0.0)) + F.coalesce("count_l", F.lit(0.0))).alias("count_l")
-        )
-        old_f = old.groupBy("feature").agg(F.max("count_f").alias("old_f"))
-        f = old_f.join(f, "feature", "full").select(
-            "feature", (F.coalesce("old_f", F.lit(0.0)) + F.coalesce("count_f", F.lit(0.0))).alias("count_f")
-        )
-    merged = cells.join(l, "lexeme", "left").join(f, "feature", "left").select(
-        "lexeme", "feature", "count_lf",
-        F.coalesce("count_l", F.lit(0.0)).alias("count_l"),
-        F.coalesce("count_f", F.lit(0.0)).alias("count_f"),
-        F.lit(total_l).alias("total_l"),
-        F.lit(total_f).alias("total_f"),
-    )
-    return merged.select(*COUNT_COLUMNS), (total_l, total_f)
-
-
 def arrival_batches(lines: DataFrame, n_batches: int = 4) -> DataFrame:
     """``shard, batch``: each shard's batch number ``0 .. n_batches - 1`` by its first arrival.
 
@@ -87,15 +44,15 @@ def arrival_batches(lines: DataFrame, n_batches: int = 4) -> DataFrame:
     return first.select("shard", F.coalesce(batch.cast("int"), F.lit(n_batches - 1)).alias("batch"))
 
 
-def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame, out_dir: str) -> DataFrame | None:
+def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame, out_dir: str) -> DataFrame:
     """Merge the not yet merged lines of the shards listed in ``shards`` (column ``shard``).
 
-    Returns the latest counts table (None while nothing has been merged).  A line is known by its
+    Returns the latest counts, which are empty while nothing has been merged.  A line is known by its
     shard and ``line_id``; lines that repeat an id within one merge all count, and lines without
     an id count only in the first merge of their shard.
     """
     manifest_path = f"{out_dir}/manifest"
-    version, old, totals = _latest(spark, out_dir)
+    version = _latest_version(spark, out_dir)
     new_lines = lines.join(shards.select("shard").distinct(), "shard", "left_semi")
     if version:
         # Versions after the latest one belong to merges that stopped halfway.
@@ -106,51 +63,37 @@ def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame,
     ids_path = f"{out_dir}/lines/v={new_version}"
     new_lines.select("shard", "line_id").write.mode("overwrite").parquet(ids_path)
     todo = spark.read.schema("shard string, line_id bigint").parquet(ids_path).select("shard").distinct()
-    if todo.isEmpty():
-        return old
-    counts, new_totals = upsert_counts(old, totals, new_lines)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/counts/v={new_version}")
-    spark.createDataFrame([(new_version, *new_totals)], "version int, total_l double, total_f double").write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/totals/v={new_version}")
-    todo.select("shard", F.lit(new_version).alias("version")).write.mode("append").parquet(manifest_path)
-    return spark.read.parquet(f"{out_dir}/counts/v={new_version}")
-
-
-def merge_shards(spark: SparkSession, lines: DataFrame, shards: list[str], out_dir: str) -> DataFrame | None:
+    if not todo.isEmpty():
+        surface = reliable_checkpoint(surface_cells(read_ngram_corpus(new_lines)))
+        add_counts(surface, f"{out_dir}/counts", new_version)
+        todo.select("shard", F.lit(new_version).alias("version")).write.mode("append").parquet(manifest_path)
+        version = new_version
+    return current_counts(spark, f"{out_dir}/counts", version)
+
+
+def merge_shards(spark: SparkSession, lines: DataFrame, shards: list[str], out_dir: str) -> DataFrame:
     """Merge the not yet merged lines of the shards named in ``shards``; return the latest table."""
     return merge_shard_table(spark, lines, spark.createDataFrame([(s,) for s in shards], "shard string"), out_dir)
 
 
-def _latest(spark: SparkSession, out_dir: str):
-    """``(version, counts, (total_l, total_f))`` of the newest committed version, or version 0."""
+def _latest_version(spark: SparkSession, out_dir: str) -> int:
+    """The newest version in the manifest, or 0."""
     manifest_path = f"{out_dir}/manifest"
     if not stage_complete(spark, manifest_path):
-        return 0, None, (0.0, 0.0)
-    version = spark.read.parquet(manifest_path).agg(F.max("version")).first()[0]
-    if version is None:
-        return 0, None, (0.0, 0.0)
-    row = spark.read.parquet(f"{out_dir}/totals/v={version}").first()
-    return version, spark.read.parquet(f"{out_dir}/counts/v={version}"), (row["total_l"], row["total_f"])
+        return 0
+    return spark.read.parquet(manifest_path).agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
 
 
 def merge_shards_in_batches(spark: SparkSession, lines: DataFrame, out_dir: str, n_batches: int = 4) -> DataFrame:
     """Merge every shard of ``lines`` in ``n_batches`` arrival-ordered batches of whole shards.
 
-    The final table equals a full recount.  Each batch rewrites the counts once (every row's
-    totals change), so the number of batches, not the number of shards, sets the rewrites.  The
-    lines are first saved by batch, so that each merge reads its own and not the whole corpus.
+    The final counts equal a full recount.  The lines are first saved by batch, so that each merge
+    reads its own and not the whole corpus.
     """
     stages = SavedStages(spark, "incremental_lines")
     batches = reliable_checkpoint(arrival_batches(lines, n_batches))
     by_batch = stages.save("lines", lines.select("shard", "line_id", "line").join(batches, "shard"), "batch")
-    latest = None
     for b in range(n_batches):
-        merged = merge_shard_table(spark, by_batch.filter(F.col("batch") == b), batches.filter(F.col("batch") == b), out_dir)
-        latest = merged if merged is not None else latest
+        merge_shard_table(spark, by_batch.filter(F.col("batch") == b), batches.filter(F.col("batch") == b), out_dir)
     stages.discard("lines")
-    if latest is None:
-        latest = _latest(spark, out_dir)[1]
-    if latest is None:
-        return spark.createDataFrame([], ", ".join(f"{c} {'string' if c in ('lexeme', 'feature') else 'double'}" for c in COUNT_COLUMNS))
-    return latest
+    return current_counts(spark, f"{out_dir}/counts", _latest_version(spark, out_dir))

@@ -4,11 +4,10 @@ Both jobs use ``foreachBatch`` with a checkpoint.  Each micro-batch writes its r
 named after its batch id, overwriting that folder, so a batch that is replayed after a restart
 replaces its own earlier output instead of adding to it: the outputs are exactly-once.
 
-* :func:`run_counts_stream` stores, per micro-batch, the batch's arc counts summed on surface
-  words (a stateless partial aggregate) and quarantines the batch's rejects, both from one
-  parse of the batch.  The current
-  contingency table is those partials summed and stemmed, so late and repeated lines count like
-  any other line, however late they arrive.
+* :func:`run_counts_stream` adds each micro-batch's counts to a store of few summed tables
+  (:mod:`distsim.plans.count_levels`) and quarantines the batch's rejects, both from one parse of
+  the batch.  The batch id numbers the version that it makes, so a replayed batch makes the same
+  version again.  Late and repeated lines count like any other line, however late they arrive.
 * :func:`run_quarantine_stream` writes each micro-batch's rejected lines and tokens.
 """
 
@@ -17,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from distsim.operators.counts import COUNT_COLUMNS, counts_from_surface, ingest_cells, ingest_rejects, ingest_surface
+from distsim.operators.counts import ingest_cells, ingest_rejects, ingest_surface
 from distsim.operators.tokens import corpus_rejects
+from distsim.plans.count_levels import add_counts, current_counts
 from distsim.session import path_exists, reliable_checkpoint
 
 LINE_SCHEMA = "line_id bigint, shard string, arrived_at timestamp, line string"
@@ -69,24 +69,16 @@ def run_counts_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> D
     Can be called again on the same ``out_dir`` after a stop; the checkpoint resumes from the
     first unfinished micro-batch and replayed batches overwrite their own outputs.
     """
-    partials, quarantine = f"{out_dir}/surface_partials", f"{out_dir}/quarantine"
+    counts, quarantine = f"{out_dir}/counts", f"{out_dir}/quarantine"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # One parse of the batch yields both outputs; only the (small) aggregate is cached.
-        ingest = ingest_cells(batch.select("line_id", "line")).persist()
+        # One parse of the batch yields both outputs.
+        ingest = reliable_checkpoint(ingest_cells(batch.select("line_id", "line")))
         ingest_rejects(ingest).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        ingest_surface(ingest).write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
-        ingest.unpersist()
+        add_counts(ingest_surface(ingest), counts, batch_id + 1)
 
     _run(stream, handle, f"{out_dir}/checkpoint")
-    if not path_exists(spark, partials):  # no batch has had any line yet
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'string' if c in ('lexeme', 'feature') else 'double'}" for c in COUNT_COLUMNS))
-    saved = spark.read.parquet(partials)
-    surface = reliable_checkpoint(
-        saved.groupBy("head_word", "dep_word", "label").agg(F.sum("c_lf").alias("c_lf"), F.sum("c_first").alias("c_first"))
-    )
-    return counts_from_surface(surface).select(*COUNT_COLUMNS)
+    return current_counts(spark, counts)
 
 
 def run_quarantine_stream(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ import tempfile
 from conftest import lines_df
 from pyspark.sql import functions as F
 
-from distsim.operators.counts import corpus_counts
-from distsim.plans import incremental, jobs
+from distsim.operators.counts import corpus_counts, surface_cells
+from distsim.plans import count_levels, incremental, jobs
 from distsim.sources import sinks
 from distsim.sources.corpus import load_table, read_ngram_corpus
 from distsim.streaming import corpus_stream
@@ -71,6 +71,19 @@ def test_late_lines_of_a_merged_shard_count_once(spark):
     assert _same(_as_map(incremental.merge_shards(spark, lines, ["other.txt"], out)), full)
 
 
+def test_new_counts_leave_large_tables_alone(spark):
+    # Made-up n-grams, added one by one; the fifth addition is done twice, as after a stop.
+    texts = [f"eat\tdog{'s' * (i % 2)}/NN/nsubj/2 eat/VB/ROOT/0\t{i + 1}" for i in range(6)]
+    lines, out = lines_df(spark, texts), _fresh()
+    for version in (1, 2, 3, 4, 5, 5, 6):
+        line = lines.filter(F.col("line_id") == version - 1)
+        count_levels.add_counts(surface_cells(read_ngram_corpus(line)), out, version)
+    assert sorted(os.listdir(f"{out}/cells")) == ["v1-level0", "v2-level0", "v3-level0", "v4-level0", "v4-level1", "v5-level0", "v6-level0"]
+    for version in (3, 6):
+        known = corpus_counts(read_ngram_corpus(lines.filter(F.col("line_id") < version)))
+        assert _same(_as_map(count_levels.current_counts(spark, out, version)), _as_map(known))
+
+
 def test_restart_reuses_saved_counts(spark, small_tables):
     lines = load_table(spark, small_tables, "ngram_lines")
     pair_lines = load_table(spark, small_tables, "pair_lines")
