@@ -1,12 +1,12 @@
 """Approximate and neighbourhood operators for exploring the weight matrix at scale.
 
-* :func:`approx_distinct_features_per_lexeme`: HyperLogLog++ per lexeme (mergeable sketches,
-  so a lexeme with very many arcs is combined from per-task partial sketches).
+* :func:`feature_sketches` and :func:`approx_distinct_features_per_lexeme`: HyperLogLog sketches per
+  shard and lexeme, made once and merged at each reading, without counting any cell exactly.
 * :func:`approx_weight_quantiles`: Greenwald-Khanna quantile sketches per weight.
 * :func:`similar_lexeme_buckets`: MinHash signatures with banding (locality-sensitive hashing) to find
   lexemes with overlapping feature sets without comparing all pairs.
 * :func:`frequent_word_neighbors`: exact PMI-cosine neighbours among the most frequent lexemes,
-  from one dense column of the frequent lexemes' weights per feature.
+  from the features that they share.
 """
 
 from __future__ import annotations
@@ -17,15 +17,27 @@ from pyspark.sql import functions as F
 from distsim.operators.association import WEIGHTS
 from distsim.session import reliable_checkpoint
 
+SKETCH_BITS = 12  # 2^12 registers per sketch
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
-def approx_distinct_features_per_lexeme(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``lexeme, n_features_est``: estimated number of distinct features per lexeme.
+def feature_sketches(arcs: DataFrame) -> DataFrame:
+    """``shard, lexeme, features``: a sketch of each lexeme's distinct features in each shard.
 
-    ``cells`` has ``lexeme, feature`` rows (arcs, or summed cells); duplicates are allowed.
+    ``arcs`` has ``shard, lexeme, feature`` rows, one or more per feature.  A sketch takes at most
+    some 4 KB, however many arcs a lexeme has, and tasks merge theirs before the shuffle.
     """
-    return cells.groupBy("lexeme").agg(F.approx_count_distinct("feature", rsd).cast("double").alias("n_features_est"))
+    return arcs.groupBy("shard", "lexeme").agg(F.hll_sketch_agg("feature", F.lit(SKETCH_BITS)).alias("features"))
+
+
+def approx_distinct_features_per_lexeme(saved: DataFrame) -> DataFrame:
+    """``lexeme, n_features_est``: estimated number of distinct features over all shards.
+
+    ``saved`` has the rows of :func:`feature_sketches`, of any number of shards; those that repeat
+    change nothing.  The standard error is 1.6%.
+    """
+    merged = saved.groupBy("lexeme").agg(F.hll_union_agg("features").alias("features"))
+    return merged.select("lexeme", F.hll_sketch_estimate("features").cast("double").alias("n_features_est"))
 
 
 def approx_weight_quantiles(weights: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:
@@ -81,11 +93,9 @@ def frequent_word_neighbors(weights: DataFrame, counts: DataFrame, n: int = 200,
 
     Columns ``lexeme, rank, neighbor, cosine``; ties by neighbour in binary order, and a pair
     sharing no feature has cosine 0.  The frequent lexemes are numbered ``0 .. n-1`` (a table of
-    at most ``n`` rows, so broadcasting it is bounded by the parameter).  Each feature gets one
-    dense array of the frequent lexemes' PMI values (at most ``n`` entries per feature), and each
-    weight row of a frequent lexeme ``x`` is multiplied by its feature's array; summing those
-    products per ``x`` (partial sums, one column per index) gives all ``n`` dot products of
-    ``x`` at once.  No pair of rows is ever formed within a feature, however common the feature.
+    at most ``n`` rows, so broadcasting it is bounded by the parameter).  Each weight row of a frequent
+    lexeme meets the other frequent lexemes that have its feature, at most ``n``; each task sums
+    these products by pair of lexemes before the shuffle, so at most ``n * n`` sums leave it.
     """
     ranked = frequent_lexemes(counts, n).select(
         "lexeme", (F.row_number().over(Window.orderBy("lexeme")) - 1).cast("int").alias("idx")
@@ -94,41 +104,33 @@ def frequent_word_neighbors(weights: DataFrame, counts: DataFrame, n: int = 200,
     if size == 0:
         return weights.sparkSession.createDataFrame([], "lexeme string, rank int, neighbor string, cosine double")
     vec = weights.join(F.broadcast(ranked), "lexeme").select("idx", "feature", F.col("pmi").alias("a"))
-    entries = F.map_from_entries(F.collect_list(F.struct("idx", "a")))
-    seq = F.sequence(F.lit(0), F.lit(size - 1))
-    dense = vec.groupBy("feature").agg(entries.alias("m")).select(
-        "feature",
-        F.transform(seq, lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("col"),
-        # 1 where that lexeme's weight for the feature is infinite or NaN.
-        F.transform(seq, lambda i: F.when(_non_finite(F.col("m")[i]), F.lit(1)).otherwise(F.lit(0))).alias("bad"),
-    )
-    products = vec.join(dense, "feature").select("idx", F.transform("col", lambda b: b * F.col("a")).alias("p"), "bad")
-    sums = products.groupBy("idx").agg(
-        F.array(*[F.sum(F.col("p")[j]) for j in range(size)]).alias("dots"),
-        F.array(*[F.sum(F.col("bad")[j]) for j in range(size)]).alias("shared_bad"),
+    sides = vec.groupBy("feature").agg(F.collect_list(F.struct(F.col("idx").alias("y"), F.col("a").alias("b"))).alias("others"))
+    shared = vec.join(sides.filter(F.size("others") > 1), "feature").select(F.col("idx").alias("x"), "a", F.inline("others"))
+    sums = shared.filter(F.col("x") != F.col("y")).groupBy("x", "y").agg(
+        F.sum(F.col("a") * F.col("b")).alias("dot"),
+        F.count_if(_non_finite(F.col("a"))).alias("x_shared_bad"), F.count_if(_non_finite(F.col("b"))).alias("y_shared_bad"),
     )
-    per_pair = sums.select(F.col("idx").alias("x"), F.posexplode(F.arrays_zip("dots", "shared_bad")).alias("y", "z")).select(
-        "x", "y", F.col("z.dots").alias("dot"), F.col("z.shared_bad").alias("shared_bad")
+    pairs = ranked.select(F.col("idx").alias("x"), F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("y"))
+    per_pair = pairs.filter(F.col("x") != F.col("y")).join(sums, ["x", "y"], "left").select(
+        "x", "y", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("dot", "x_shared_bad", "y_shared_bad"))
     )
     norms = vec.groupBy("idx").agg(
         F.sqrt(F.sum(F.col("a") * F.col("a"))).alias("norm"), F.count_if(_non_finite(F.col("a"))).alias("bad")
     )
-    nx = norms.select(F.col("idx").alias("x"), F.col("norm").alias("nx"))
+    nx = norms.select(F.col("idx").alias("x"), F.col("norm").alias("nx"), F.col("bad").alias("x_bad"))
     ny = norms.select(F.col("idx").alias("y"), F.col("norm").alias("ny"), F.col("bad").alias("y_bad"))
     den = F.col("nx") * F.col("ny")
     names_x = ranked.select(F.col("idx").alias("x"), F.col("lexeme"))
     names_y = ranked.select(F.col("idx").alias("y"), F.col("lexeme").alias("neighbor"))
-    # Over the union of both feature sets an absent side is 0.  x's infinite weights meet y's
-    # zeros inside the products already; y's infinite weights on features x lacks make the dot
-    # product NaN as well (infinity times 0).
+    # Over the union of both feature sets an absent side is 0, and infinity times 0 is NaN: so is the
+    # cosine if either lexeme has an infinite weight on a feature that the other lacks.
     cosine = (
         F.when(den == 0, F.lit(0.0))
-        .when(F.col("y_bad") > F.col("shared_bad"), F.lit(float("nan")))
+        .when((F.col("x_bad") > F.col("x_shared_bad")) | (F.col("y_bad") > F.col("y_shared_bad")), F.lit(float("nan")))
         .otherwise(F.col("dot") / den)
     )
     scored = (
-        per_pair.filter(F.col("x") != F.col("y"))
-        .join(nx, "x").join(ny, "y")
+        per_pair.join(nx, "x").join(ny, "y")
         .join(F.broadcast(names_x), "x").join(F.broadcast(names_y), "y")
         # Adding 0.0 turns a negative zero (a sum of zero products) into 0.0.
         .select("lexeme", "neighbor", (cosine + F.lit(0.0)).alias("cosine"))

@@ -150,7 +150,8 @@ def restrict_to_pair_vocabulary(spark: SparkSession, d: str) -> DataFrame:
 
 
 def persist_stage(spark: SparkSession, d: str) -> DataFrame:
-    return sinks.persist_stage(_counts(spark, d), fresh_output_dir(spark, "persist_stage"))
+    """The counts, stored in the order of their lexemes and read back."""
+    return sinks.persist_stage(_counts(spark, d), fresh_output_dir(spark, "persist_stage"), sort_by=["lexeme", "feature"])
 
 
 def incremental_counts_upsert(spark: SparkSession, d: str) -> DataFrame:
@@ -379,8 +380,8 @@ def shard_ingest_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lexeme_feature_profile(spark: SparkSession, d: str) -> DataFrame:
-    """The weighted features of the most frequent lexeme."""
-    return explain.lexeme_feature_profile(_counts(spark, d))
+    """The weighted features of the most frequent lexeme, looked up in the stored counts."""
+    return explain.lexeme_feature_profile(persist_stage(spark, d))
 
 
 def explain_pair_similarity(spark: SparkSession, d: str) -> DataFrame:
@@ -394,7 +395,12 @@ def compare_similarity_measures(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_features_per_lexeme(spark: SparkSession, d: str) -> DataFrame:
-    return sketches.approx_distinct_features_per_lexeme(counts.stemmed_cells(_surface(spark, d)))
+    """Estimates from one stored set of sketches per shard."""
+    # Arcs keep the id of their line; here the shard takes its place.
+    lines = _lines(spark, d).select(F.col("shard").alias("line_id"), "line")
+    arcs = tokens.dependency_arcs(_read_corpus(lines)).withColumnRenamed("line_id", "shard")
+    saved = sinks.persist_stage(sketches.feature_sketches(arcs), fresh_output_dir(spark, "feature_sketches"))
+    return sketches.approx_distinct_features_per_lexeme(saved)
 
 
 def approx_weight_quantiles(spark: SparkSession, d: str) -> DataFrame:

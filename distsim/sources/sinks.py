@@ -5,6 +5,8 @@ All writers run in parallel (one file per task) and take the target folder as an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,13 +37,23 @@ VECTOR_CSV_SCHEMA = T.StructType(
 )
 
 
-def persist_stage(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def persist_stage(df: DataFrame, path: str, mode: str = "overwrite", sort_by: Sequence[str] = (),
+                  row_group_bytes: int = 16 << 20) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the stored copy read back.
 
     Later steps then start from storage: the lineage is cut and a lost executor does not force
     recomputing the stage.  NaN and infinities are stored as they are.
+
+    With ``sort_by`` the rows are stored in that order over all files, in row groups of about
+    ``row_group_bytes``.  A filter on the first of these columns then reads only the few row groups
+    whose range holds the value.  List further columns after one with very frequent values, so that
+    such a value's rows spread over several tasks.
     """
-    df.write.mode(mode).parquet(path)
+    writer = df.write
+    if sort_by:
+        ordered = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
+        writer = ordered.write.option("parquet.block.size", row_group_bytes)
+    writer.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
