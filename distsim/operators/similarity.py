@@ -1,14 +1,14 @@
 """Pair similarity: six measures of two words' sparse weight vectors, for four weights.
 
-Plan, per labeled pair ``(word1, word2, label)``:
-
-1. :func:`pair_features` turns each pair into two "sides" (``side 1 = word1``, ``side 2 = word2``)
-   and equi-joins them to the weight table on ``lexeme``.  The sided pairs are the small side and
-   are broadcast after a size check, so the weight table is streamed, not shuffled.
-2. :func:`align_pair_features` lines both sides up per ``(pair, feature)``: a hash aggregation
-   keyed by pair *and* feature, so a pair with a very frequent word spreads over many tasks.
-3. :func:`pair_sums` reduces each pair's aligned rows to the sums every measure needs, in one
-   aggregation with map-side partial sums, so each task ships one row per pair.
+A word that many pairs use has many features too, so lining up both words of every pair makes far
+more rows than the weight table has.  The sums behind the measures therefore start from the word
+with fewer features:
+
+1. :func:`word_sums` counts and sums every word's features once.
+2. :func:`pair_features` copies the weight rows of one or both words to the pair, and
+   :func:`align_with_other_word` looks up the pair's other word at the same feature.
+3. :func:`pair_sums` adds these rows up per pair.  Where only the smaller word's rows were copied, the
+   larger word's remaining features add their own sums: those of the whole word without the shared ones.
 4. Final scores are scalar expressions over the sums; pairs without features are kept by a left
    join from the pair list and score 0 (see the ``compat`` notes for the exceptions).
 
@@ -28,16 +28,23 @@ side 1, and the four Jaccard columns read other accumulators (see :func:`compat_
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from distsim.functions.numbers import NAN, div_or_zero, ieee_div, ieee_ln
 from distsim.operators.association import WEIGHTS
+from distsim.session import reliable_checkpoint
 
 PAIR = ["word1", "word2", "label"]
 MEASURES = ["manhattan", "euclidean", "cosine", "jaccard", "dice", "jensen_shannon"]
 # Small constant the original job adds to every denominator; kept only for compat Jaccard.
 COMPAT_EPSILON = 1e-100
+# A word's remaining features are summed as a whole if it has at least so many features, and so many
+# times those of the other word: then the shared ones are the lesser part, and the difference is precise.
+MANY_FEATURES = 100
+LARGER = 2
 
 # The sums each measure needs, by short name.
 _MEASURE_SUMS = {
@@ -50,25 +57,54 @@ _MEASURE_SUMS = {
 }
 
 
+def _pair_columns(pairs: DataFrame) -> list[str]:
+    return PAIR + [c for c in ("pair", "rest") if c in pairs.columns]
+
+
 def sided_pairs(pairs: DataFrame, compat: bool = False) -> DataFrame:
-    """``word1, word2, label, side, lexeme``: two rows per pair (one in compat same-stem pairs)."""
-    out = pairs.select(*PAIR, F.inline(F.array(
+    """``word1, word2, label, side, lexeme``: two rows per pair (one in compat same-stem pairs).
+
+    If ``pairs`` has a column ``rest``, the side that it names is left out.  It stays, as does an id ``pair``.
+    """
+    out = pairs.select(*_pair_columns(pairs), F.inline(F.array(
         F.struct(F.lit(1).alias("side"), F.col("word1").alias("lexeme")),
         F.struct(F.lit(2).alias("side"), F.col("word2").alias("lexeme")),
     )))
     if compat:
         out = out.filter(~((F.col("side") == 2) & (F.col("word1") == F.col("word2"))))
-    return out
+    return out.filter(F.col("side") != F.col("rest")) if "rest" in pairs.columns else out
 
 
 def pair_features(weights: DataFrame, pairs: DataFrame, compat: bool = False) -> DataFrame:
     """Each pair-word's weight rows copied to every pair using it, with the side it fills.
 
-    Columns: ``word1, word2, label, side, feature, freq, prob, pmi, ttest``.  A pair whose word
-    has no weights gives no rows for that side.
+    Columns: ``word1, word2, label, side, feature, freq, prob, pmi, ttest`` (and ``pair, rest``, see
+    :func:`sided_pairs`).  A pair whose word has no weights gives no rows for that side.
     """
     sided = sided_pairs(pairs, compat)
-    return weights.join(sided, "lexeme").select(*PAIR, "side", "feature", *WEIGHTS)
+    return weights.join(sided, "lexeme").select(*_pair_columns(pairs), "side", "feature", *WEIGHTS)
+
+
+def shared_features(cells: DataFrame, pairs: DataFrame, *values: str) -> DataFrame:
+    """The features that both words of a pair have: ``word1, word2, label, feature`` and both words' ``values``.
+
+    ``cells`` has one row per ``lexeme`` and ``feature``; its column ``pmi`` becomes ``pmi1`` and ``pmi2``.  Only
+    the features of the word that has fewer are looked up for the other one.
+    """
+    sizes = cells.groupBy("lexeme").agg(F.count(F.lit(1)).alias("n"))
+    planned = (
+        pairs.select(*PAIR)
+        .join(sizes.select(F.col("lexeme").alias("word1"), F.col("n").alias("n1")), "word1")
+        .join(sizes.select(F.col("lexeme").alias("word2"), F.col("n").alias("n2")), "word2")
+        .withColumn("rest", F.when(F.col("n1") <= F.col("n2"), 2).otherwise(1))
+    )
+    other = F.when(F.col("side") == 1, F.col("word2")).otherwise(F.col("word1"))
+    smaller = cells.join(sided_pairs(planned), "lexeme").select(*PAIR, "side", "feature", *values, other.alias("other"))
+    found = cells.select(F.col("lexeme").alias("other"), "feature", *[F.col(v).alias(f"other_{v}") for v in values])
+    return smaller.join(found, ["other", "feature"]).select(*PAIR, "feature", *[
+        F.when(F.col("side") == side, F.col(v)).otherwise(F.col(f"other_{v}")).alias(f"{v}{side}")
+        for v in values for side in (1, 2)
+    ])
 
 
 def align_pair_features(features: DataFrame) -> DataFrame:
@@ -92,8 +128,8 @@ def _js_term(x: Column, m: Column) -> Column:
     )
 
 
-def _sum_expr(kind: str, w: str) -> Column:
-    a, b = F.col(f"a_{w}"), F.col(f"b_{w}")
+def _sum_expr(kind: str) -> Column:
+    a, b = F.col("a"), F.col("b")
     if kind == "man":
         e = F.abs(a - b)
     elif kind == "sq":
@@ -117,7 +153,7 @@ def _sum_expr(kind: str, w: str) -> Column:
         e = _js_term(a, m) + _js_term(b, m)
     else:
         raise ValueError(kind)
-    return F.sum(e).alias(f"{kind}_{w}")
+    return F.sum(e).alias(kind)
 
 
 def _needed_sums(measures, compat: bool) -> list[tuple[str, str]]:
@@ -132,14 +168,114 @@ def _needed_sums(measures, compat: bool) -> list[tuple[str, str]]:
     return list(dict.fromkeys(need))
 
 
-def pair_sums(aligned: DataFrame, pairs: DataFrame, measures=MEASURES, compat: bool = False) -> DataFrame:
-    """Per pair of ``pairs``, the sums behind ``measures``; 0.0 for a pair without features."""
+def word_sums(weights: DataFrame) -> DataFrame:
+    """Per lexeme ``n_features`` and, for each weight, the sums of its positive and negative values and of its squares.
+
+    Infinite values and NaN are left out.
+    """
+    return weights.groupBy("lexeme").agg(F.count(F.lit(1)).alias("n_features"), *[
+        F.sum(part).alias(f"{name}_{w}") for w in WEIGHTS for name, part in _parts(F.col(w)).items()
+    ])
+
+
+def _parts(x: Column) -> dict[str, Column]:
+    x = F.when(F.abs(x) < math.inf, x).otherwise(F.lit(0.0))
+    return {"pos": F.greatest(x, F.lit(0.0)), "neg": F.least(x, F.lit(0.0)), "squares": x * x}
+
+
+def _alone(kind: str, rest: Column, pos: Column, neg: Column, squares: Column) -> Column | None:
+    """What features of one word alone add to a sum; ``rest`` is the side of that word."""
+    return {
+        "man": pos - neg,
+        "sq": squares,
+        "na": F.when(rest == 1, squares).otherwise(F.lit(0.0)),
+        "nb": F.when(rest == 2, squares).otherwise(F.lit(0.0)),
+        "min": neg,
+        "max": pos,
+        "dden": pos + neg,
+        "js": (pos + neg) * math.log(2),
+    }.get(kind)
+
+
+def _with_word_sums(pairs: DataFrame, weights: DataFrame, compat: bool) -> DataFrame:
+    """``pairs`` with ``rest``, the side whose remaining features are summed as a whole (0: none), and that word's sums."""
+    words = word_sums(weights)
+    words = words.select("lexeme", F.struct(*words.columns[1:]).alias("sums"))
+    second = F.when(F.col("word1") != F.col("word2"), F.col("word2")) if compat else F.col("word2")
+    both = (
+        pairs.select(*PAIR, second.alias("second"))
+        .join(words.select(F.col("lexeme").alias("word1"), F.col("sums").alias("sums1")), "word1", "left")
+        .join(words.select(F.col("lexeme").alias("second"), F.col("sums").alias("sums2")), "second", "left")
+    )
+
+    def larger(one: str, other: str) -> Column:
+        n, n_other = (F.coalesce(F.col(f"{c}.n_features"), F.lit(0)) for c in (one, other))
+        return (n >= MANY_FEATURES) & (n > LARGER * n_other)
+
+    rest = F.when(larger("sums1", "sums2"), 1).when(larger("sums2", "sums1"), 2).otherwise(0)
+    return both.select(*PAIR, rest.alias("rest"), F.when(rest == 1, F.col("sums1")).when(rest == 2, F.col("sums2")).alias("sums"))
+
+
+def align_with_other_word(features: DataFrame, weights: DataFrame, compat: bool = False) -> DataFrame:
+    """Both words' weights at each feature of ``features``, 0.0 for an absent one.
+
+    ``features`` has rows of :func:`pair_features` with all features of both words of a pair, or those of one and
+    some of the other, whose side is in ``rest``.  A shared feature gives one row.  Adds ``a_freq .. b_ttest``.
+    """
+    other = F.when(F.col("side") == 1, F.col("word2")).otherwise(F.col("word1"))
+    if compat:
+        other = F.when(F.col("word1") != F.col("word2"), other)
+    found = weights.select(F.col("lexeme").alias("other"), "feature", F.struct(*WEIGHTS).alias("found"))
+    both = features.withColumn("other", other).join(found, ["other", "feature"], "left")
+    second = F.when(F.col("rest") > 0, F.col("rest")).otherwise(2)
+    kept = [c for c in features.columns if c not in ("side", *WEIGHTS)]
+    values = []
+    for prefix, side in (("a", 1), ("b", 2)):
+        for w in WEIGHTS:
+            value = F.when(F.col("side") == side, F.col(w)).otherwise(F.coalesce(F.col(f"found.{w}"), F.lit(0.0)))
+            values.append(value.alias(f"{prefix}_{w}"))
+    return both.where(F.col("found").isNull() | (F.col("side") != second)).select(*kept, *values)
+
+
+def pair_sums(weights: DataFrame, pairs: DataFrame, measures=MEASURES, compat: bool = False) -> DataFrame:
+    """Per pair of ``pairs``, the sums behind ``measures`` over all features of both words; 0.0 for a pair without any.
+
+    ``weights`` is read several times and should be a saved table.
+    """
     need = _needed_sums(measures, compat)
-    sums = aligned.groupBy(*PAIR).agg(*[_sum_expr(k, w) for k, w in need])
-    names = [f"{k}_{w}" for k, w in need]
-    return pairs.select(*PAIR).join(sums, PAIR, "left").select(
-        *PAIR, *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names]
+    kinds = list(dict.fromkeys(k for k, _ in need))
+    used = [w for w in WEIGHTS if any(w == x for _, x in need)]
+    planned = _with_word_sums(pairs, weights, compat).withColumn("pair", F.monotonically_increasing_id())
+    planned = reliable_checkpoint(planned)
+    # Infinite weights can't be taken off a sum again, so these features of the larger word are copied too.
+    infinite = weights.where(" OR ".join(f"NOT abs({w}) < double('inf')" for w in WEIGHTS))
+    rest_only = planned.where("rest > 0").withColumn("rest", 3 - F.col("rest"))
+    copied = pair_features(weights, planned, compat).unionByName(
+        pair_features(infinite, rest_only, compat).withColumn("rest", 3 - F.col("rest"))
     )
+    aligned = align_with_other_word(copied, weights, compat)
+    # All rows of a pair go to one task, since its many sums are wider than the rows that they come from.
+    values = aligned.select("pair", "rest", *[f"{side}_{w}" for side in "ab" for w in used]).repartition("pair")
+    by_weight = values.select("pair", "rest", F.inline(F.array(*[
+        F.struct(F.lit(w).alias("weight"), F.col(f"a_{w}").alias("a"), F.col(f"b_{w}").alias("b")) for w in used
+    ])))
+    larger = F.when(F.col("rest") == 1, F.col("a")).when(F.col("rest") == 2, F.col("b")).otherwise(F.lit(0.0))
+    sums = by_weight.groupBy("pair", "weight").agg(
+        *[_sum_expr(k) for k in kinds], *[F.sum(part).alias(name) for name, part in _parts(larger).items()]
+    )
+    found = F.struct(*kinds, *_parts(larger))
+    per_pair = sums.groupBy("pair").agg(*[
+        F.first(F.when(F.col("weight") == w, found), ignorenulls=True).alias(f"of_{w}") for w in used
+    ])
+
+    def total(kind: str, w: str) -> Column:
+        def summed(name):
+            return F.coalesce(F.col(f"of_{w}.{name}"), F.lit(0.0))
+
+        alone = _alone(kind, F.col("rest"), *[F.col(f"sums.{p}_{w}") - summed(p) for p in ("pos", "neg", "squares")])
+        return summed(kind) if alone is None else summed(kind) + F.when(F.col("rest") > 0, alone).otherwise(F.lit(0.0))
+
+    return planned.join(per_pair, "pair", "left").select(*PAIR, *[total(k, w).alias(f"{k}_{w}") for k, w in need])
 
 
 def measure_column(measure: str, w: str) -> Column:
@@ -182,15 +318,15 @@ def compat_jaccard_columns() -> dict[str, Column]:
     }
 
 
-def pair_measure(aligned: DataFrame, pairs: DataFrame, measure: str) -> DataFrame:
+def pair_measure(weights: DataFrame, pairs: DataFrame, measure: str) -> DataFrame:
     """``word1, word2, label, freq, prob, pmi, ttest``: one measure for each of the four weights."""
-    sums = pair_sums(aligned, pairs, [measure])
+    sums = pair_sums(weights, pairs, [measure])
     return sums.select(*PAIR, *[measure_column(measure, w).alias(w) for w in WEIGHTS])
 
 
-def pair_jaccard_compat(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
+def pair_jaccard_compat(weights: DataFrame, pairs: DataFrame) -> DataFrame:
     """The original job's four Jaccard columns (see :func:`compat_jaccard_columns`)."""
-    sums = pair_sums(aligned, pairs, [], compat=True)
+    sums = pair_sums(weights, pairs, [], compat=True)
     cols = compat_jaccard_columns()
     return sums.select(*PAIR, *[cols[w].alias(w) for w in WEIGHTS])
 
@@ -220,5 +356,4 @@ def similarity_vectors(weights: DataFrame, pairs: DataFrame, compat: bool = Fals
     ``weights`` is the association-weight table (restricting it to the pair vocabulary first is
     cheaper but not required); ``pairs`` the normalized pair table.
     """
-    aligned = align_pair_features(pair_features(weights, pairs, compat))
-    return vectors_from_sums(pair_sums(aligned, pairs, MEASURES, compat), compat)
+    return vectors_from_sums(pair_sums(weights, pairs, MEASURES, compat), compat)

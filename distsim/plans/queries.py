@@ -61,8 +61,9 @@ def _surface(spark, d):
     return reliable_checkpoint(counts.surface_cells(_corpus(spark, d)))
 
 
-def _aligned(spark, d, compat=False):
-    return similarity.align_pair_features(similarity.pair_features(_weights(spark, d, compat=compat), _pairs(spark, d), compat))
+def _saved_weights(spark, d, compat=False):
+    """The weights, saved, for operators that read them several times."""
+    return reliable_checkpoint(_weights(spark, d, compat=compat))
 
 
 # Sources and parsing ------------------------------------------------------------------------
@@ -191,11 +192,11 @@ def pair_features(spark: SparkSession, d: str) -> DataFrame:
 
 
 def align_pair_features(spark: SparkSession, d: str) -> DataFrame:
-    return _aligned(spark, d)
+    return similarity.align_pair_features(similarity.pair_features(_weights(spark, d), _pairs(spark, d)))
 
 
 def _measure(spark, d, measure):
-    return similarity.pair_measure(_aligned(spark, d), _pairs(spark, d), measure)
+    return similarity.pair_measure(_saved_weights(spark, d), _pairs(spark, d), measure)
 
 
 def pair_manhattan(spark: SparkSession, d: str) -> DataFrame:
@@ -223,16 +224,15 @@ def pair_jensen_shannon(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pair_jaccard_compat(spark: SparkSession, d: str) -> DataFrame:
-    aligned = similarity.align_pair_features(similarity.pair_features(_weights(spark, d), _pairs(spark, d), compat=True))
-    return similarity.pair_jaccard_compat(aligned, _pairs(spark, d))
+    return similarity.pair_jaccard_compat(_saved_weights(spark, d), _pairs(spark, d))
 
 
 def similarity_vectors(spark: SparkSession, d: str) -> DataFrame:
-    return similarity.similarity_vectors(_weights(spark, d), _pairs(spark, d))
+    return similarity.similarity_vectors(_saved_weights(spark, d), _pairs(spark, d))
 
 
 def similarity_vectors_compat(spark: SparkSession, d: str) -> DataFrame:
-    return similarity.similarity_vectors(_weights(spark, d, compat=True), _pairs(spark, d), compat=True)
+    return similarity.similarity_vectors(_saved_weights(spark, d, compat=True), _pairs(spark, d), compat=True)
 
 
 def write_vectors_csv(spark: SparkSession, d: str) -> DataFrame:
@@ -364,7 +364,7 @@ def top_contexts_by_pmi(spark: SparkSession, d: str) -> DataFrame:
 
 
 def pair_coverage_report(spark: SparkSession, d: str) -> DataFrame:
-    return audit.pair_coverage_report(_pairs(spark, d), _vocab_counts(spark, d))
+    return audit.pair_coverage_report(_pairs(spark, d), reliable_checkpoint(_vocab_counts(spark, d)))
 
 
 def pair_label_conflicts(spark: SparkSession, d: str) -> DataFrame:
@@ -386,7 +386,7 @@ def lexeme_feature_profile(spark: SparkSession, d: str) -> DataFrame:
 
 def explain_pair_similarity(spark: SparkSession, d: str) -> DataFrame:
     """The contexts that make the words of each labeled pair alike."""
-    return explain.explain_pair_similarity(_weights(spark, d), _pairs(spark, d))
+    return explain.explain_pair_similarity(_saved_weights(spark, d), _pairs(spark, d))
 
 
 def compare_similarity_measures(spark: SparkSession, d: str) -> DataFrame:
