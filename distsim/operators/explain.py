@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from distsim.functions.numbers import div_or_zero
 from distsim.functions.porter import with_porter_stem
 from distsim.operators.association import WEIGHTS, frequency_weight, pmi_weight, probability_weight, ttest_weight
-from distsim.operators.similarity import MEASURES, PAIR, feature_index, sided_pairs
+from distsim.operators.similarity import MEASURES, PAIR, feature_index, shared_features
 from distsim.session import reliable_checkpoint
 
 
@@ -39,15 +39,7 @@ def explain_pair_similarity(weights: DataFrame, pairs: DataFrame) -> DataFrame:
     product of both PMI values over the product of both words' vector lengths, 0 if that is 0.
     """
     lengths = weights.groupBy("lexeme").agg(F.sqrt(F.sum(F.col("pmi") * F.col("pmi"))).alias("length"))
-    sided = sided_pairs(pairs).join(lengths, "lexeme")
-
-    def of_side(side, column):
-        return F.max(F.when(F.col("side") == side, F.col(column)))
-
-    shared = weights.select("lexeme", "feature", "pmi").join(sided, "lexeme").groupBy(*PAIR, "feature").agg(
-        of_side(1, "pmi").alias("pmi1"), of_side(2, "pmi").alias("pmi2"),
-        of_side(1, "length").alias("length1"), of_side(2, "length").alias("length2"),
-    ).where("pmi1 IS NOT NULL AND pmi2 IS NOT NULL")
+    shared = shared_features(weights.select("lexeme", "feature", "pmi").join(lengths, "lexeme"), pairs, "pmi", "length")
     contribution = div_or_zero(F.col("pmi1") * F.col("pmi2"), F.col("length1") * F.col("length2"))
     return shared.select(*PAIR, "feature", "pmi1", "pmi2", contribution.alias("contribution"))
 
