@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from distsim.operators.association import frequency_weight, pmi_weight
-from distsim.operators.similarity import PAIR, sided_pairs
+from distsim.operators.similarity import PAIR, shared_features
 from distsim.operators.tokens import corpus_rejects, head_index, piece_head, split_pieces
 from distsim.sources.corpus import BAD_COUNT, BLANK, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 
@@ -75,15 +75,7 @@ def pair_coverage_report(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     per_lexeme = counts.groupBy("lexeme").agg(
         F.count(F.lit(1)).alias("n_features"), F.max("count_l").alias("count_l")
     )
-    sided = sided_pairs(pairs)
-    both = (
-        sided.join(counts.select("lexeme", "feature"), "lexeme")
-        .groupBy(*PAIR, "feature")
-        .agg(F.count_distinct("side").alias("sides"))
-        .filter(F.col("sides") == 2)
-        .groupBy(*PAIR)
-        .agg(F.count(F.lit(1)).alias("shared"))
-    )
+    both = shared_features(counts, pairs).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("shared"))
     w1 = per_lexeme.select(F.col("lexeme").alias("word1"), F.col("n_features").alias("n_features1"), F.col("count_l").alias("count_l1"))
     w2 = per_lexeme.select(F.col("lexeme").alias("word2"), F.col("n_features").alias("n_features2"), F.col("count_l").alias("count_l2"))
     return (
