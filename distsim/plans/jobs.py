@@ -134,7 +134,7 @@ def classify_new_pairs_job(lines: DataFrame, pair_lines: DataFrame, known: DataF
     numeric, priors, _ = naive_bayes_fit(known)
     model = persist_stage(numeric, paths.model), persist_stage(priors, paths.priors), None
     pairs = saved_pairs(pair_lines).select("word1", "word2").distinct().withColumn("label", F.lit(""))
-    weights = association_weights(restrict_to_pair_vocabulary(corpus_counts_job(lines, out_dir), pairs))
+    weights = reliable_checkpoint(association_weights(restrict_to_pair_vocabulary(corpus_counts_job(lines, out_dir), pairs)))
     vectors = persist_stage(similarity_vectors(weights, pairs).drop("label"), paths.vectors)
     return persist_stage(naive_bayes_predict(model, vectors, ["word1", "word2"]), paths.predictions)
 
