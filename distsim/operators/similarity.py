@@ -1,16 +1,8 @@
 """Pair similarity: six measures of two words' sparse weight vectors, for four weights.
 
-A word that many pairs use has many features too, so lining up both words of every pair makes far
-more rows than the weight table has.  The sums behind the measures therefore start from the word
-with fewer features:
-
-1. :func:`word_sums` counts and sums every word's features once.
-2. :func:`pair_features` copies the weight rows of one or both words to the pair, and
-   :func:`align_with_other_word` looks up the pair's other word at the same feature.
-3. :func:`pair_sums` adds these rows up per pair.  Where only the smaller word's rows were copied, the
-   larger word's remaining features add their own sums: those of the whole word without the shared ones.
-4. Final scores are scalar expressions over the sums; pairs without features are kept by a left
-   join from the pair list and score 0 (see the ``compat`` notes for the exceptions).
+The sums behind the measures are taken over the union of both words' features, without copying these to
+every pair (see :mod:`distsim.operators.pair_parts`).  Final scores are scalar expressions over the sums;
+pairs without features score 0 (see the ``compat`` notes for the exceptions).
 
 Measures, with ``a``, ``b`` the two sides' values of one weight and ``m = (a + b) / 2``::
 
@@ -28,23 +20,18 @@ side 1, and the four Jaccard columns read other accumulators (see :func:`compat_
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from distsim.functions.numbers import NAN, div_or_zero, ieee_div, ieee_ln
+from distsim.functions.numbers import div_or_zero, ieee_div
 from distsim.operators.association import WEIGHTS
+from distsim.operators.pair_parts import aligned_rows, deal, in_parts, part_sums
 from distsim.session import reliable_checkpoint
 
 PAIR = ["word1", "word2", "label"]
 MEASURES = ["manhattan", "euclidean", "cosine", "jaccard", "dice", "jensen_shannon"]
 # Small constant the original job adds to every denominator; kept only for compat Jaccard.
 COMPAT_EPSILON = 1e-100
-# A word's remaining features are summed as a whole if it has at least so many features, and so many
-# times those of the other word: then the shared ones are the lesser part, and the difference is precise.
-MANY_FEATURES = 100
-LARGER = 2
 
 # The sums each measure needs, by short name.
 _MEASURE_SUMS = {
@@ -107,53 +94,16 @@ def shared_features(cells: DataFrame, pairs: DataFrame, *values: str) -> DataFra
     ])
 
 
-def align_pair_features(features: DataFrame) -> DataFrame:
+def align_pair_features(weights: DataFrame, pairs: DataFrame) -> DataFrame:
     """Both sides' weights per pair and feature, 0.0 for an absent side.
 
+    Lines up the rows of :func:`pair_features` where both words' weights are, so that only ``weights`` and
+    ``pairs`` are shuffled.  Both are read several times and should be saved tables.
     Columns: ``word1, word2, label, feature, a_freq .. a_ttest, b_freq .. b_ttest``.
     """
-    aggs = []
-    for prefix, side in (("a", 1), ("b", 2)):
-        for w in WEIGHTS:
-            value = F.when(F.col("side") == side, F.col(w))
-            aggs.append(F.coalesce(F.sum(value), F.lit(0.0)).alias(f"{prefix}_{w}"))
-    return features.groupBy(*PAIR, "feature").agg(*aggs)
-
-
-def _js_term(x: Column, m: Column) -> Column:
-    return (
-        F.when((x == 0) | (m == 0), F.lit(0.0))
-        .when(x / m < 0, F.lit(NAN))
-        .otherwise(x * ieee_ln(x / m))
-    )
-
-
-def _sum_expr(kind: str) -> Column:
-    a, b = F.col("a"), F.col("b")
-    if kind == "man":
-        e = F.abs(a - b)
-    elif kind == "sq":
-        e = (a - b) * (a - b)
-    elif kind == "dot":
-        e = a * b
-    elif kind == "na":
-        e = a * a
-    elif kind == "nb":
-        e = b * b
-    elif kind == "min":
-        e = F.least(a, b)
-    elif kind == "max":
-        e = F.greatest(a, b)
-    elif kind == "dnum":
-        e = F.when((a != 0) & (b != 0), F.least(a, b)).otherwise(F.lit(0.0))
-    elif kind == "dden":
-        e = a + b
-    elif kind == "js":
-        m = (a + b) / 2
-        e = _js_term(a, m) + _js_term(b, m)
-    else:
-        raise ValueError(kind)
-    return F.sum(e).alias(kind)
+    values = ", ".join(f"{side}_{w} double" for side in "ab" for w in WEIGHTS)
+    dealt = deal(weights, pairs.withColumn("pair", F.lit(0).cast("long")))
+    return in_parts(dealt, aligned_rows, f"word1 string, word2 string, label string, feature string, {values}")
 
 
 def _needed_sums(measures, compat: bool) -> list[tuple[str, str]]:
@@ -168,114 +118,20 @@ def _needed_sums(measures, compat: bool) -> list[tuple[str, str]]:
     return list(dict.fromkeys(need))
 
 
-def word_sums(weights: DataFrame) -> DataFrame:
-    """Per lexeme ``n_features`` and, for each weight, the sums of its positive and negative values and of its squares.
-
-    Infinite values and NaN are left out.
-    """
-    return weights.groupBy("lexeme").agg(F.count(F.lit(1)).alias("n_features"), *[
-        F.sum(part).alias(f"{name}_{w}") for w in WEIGHTS for name, part in _parts(F.col(w)).items()
-    ])
-
-
-def _parts(x: Column) -> dict[str, Column]:
-    x = F.when(F.abs(x) < math.inf, x).otherwise(F.lit(0.0))
-    return {"pos": F.greatest(x, F.lit(0.0)), "neg": F.least(x, F.lit(0.0)), "squares": x * x}
-
-
-def _alone(kind: str, rest: Column, pos: Column, neg: Column, squares: Column) -> Column | None:
-    """What features of one word alone add to a sum; ``rest`` is the side of that word."""
-    return {
-        "man": pos - neg,
-        "sq": squares,
-        "na": F.when(rest == 1, squares).otherwise(F.lit(0.0)),
-        "nb": F.when(rest == 2, squares).otherwise(F.lit(0.0)),
-        "min": neg,
-        "max": pos,
-        "dden": pos + neg,
-        "js": (pos + neg) * math.log(2),
-    }.get(kind)
-
-
-def _with_word_sums(pairs: DataFrame, weights: DataFrame, compat: bool) -> DataFrame:
-    """``pairs`` with ``rest``, the side whose remaining features are summed as a whole (0: none), and that word's sums."""
-    words = word_sums(weights)
-    words = words.select("lexeme", F.struct(*words.columns[1:]).alias("sums"))
-    second = F.when(F.col("word1") != F.col("word2"), F.col("word2")) if compat else F.col("word2")
-    both = (
-        pairs.select(*PAIR, second.alias("second"))
-        .join(words.select(F.col("lexeme").alias("word1"), F.col("sums").alias("sums1")), "word1", "left")
-        .join(words.select(F.col("lexeme").alias("second"), F.col("sums").alias("sums2")), "second", "left")
-    )
-
-    def larger(one: str, other: str) -> Column:
-        n, n_other = (F.coalesce(F.col(f"{c}.n_features"), F.lit(0)) for c in (one, other))
-        return (n >= MANY_FEATURES) & (n > LARGER * n_other)
-
-    rest = F.when(larger("sums1", "sums2"), 1).when(larger("sums2", "sums1"), 2).otherwise(0)
-    return both.select(*PAIR, rest.alias("rest"), F.when(rest == 1, F.col("sums1")).when(rest == 2, F.col("sums2")).alias("sums"))
-
-
-def align_with_other_word(features: DataFrame, weights: DataFrame, compat: bool = False) -> DataFrame:
-    """Both words' weights at each feature of ``features``, 0.0 for an absent one.
-
-    ``features`` has rows of :func:`pair_features` with all features of both words of a pair, or those of one and
-    some of the other, whose side is in ``rest``.  A shared feature gives one row.  Adds ``a_freq .. b_ttest``.
-    """
-    other = F.when(F.col("side") == 1, F.col("word2")).otherwise(F.col("word1"))
-    if compat:
-        other = F.when(F.col("word1") != F.col("word2"), other)
-    found = weights.select(F.col("lexeme").alias("other"), "feature", F.struct(*WEIGHTS).alias("found"))
-    both = features.withColumn("other", other).join(found, ["other", "feature"], "left")
-    second = F.when(F.col("rest") > 0, F.col("rest")).otherwise(2)
-    kept = [c for c in features.columns if c not in ("side", *WEIGHTS)]
-    values = []
-    for prefix, side in (("a", 1), ("b", 2)):
-        for w in WEIGHTS:
-            value = F.when(F.col("side") == side, F.col(w)).otherwise(F.coalesce(F.col(f"found.{w}"), F.lit(0.0)))
-            values.append(value.alias(f"{prefix}_{w}"))
-    return both.where(F.col("found").isNull() | (F.col("side") != second)).select(*kept, *values)
-
-
 def pair_sums(weights: DataFrame, pairs: DataFrame, measures=MEASURES, compat: bool = False) -> DataFrame:
     """Per pair of ``pairs``, the sums behind ``measures`` over all features of both words; 0.0 for a pair without any.
 
     ``weights`` is read several times and should be a saved table.
     """
     need = _needed_sums(measures, compat)
-    kinds = list(dict.fromkeys(k for k, _ in need))
-    used = [w for w in WEIGHTS if any(w == x for _, x in need)]
-    planned = _with_word_sums(pairs, weights, compat).withColumn("pair", F.monotonically_increasing_id())
-    planned = reliable_checkpoint(planned)
-    # Infinite weights can't be taken off a sum again, so these features of the larger word are copied too.
-    infinite = weights.where(" OR ".join(f"NOT abs({w}) < double('inf')" for w in WEIGHTS))
-    rest_only = planned.where("rest > 0").withColumn("rest", 3 - F.col("rest"))
-    copied = pair_features(weights, planned, compat).unionByName(
-        pair_features(infinite, rest_only, compat).withColumn("rest", 3 - F.col("rest"))
-    )
-    aligned = align_with_other_word(copied, weights, compat)
-    # All rows of a pair go to one task, since its many sums are wider than the rows that they come from.
-    values = aligned.select("pair", "rest", *[f"{side}_{w}" for side in "ab" for w in used]).repartition("pair")
-    by_weight = values.select("pair", "rest", F.inline(F.array(*[
-        F.struct(F.lit(w).alias("weight"), F.col(f"a_{w}").alias("a"), F.col(f"b_{w}").alias("b")) for w in used
-    ])))
-    larger = F.when(F.col("rest") == 1, F.col("a")).when(F.col("rest") == 2, F.col("b")).otherwise(F.lit(0.0))
-    sums = by_weight.groupBy("pair", "weight").agg(
-        *[_sum_expr(k) for k in kinds], *[F.sum(part).alias(name) for name, part in _parts(larger).items()]
-    )
-    found = F.struct(*kinds, *_parts(larger))
-    per_pair = sums.groupBy("pair").agg(*[
-        F.first(F.when(F.col("weight") == w, found), ignorenulls=True).alias(f"of_{w}") for w in used
-    ])
-
-    def total(kind: str, w: str) -> Column:
-        def summed(name):
-            return F.coalesce(F.col(f"of_{w}.{name}"), F.lit(0.0))
-
-        alone = _alone(kind, F.col("rest"), *[F.col(f"sums.{p}_{w}") - summed(p) for p in ("pos", "neg", "squares")])
-        return summed(kind) if alone is None else summed(kind) + F.when(F.col("rest") > 0, alone).otherwise(F.lit(0.0))
-
-    return planned.join(per_pair, "pair", "left").select(*PAIR, *[total(k, w).alias(f"{k}_{w}") for k, w in need])
+    names = ["_".join(x) for x in need]
+    numbered = reliable_checkpoint(pairs.select(*PAIR).withColumn("pair", F.monotonically_increasing_id()))
+    second = F.when(F.col("word1") != F.col("word2"), F.col("word2")) if compat else F.col("word2")
+    dealt = deal(weights, numbered.withColumn("word2", second))
+    parts = in_parts(dealt, lambda part: part_sums(part, need), ", ".join(["pair bigint", *(f"{c} double" for c in names)]))
+    # Each part has one row per pair, so there is nothing to add up before the shuffle.
+    sums = parts.repartition("pair").groupBy("pair").agg(*[F.sum(c).alias(c) for c in names])
+    return numbered.join(sums, "pair", "left").select(*PAIR, *[F.coalesce(c, F.lit(0.0)).alias(c) for c in names])
 
 
 def measure_column(measure: str, w: str) -> Column:

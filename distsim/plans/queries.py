@@ -192,7 +192,7 @@ def pair_features(spark: SparkSession, d: str) -> DataFrame:
 
 
 def align_pair_features(spark: SparkSession, d: str) -> DataFrame:
-    return similarity.align_pair_features(similarity.pair_features(_weights(spark, d), _pairs(spark, d)))
+    return similarity.align_pair_features(_saved_weights(spark, d), reliable_checkpoint(_pairs(spark, d)))
 
 
 def _measure(spark, d, measure):
