@@ -32,6 +32,8 @@ PAIR = ["word1", "word2", "label"]
 MEASURES = ["manhattan", "euclidean", "cosine", "jaccard", "dice", "jensen_shannon"]
 # Small constant the original job adds to every denominator; kept only for compat Jaccard.
 COMPAT_EPSILON = 1e-100
+# Tasks that may copy the features of one word.
+SHARES = 32
 
 # The sums each measure needs, by short name.
 _MEASURE_SUMS = {
@@ -44,16 +46,12 @@ _MEASURE_SUMS = {
 }
 
 
-def _pair_columns(pairs: DataFrame) -> list[str]:
-    return PAIR + [c for c in ("pair", "rest") if c in pairs.columns]
-
-
 def sided_pairs(pairs: DataFrame, compat: bool = False) -> DataFrame:
     """``word1, word2, label, side, lexeme``: two rows per pair (one in compat same-stem pairs).
 
-    If ``pairs`` has a column ``rest``, the side that it names is left out.  It stays, as does an id ``pair``.
+    If ``pairs`` has a column ``rest``, the side that it names is left out.  It stays.
     """
-    out = pairs.select(*_pair_columns(pairs), F.inline(F.array(
+    out = pairs.select(*PAIR, *(["rest"] if "rest" in pairs.columns else []), F.inline(F.array(
         F.struct(F.lit(1).alias("side"), F.col("word1").alias("lexeme")),
         F.struct(F.lit(2).alias("side"), F.col("word2").alias("lexeme")),
     )))
@@ -65,11 +63,13 @@ def sided_pairs(pairs: DataFrame, compat: bool = False) -> DataFrame:
 def pair_features(weights: DataFrame, pairs: DataFrame, compat: bool = False) -> DataFrame:
     """Each pair-word's weight rows copied to every pair using it, with the side it fills.
 
-    Columns: ``word1, word2, label, side, feature, freq, prob, pmi, ttest`` (and ``pair, rest``, see
-    :func:`sided_pairs`).  A pair whose word has no weights gives no rows for that side.
+    Columns: ``word1, word2, label, side, feature, freq, prob, pmi, ttest``.  A pair whose word has no
+    weights gives no rows for that side.
     """
-    sided = sided_pairs(pairs, compat)
-    return weights.join(sided, "lexeme").select(*_pair_columns(pairs), "side", "feature", *WEIGHTS)
+    # A frequent word has many features and many pairs, so its rows are made in several tasks.
+    sided = sided_pairs(pairs, compat).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    spread = weights.withColumn("share", F.pmod(F.xxhash64("feature"), F.lit(SHARES)).cast("int"))
+    return spread.join(sided, ["lexeme", "share"]).select(*PAIR, "side", "feature", *WEIGHTS)
 
 
 def shared_features(cells: DataFrame, pairs: DataFrame, *values: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from distsim.operators import pair_parts, similarity
 from distsim.operators.association import WEIGHTS
@@ -35,6 +36,20 @@ def test_weights_move_once_however_many_pairs_use_them(tables, monkeypatch):
     assert moved == [weights.count()] * 2
 
 
+def test_frequent_word_is_copied_in_several_tasks(spark, tables):
+    weights, pairs = tables
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = similarity.pair_features(weights, pairs.where("word1 = 'w1' and word2 = 'w1'"))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 @pytest.mark.parametrize("small_part", [10_000, 100])
 def test_aligned_features_are_those_of_both_words(tables, monkeypatch, small_part):
     monkeypatch.setattr(pair_parts, "SMALL_PART", small_part)
