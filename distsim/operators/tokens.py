@@ -44,22 +44,23 @@ def with_piece_fields(df: DataFrame, piece: Column, prefix: str = "") -> DataFra
     is malformed), ``valid`` and ``reason`` (``bad_token``: under 4 parts; ``bad_head``: part 3
     not an integer), each name prefixed by ``prefix``.  The piece is split once, and its head
     parsed once, in projections of their own, so the fields that read them do not repeat the
-    parsing.
+    parsing.  The fields are produced together by one ``inline`` of a one-element array, so later
+    filters read them instead of parsing the piece anew for every condition.
     """
+    kept = df.columns
     parts_col, head_col = f"__{prefix}parts", f"__{prefix}head"
     df = df.withColumn(parts_col, _parts(piece))
     parts = F.col(parts_col)
     df = df.withColumn(head_col, F.when(F.size(parts) >= 4, parse_int(F.get(parts, 3))))
     head = F.col(head_col)
-    return df.select(
-        "*",
+    return df.select(*kept, F.inline(F.array(F.struct(
         F.lower(F.get(parts, 0)).alias(prefix + "word"),
         F.lower(F.get(parts, 1)).alias(prefix + "tag"),
         F.get(parts, 2).alias(prefix + "dep"),
         head.alias(prefix + "head"),
         head.isNotNull().alias(prefix + "valid"),
         F.when(F.size(parts) < 4, F.lit(BAD_TOKEN)).when(head.isNull(), F.lit(BAD_HEAD)).alias(prefix + "reason"),
-    ).drop(parts_col, head_col)
+    ))))
 
 
 def split_pieces(ngram: Column) -> Column:

@@ -116,3 +116,10 @@ def test_repeated_words_are_stemmed_once(monkeypatch):
     found = porter._stems(pa.array(["cats", "dogs", None, "cats"] * 100))
     assert found.to_pylist() == ["cat", "dog", None, "cat"] * 100
     assert sorted(stemmed) == ["cats", "dogs"]
+
+
+def test_filters_do_not_parse_pieces_again(spark):
+    arcs = surface_arcs(read_ngram_corpus(lines_df(spark, ["eat\teat/VB/ROOT/0 food/NN/dobj/1\t3\t1990,3"])))
+    plan = arcs._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "rtrim(" in line]
+    assert arcs.count() == 1
