@@ -13,7 +13,7 @@ from distsim.operators.audit import corpus_reject_summary, shard_ingest_report
 from distsim.operators.counts import (
     corpus_counts, count_feature, count_lexeme, count_lexeme_feature, ingest_cells, ingest_rejects,
 )
-from distsim.operators.tokens import corpus_rejects, dependency_arcs, parse_dependency_tokens
+from distsim.operators.tokens import corpus_rejects, dependency_arcs, parse_dependency_tokens, surface_arcs
 from distsim.sources.corpus import load_table, read_ngram_corpus
 
 # Made-up malformed lines for the test, one per kind of defect.
