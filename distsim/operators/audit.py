@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from distsim.operators.association import frequency_weight, pmi_weight
 from distsim.operators.similarity import PAIR, shared_features
-from distsim.operators.tokens import corpus_rejects, head_index, piece_head, split_pieces
+from distsim.operators.tokens import corpus_rejects, head_index, parts_head, piece_parts, split_pieces
 from distsim.sources.corpus import BAD_COUNT, BLANK, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 
 
@@ -33,7 +33,7 @@ def shard_ingest_report(lines: DataFrame) -> DataFrame:
     classified = classify_corpus_lines(lines.select("line_id", "shard", "arrived_at", "line"))
     with_pieces = classified.select(
         "shard", "arrived_at", "status", "count", split_pieces(F.col("ngram")).alias("pieces")
-    ).withColumn("heads", F.transform("pieces", piece_head))
+    ).withColumn("heads", F.transform(F.transform("pieces", piece_parts), parts_head))
     heads = F.col("heads")
     kept = F.col("status") == KEPT
     n_tokens = F.when(kept, F.size(F.filter(heads, lambda h: h.isNotNull())))

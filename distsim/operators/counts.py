@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from distsim.operators.stems import stem_table
-from distsim.operators.tokens import feature_label, head_index, piece_head, split_pieces, valid_tokens_with_heads, with_piece_fields
+from distsim.operators.tokens import feature_label, head_index, parts_head, piece_parts, split_pieces, valid_tokens_with_heads, with_piece_fields
 from distsim.sources.corpus import BAD_COUNT, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 from distsim.session import reliable_checkpoint
 
@@ -142,23 +142,24 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos", compat: bool = Fals
         .otherwise(F.array().cast("array<string>"))
     )
     per_line = classified.select("line_id", "status", "count", pieces.alias("pieces"))
-    per_line = per_line.withColumn("heads", F.when(kept, F.transform("pieces", piece_head)))
+    per_line = per_line.withColumn("parts", F.transform("pieces", piece_parts))  # each piece is split once
+    per_line = per_line.withColumn("heads", F.when(kept, F.transform("parts", parts_head)))
+    t_parts, t_heads = "parts", "heads"
     if compat:
         # Token numbers count well-formed pieces only; heads index that shorter list.
-        per_line = per_line.withColumn("t_pieces", F.filter("pieces", lambda p: piece_head(p).isNotNull())).withColumn(
-            "t_heads", F.filter("heads", lambda h: h.isNotNull())
+        t_parts, t_heads = "t_parts", "t_heads"
+        per_line = per_line.withColumn(t_parts, F.filter("parts", lambda p: parts_head(p).isNotNull())).withColumn(
+            t_heads, F.filter("heads", lambda h: h.isNotNull())
         )
-    else:
-        per_line = per_line.withColumn("t_pieces", F.col("pieces")).withColumn("t_heads", F.col("heads"))
     rows = per_line.select(
-        "line_id", "status", "count", "heads", "t_pieces", "t_heads", F.posexplode("pieces").alias("idx", "piece")
+        *(c for c in per_line.columns if c != "pieces"), F.posexplode("pieces").alias("idx", "piece")
     ).withColumn("pos", (F.col("idx") + 1).cast("int"))
     if compat:
         rows = rows.withColumn("t_pos", F.size(F.filter(F.slice("heads", 1, F.col("pos")), lambda h: h.isNotNull())))
     else:
         rows = rows.withColumn("t_pos", F.col("pos"))
-    deps = with_piece_fields(rows, F.col("piece"), "d_")
-    parsed = with_piece_fields(deps, F.get(F.col("t_pieces"), head_index(F.col("d_head"))), "h_")
+    deps = with_piece_fields(rows, F.get("parts", F.col("idx")), "d_")
+    parsed = with_piece_fields(deps, F.get(t_parts, head_index(F.col("d_head"))), "h_")
 
     s_null, l_null, i_null, d_null = (F.lit(None).cast(t) for t in ("string", "bigint", "int", "double"))
 
@@ -171,7 +172,7 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos", compat: bool = Fals
 
     valid = kept & F.col("d_valid")
     is_arc = valid & F.coalesce(F.col("h_valid"), F.lit(False))
-    first_arc = F.array_position("t_heads", F.col("d_head")) == F.col("t_pos")
+    first_arc = F.array_position(t_heads, F.col("d_head")) == F.col("t_pos")
     token = F.when(valid, record(s_null, s_null, s_null, F.col("count"), F.lit(0.0), l_null, i_null, s_null, s_null))
     arc = F.when(is_arc, record(
         F.col("h_word"), F.col("d_word"), F.col(label_col), F.col("count"),

@@ -26,32 +26,31 @@ BAD_TOKEN, BAD_HEAD = "bad_token", "bad_head"
 FEATURE_TAGS = ("pos", "dep")
 
 
-def _parts(piece: Column) -> Column:
+def piece_parts(piece: Column) -> Column:
     """The parts between slashes; empty parts at the end don't count."""
     return F.split(F.rtrim(piece, F.lit("/")), "/")
 
 
-def piece_head(piece: Column) -> Column:
-    """The head index of a ``word/TAG/dep/head`` piece, or NULL if the piece is malformed."""
-    parts = _parts(piece)
+def parts_head(parts: Column) -> Column:
+    """The head index of a split ``word/TAG/dep/head`` piece, or NULL if the piece is malformed."""
     return F.when(F.size(parts) >= 4, parse_int(F.get(parts, 3)))
 
 
-def with_piece_fields(df: DataFrame, piece: Column, prefix: str = "") -> DataFrame:
-    """Add the parsed fields of a ``word/TAG/dep/head`` piece column to ``df``.
+def with_piece_fields(df: DataFrame, parts: Column, prefix: str = "") -> DataFrame:
+    """Add the fields of a ``word/TAG/dep/head`` piece, given by its :func:`piece_parts`, to ``df``.
 
     Adds ``word`` and ``tag`` (lower-cased), ``dep`` (as written), ``head`` (NULL when the piece
     is malformed), ``valid`` and ``reason`` (``bad_token``: under 4 parts; ``bad_head``: part 3
-    not an integer), each name prefixed by ``prefix``.  The piece is split once, and its head
+    not an integer), each name prefixed by ``prefix``.  ``parts`` are read once, and the head
     parsed once, in projections of their own, so the fields that read them do not repeat the
     parsing.  The fields are produced together by one ``inline`` of a one-element array, so later
     filters read them instead of parsing the piece anew for every condition.
     """
     kept = df.columns
     parts_col, head_col = f"__{prefix}parts", f"__{prefix}head"
-    df = df.withColumn(parts_col, _parts(piece))
+    df = df.withColumn(parts_col, parts)
     parts = F.col(parts_col)
-    df = df.withColumn(head_col, F.when(F.size(parts) >= 4, parse_int(F.get(parts, 3))))
+    df = df.withColumn(head_col, parts_head(parts))
     head = F.col(head_col)
     return df.select(*kept, F.inline(F.array(F.struct(
         F.lower(F.get(parts, 0)).alias(prefix + "word"),
@@ -69,19 +68,17 @@ def split_pieces(ngram: Column) -> Column:
 
 
 def line_pieces(corpus: DataFrame, compat: bool = False) -> DataFrame:
-    """Per kept line: ``line_id, count, pieces, heads, n_tokens``.
+    """Per kept line: ``line_id, count, pieces, parts, heads``.
 
     ``pieces[k - 1]`` is the piece numbered ``k``: every piece by default, only well-formed ones
-    with ``compat``.  ``heads`` holds each valid piece's head index (NULL for malformed pieces).
+    with ``compat``.  ``parts`` holds the :func:`piece_parts` of each, and ``heads`` each valid piece's
+    head index (NULL for malformed pieces).
     """
     pieces = split_pieces(F.col("ngram"))
     if compat:
-        pieces = F.filter(pieces, lambda p: piece_head(p).isNotNull())
-    lines = corpus.select("line_id", "count", pieces.alias("pieces"))
-    return lines.select(
-        "line_id", "count", "pieces",
-        F.transform("pieces", piece_head).alias("heads"),
-    ).withColumn("n_tokens", F.size(F.filter("heads", lambda h: h.isNotNull())))
+        pieces = F.filter(pieces, lambda p: parts_head(piece_parts(p)).isNotNull())
+    lines = corpus.select("line_id", "count", pieces.alias("pieces")).withColumn("parts", F.transform("pieces", piece_parts))
+    return lines.withColumn("heads", F.transform("parts", parts_head))
 
 
 def _exploded(lines: DataFrame, *keep: str) -> DataFrame:
@@ -96,7 +93,7 @@ def parse_dependency_tokens(corpus: DataFrame, compat: bool = False) -> DataFram
     """
     rows = _exploded(line_pieces(corpus, compat), "line_id", "count")
     return (
-        with_piece_fields(rows.select("line_id", "pos", "count", "piece"), F.col("piece"))
+        with_piece_fields(rows.select("line_id", "pos", "count", "piece"), piece_parts(F.col("piece")))
         .filter(F.col("valid"))
         .select("line_id", "pos", "word", "tag", "dep", "head", "count")
     )
@@ -116,7 +113,7 @@ def corpus_rejects(lines: DataFrame) -> DataFrame:
     pieces = F.when(kept, split_pieces(F.col("ngram"))).when(F.col("status") != BLANK, F.array("line"))
     rows = classified.select("line_id", *extra, "status", F.posexplode(pieces).alias("idx", "piece"))
     return (
-        with_piece_fields(rows, F.col("piece"), "token_")
+        with_piece_fields(rows, piece_parts(F.col("piece")), "token_")
         .select(
             "line_id", *extra,
             F.when(kept, F.col("idx") + 1).otherwise(0).alias("pos"),
@@ -138,9 +135,9 @@ def valid_tokens_with_heads(corpus: DataFrame, compat: bool = False) -> DataFram
     ``h_valid`` is true when the token's head points at a valid token of the same line; such a
     row is an arc.  Also carries ``line_id, count, pos`` and ``first_arc``.
     """
-    rows = _exploded(line_pieces(corpus, compat), "line_id", "count", "pieces", "heads")
-    deps = with_piece_fields(rows, F.col("piece"), "d_").filter(F.col("d_valid"))
-    head_piece = F.get(F.col("pieces"), head_index(F.col("d_head")))
+    rows = _exploded(line_pieces(corpus, compat), "line_id", "count", "parts", "heads")
+    deps = with_piece_fields(rows, F.get("parts", F.col("idx")), "d_").filter(F.col("d_valid"))
+    head_piece = F.get("parts", head_index(F.col("d_head")))
     with_heads = with_piece_fields(deps, head_piece, "h_")
     return with_heads.withColumn("h_valid", F.coalesce(F.col("h_valid"), F.lit(False))).withColumn(
         "first_arc", F.array_position("heads", F.col("d_head")) == F.col("pos")

@@ -123,3 +123,9 @@ def test_filters_do_not_parse_pieces_again(spark):
     plan = arcs._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "rtrim(" in line]
     assert arcs.count() == 1
+
+
+def test_each_piece_is_split_once(spark):
+    lines = lines_df(spark, ["eat\teat/VB/ROOT/0 food/NN/dobj/1\t3\t1990,3"])
+    for parsed in (surface_arcs(read_ngram_corpus(lines)), ingest_cells(lines)):
+        assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(rtrim(") == 1
