@@ -44,6 +44,20 @@ def arrival_batches(lines: DataFrame, n_batches: int = 4) -> DataFrame:
     return first.select("shard", F.coalesce(batch.cast("int"), F.lit(n_batches - 1)).alias("batch"))
 
 
+def unmerged_lines(spark: SparkSession, lines: DataFrame, shards: DataFrame, out_dir: str, version: int) -> DataFrame:
+    """The lines of ``shards`` that no version up to ``version`` has added.
+
+    Only lines of shards merged before are looked up by their id; those of new shards are all new.
+    """
+    new_lines = lines.join(shards.select("shard").distinct(), "shard", "left_semi")
+    if not version or spark.read.parquet(f"{out_dir}/manifest").join(shards, "shard", "left_semi").isEmpty():
+        return new_lines
+    # Versions after the latest one belong to merges that stopped halfway.
+    merged = spark.read.parquet(f"{out_dir}/lines").filter(F.col("v") <= version).alias("merged")
+    known = (F.col("new.shard") == F.col("merged.shard")) & F.col("new.line_id").eqNullSafe(F.col("merged.line_id"))
+    return new_lines.alias("new").join(merged, known, "left_anti")
+
+
 def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame, out_dir: str) -> DataFrame:
     """Merge the not yet merged lines of the shards listed in ``shards`` (column ``shard``).
 
@@ -53,12 +67,7 @@ def merge_shard_table(spark: SparkSession, lines: DataFrame, shards: DataFrame,
     """
     manifest_path = f"{out_dir}/manifest"
     version = _latest_version(spark, out_dir)
-    new_lines = lines.join(shards.select("shard").distinct(), "shard", "left_semi")
-    if version:
-        # Versions after the latest one belong to merges that stopped halfway.
-        merged = spark.read.parquet(f"{out_dir}/lines").filter(F.col("v") <= version).alias("merged")
-        known = (F.col("new.shard") == F.col("merged.shard")) & F.col("new.line_id").eqNullSafe(F.col("merged.line_id"))
-        new_lines = new_lines.alias("new").join(merged, known, "left_anti")
+    new_lines = unmerged_lines(spark, lines, shards, out_dir, version)
     new_version = version + 1
     ids_path = f"{out_dir}/lines/v={new_version}"
     new_lines.select("shard", "line_id").write.mode("overwrite").parquet(ids_path)

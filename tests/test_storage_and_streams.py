@@ -57,6 +57,16 @@ def test_incremental_merge_equals_full_count(spark, small_tables):
     assert _same(_as_map(again), full)
 
 
+def test_only_lines_of_merged_shards_are_looked_up(spark):
+    lines, out = lines_df(spark, ["eat\teat/VB/ROOT/0 food/NN/dobj/1\t3\t1990,3"], with_shard=True), _fresh()
+    incremental.merge_shards(spark, lines, ["s.txt"], out)
+    lines = lines.union(lines.withColumn("shard", F.lit("new.txt")))
+    for shard, looked_up in (("s.txt", True), ("new.txt", False)):
+        found = incremental.unmerged_lines(spark, lines, spark.createDataFrame([(shard,)], "shard string"), out, 1)
+        assert found.count() == (0 if looked_up else 1)
+        assert ("LeftAnti" in found._jdf.queryExecution().analyzed().toString()) == looked_up
+
+
 def test_late_lines_of_a_merged_shard_count_once(spark):
     # Made-up n-grams; the last two reach their shard after its first merge, one of them a repeated text.
     texts = ["eat\tdog/NN/nsubj/2 eat/VB/ROOT/0\t10", "run\tcat/NN/nsubj/2 run/VB/ROOT/0\t4",
