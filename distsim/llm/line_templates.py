@@ -5,9 +5,10 @@ count as one variable field.  Only lines of one leaf are compared.  Two of them
 at most a quarter of their words differ, wherever those stand, so the result doesn't depend on the
 order in which lines are read.
 
-The leading word alone makes a leaf.  A leaf with more than ``LEAF_WORDS`` words is split by further
-leading words, so that no task meets an unbounded leaf; lines of a split leaf that differ within
-these words no longer share a template.  Equal lines always do.
+The number of words and the leading word make a leaf.  The lines of a leaf that has more than
+about ``LEAF_WORDS`` words are spread over several tasks: each line is cut into one segment more than words
+may vary, so lines that share a template have at least one segment in common, and only lines with a common
+segment are compared.  This finds the same templates as comparing the whole leaf.
 
 A template recurs if two different texts hold it and its repeats, all documents with it but one, hold
 ``REPEATED`` words or more: two documents are enough for eight words, three for four words, and nine
@@ -29,8 +30,7 @@ from distsim.session import SavedStages
 
 REPEATED = 8
 FIXED = 4  # one word in so many may vary
-DEPTHS = (1, 2, 4, 8, 16)  # leading words that make a leaf
-LEAF_WORDS = 100_000
+LEAF_WORDS = 100_000  # of lines with 8 words; longer lines may have more, as there are fewer to compare
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _BACK = np.uint64(pow(int(_STEP), -1, 2**64))
@@ -89,40 +89,54 @@ def _explode_lines(texts: DataFrame, with_words: bool) -> DataFrame:
 
 
 def _with_leaves(lines: DataFrame, stages: SavedStages) -> DataFrame:
-    """``lines`` with the tree's leaf that each belongs to; large leaves are split by further words."""
-    size = F.length("words")
-    at_depth = lambda depth: F.xxhash64(size, F.substring("words", 1, 2 * depth))
-    lines = lines.withColumn("leaf", F.when(size < 2 * FIXED, F.col("key")).otherwise(at_depth(DEPTHS[0])))
-    for depth in (*DEPTHS[1:], None):
-        sizes = lines.groupBy("leaf").agg(F.sum(size).alias("bytes"), F.count("*").alias("n"))
-        large = sizes.where((F.col("bytes") > 2 * LEAF_WORDS) & (F.col("n") > 1)).select("leaf", F.lit(True).alias("large"))
-        large = stages.save(f"large_before_{depth}", large)
-        if large.isEmpty():
-            break
-        deeper = F.col("key") if depth is None else at_depth(depth)
-        leaf = F.when(F.col("large"), deeper).otherwise(F.col("leaf"))
-        lines = lines.join(large, "leaf", "left").withColumn("leaf", leaf).drop("large")
-    return lines
+    """``lines`` with the ``leaf`` in which each is compared.
+
+    Lines of a large leaf have a row for each ``segment``, with a leaf of all lines that share it; elsewhere ``segment`` is null.
+    """
+    size = F.length("words") / 2
+    leaf = F.when(size < FIXED, F.col("key")).otherwise(F.xxhash64(size, F.substring("words", 1, 2)))
+    lines = lines.withColumn("leaf", leaf)
+    sizes = lines.groupBy("leaf").agg(F.count("*").cast("double").alias("n"), F.max(size).alias("size"))
+    compared = F.col("n") * F.col("n") * F.col("size")
+    large = sizes.where((F.col("n") > 1) & (compared > LEAF_WORDS**2 / 8)).select("leaf", F.lit(True).alias("large"))
+    large = stages.save("large", large)
+    segments = F.when(F.col("large"), F.sequence(F.lit(0), F.floor(size / FIXED).cast("int")))
+    lines = lines.join(large, "leaf", "left").select("*", F.explode_outer(segments).alias("segment"))
+    start, end = (F.floor(s * size / (F.floor(size / FIXED) + 1)).cast("int") for s in (F.col("segment"), F.col("segment") + 1))
+    shared = F.xxhash64("leaf", "segment", F.substring("words", 2 * start + 1, 2 * (end - start)))
+    return lines.withColumn("leaf", F.when(F.col("large"), shared).otherwise(F.col("leaf"))).drop("large")
 
 
 def _recurs(low: np.ndarray, high: np.ndarray, docs: np.ndarray, size: np.ndarray) -> np.ndarray:
     return (low != high) & ((docs - 1) * size >= REPEATED)
 
 
-def recurring_in_leaf(words: np.ndarray, low: np.ndarray, high: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Which lines of a leaf recur; ``words`` has a row per line.
+def alike_in_leaf(
+    words: np.ndarray, low: np.ndarray, high: np.ndarray, docs: np.ndarray, segment: int | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``low``, ``high`` and ``docs`` of all lines that share a template with each line; ``words`` has a row per line.
 
-    ``low`` and ``high`` are the least and greatest text that hold a line, ``docs`` their number.
+    ``low`` and ``high`` are the least and greatest text that hold a line, ``docs`` their number.  Once a line is known to
+    recur, the rest isn't looked at.  With ``segment``, two short lines count only if it is the first that they have in common,
+    so that sums over all segments count them once; for other lines, one more document is enough.
     """
     n, size = words.shape
-    found = np.zeros(n, bool)
-    step = max(1, _COMPARED // (n * size))
-    for at in range(0, n, step):
-        alike = (words[at : at + step, None] == words[None]).sum(axis=2) >= size - size // FIXED
-        lowest = np.where(alike, low, np.iinfo(np.int64).max).min(axis=1)
-        highest = np.where(alike, high, np.iinfo(np.int64).min).max(axis=1)
-        found[at : at + step] = _recurs(lowest, highest, alike @ docs, size)
-    return found
+    least, most, total = np.full(n, np.iinfo(np.int64).max), np.full(n, np.iinfo(np.int64).min), np.zeros(n, np.int64)
+    edges = np.arange(size // FIXED + 2) * size // (size // FIXED + 1)
+    for rows in np.array_split(np.arange(n), -(-n * size // _COMPARED)):
+        at = 0
+        while at < n and len(rows):
+            others = slice(at, at + max(1, _COMPARED // (len(rows) * size)))
+            same = words[rows, None] == words[None, others]
+            alike = same.sum(axis=2) >= size - size // FIXED
+            for i in range(segment or 0 if size < REPEATED else 0):
+                alike &= ~same[:, :, edges[i] : edges[i + 1]].all(axis=2)
+            least[rows] = np.minimum(least[rows], np.where(alike, low[others], np.iinfo(np.int64).max).min(axis=1))
+            most[rows] = np.maximum(most[rows], np.where(alike, high[others], np.iinfo(np.int64).min).max(axis=1))
+            total[rows] += alike @ docs[others]
+            rows = rows[~((total[rows] > 0) & _recurs(least[rows], most[rows], total[rows], size))]
+            at = others.stop
+    return least, most, total
 
 
 def _recurring_keys(lines: DataFrame) -> DataFrame:
@@ -130,16 +144,21 @@ def _recurring_keys(lines: DataFrame) -> DataFrame:
 
     def settle(rows: pa.Table) -> pa.RecordBatch:
         leaf, key, low, high, docs = (rows.column(c).to_numpy() for c in ("leaf", "key", "low", "high", "docs"))
+        segment = rows.column("segment").fill_null(-1).to_numpy()
         words = rows.column("words").combine_chunks()
         _, offsets, data = words.buffers()
         offsets = np.frombuffer(offsets, np.int32)[words.offset : words.offset + len(words) + 1] // 2
         data, size = np.frombuffer(data, "<u2", int(offsets[-1])), np.diff(offsets)
-        found = _recurs(low, high, docs, size)
+        low, high, docs = low.copy(), high.copy(), np.where(segment > 0, 0, docs)
         starts = np.flatnonzero(np.append(True, (np.diff(leaf) != 0) | (np.diff(size) != 0)))
         ends = np.append(starts[1:], len(leaf))
+        own = rows.column("docs").to_numpy()
         for a, b in zip(starts[ends - starts > 1], ends[ends - starts > 1], strict=True):
-            found[a:b] = recurring_in_leaf(data[offsets[a] : offsets[b]].reshape(b - a, -1), low[a:b], high[a:b], docs[a:b])
-        return pa.RecordBatch.from_arrays([pa.array(key[found])], ["key"])
+            part = None if segment[a] < 0 else int(segment[a])
+            low[a:b], high[a:b], docs[a:b] = alike_in_leaf(data[offsets[a] : offsets[b]].reshape(b - a, -1), low[a:b], high[a:b], own[a:b], part)
+        # Short lines may need several others, which can be in leaves of other segments.
+        told = (docs > 0) & (_recurs(low, high, docs, size) | ((segment >= 0) & (size < REPEATED)))
+        return pa.RecordBatch.from_arrays([pa.array(x[told]) for x in (key, low, high, docs, size)], ["key", "low", "high", "docs", "size"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -155,7 +174,11 @@ def _recurring_keys(lines: DataFrame) -> DataFrame:
         if waiting:
             yield settle(pa.Table.from_batches(waiting))
 
-    return lines.repartition("leaf").sortWithinPartitions("leaf", F.length("words")).mapInArrow(run, "key bigint")
+    ordered = lines.repartition("leaf").sortWithinPartitions("leaf", F.length("words"))
+    found = ordered.mapInArrow(run, "key bigint, low bigint, high bigint, docs bigint, size int").groupBy("key").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("docs").alias("docs"), F.max("size").alias("size")
+    )
+    return found.where((F.col("low") != F.col("high")) & ((F.col("docs") - 1) * F.col("size") >= REPEATED)).select("key")
 
 
 def _without_lines(texts: DataFrame) -> DataFrame:
