@@ -28,7 +28,7 @@ FEATURE_TAGS = ("pos", "dep")
 
 def piece_parts(piece: Column) -> Column:
     """The parts between slashes; empty parts at the end don't count."""
-    return F.split(F.rtrim(piece, F.lit("/")), "/")
+    return F.split(F.when(piece.endswith("/"), F.rtrim(piece, F.lit("/"))).otherwise(piece), "/")
 
 
 def parts_head(parts: Column) -> Column:
@@ -64,7 +64,9 @@ def with_piece_fields(df: DataFrame, parts: Column, prefix: str = "") -> DataFra
 
 def split_pieces(ngram: Column) -> Column:
     """White-space pieces of ``ngram``, empty pieces removed."""
-    return F.filter(F.split(ngram, r"\s+"), lambda p: p != "")
+    # Other white space than blanks is rare, and a single character is split at much faster than a pattern.
+    pieces = F.when(ngram.rlike(r"[\t\n\x0B\f\r]"), F.split(ngram, r"\s+")).otherwise(F.split(ngram, " "))
+    return F.filter(pieces, lambda p: p != "")
 
 
 def line_pieces(corpus: DataFrame, compat: bool = False) -> DataFrame:

@@ -51,15 +51,17 @@ def classify_corpus_lines(lines: DataFrame) -> DataFrame:
     """
     cols = lines.columns
     line = F.col("line")
-    split = lines.select(*cols, F.split(F.regexp_replace(line, "\t+$", ""), "\t").alias("__fields"))
+    # Few lines end with tabs, so most need no search for them.  Fields after the count stay in one piece.
+    without_tabs = F.when(F.right(line, F.lit(3)).contains("\t"), F.regexp_replace(line, "\t+$", "")).otherwise(line)
+    split = lines.select(*cols, F.split(without_tabs, "\t", 4).alias("__fields"))
     parsed = split.select(*cols, "__fields", parse_decimal(F.get(F.col("__fields"), 2)).alias("__number"))
     fields = F.col("__fields")
     count = non_negative_finite(F.col("__number"))
     status = (
-        F.when(line.rlike("^[ \t]*$"), F.lit(BLANK))
+        F.when((F.size(fields) >= 3) & count.isNotNull(), F.lit(KEPT))
+        .when(line.rlike("^[ \t]*$"), F.lit(BLANK))
         .when(F.size(fields) < 3, F.lit(TOO_FEW_FIELDS))
-        .when(count.isNull(), F.lit(BAD_COUNT))
-        .otherwise(F.lit(KEPT))
+        .otherwise(F.lit(BAD_COUNT))
     )
     kept = status == KEPT
     result = F.struct(
