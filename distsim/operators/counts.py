@@ -11,16 +11,18 @@ Definitions, with ``c`` the count of the n-gram an arc or token belongs to::
 The per-operator functions follow these definitions on the arc table.  :func:`corpus_counts`
 computes the same table for a whole corpus with fewer, smaller shuffles: arcs are first summed on
 surface words (map-side partial aggregation collapses repeated n-grams before anything moves),
-stems are computed once per distinct word instead of once per arc, and the token total
+stems are computed for these sums instead of for every arc, and the token total
 rides along the same aggregation as one extra group, so the corpus is scanned once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from distsim.operators.stems import stem_table
+from distsim.functions.porter import with_porter_stem
 from distsim.operators.tokens import feature_label, head_index, parts_head, piece_parts, split_pieces, valid_tokens_with_heads, with_piece_fields
 from distsim.sources.corpus import BAD_COUNT, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 from distsim.session import reliable_checkpoint
@@ -200,22 +202,16 @@ def ingest_surface(ingest: DataFrame) -> DataFrame:
     return ingest.filter(F.col("reason").isNull()).select("head_word", "dep_word", "label", "c_lf", "c_first")
 
 
-def stemmed_cells(surface: DataFrame) -> DataFrame:
+def stemmed_cells(surface: DataFrame, save: Callable[[DataFrame], DataFrame] = reliable_checkpoint) -> DataFrame:
     """``lexeme, feature, count_lf, first`` from :func:`surface_cells` (token-total row dropped).
 
-    Each distinct surface word is stemmed once: the word-to-stem table is saved to the
-    checkpoint folder and joined to both word columns.  The result is saved too, since both
-    marginals and the final table are made from it.
+    Both words of a cell are stemmed in place, so cells are only shuffled to be summed.  The result is
+    stored with ``save``, since both marginals and the final table are made from it.
     """
     cells = surface.filter(F.col("head_word").isNotNull())
-    words = cells.select(F.col("head_word").alias("word")).union(cells.select(F.col("dep_word").alias("word")))
-    stems = reliable_checkpoint(stem_table(words))
-    heads = stems.select(F.col("word").alias("head_word"), F.col("stem").alias("lexeme"))
-    deps = stems.select(F.col("word").alias("dep_word"), F.col("stem").alias("dep_stem"))
-    return reliable_checkpoint(
-        cells.join(heads, "head_word")
-        .join(deps, "dep_word")
-        .select(
+    stemmed = with_porter_stem(with_porter_stem(cells, "head_word", "lexeme"), "dep_word", "dep_stem")
+    return save(
+        stemmed.select(
             "lexeme",
             F.concat(F.col("dep_stem"), F.lit("-"), F.col("label")).alias("feature"),
             "c_lf", "c_first",
@@ -234,10 +230,10 @@ def totals_from_surface(surface: DataFrame) -> tuple[float, float]:
     return float(row["total_l"] or 0.0), float(row["total_f"] or 0.0)
 
 
-def counts_from_surface(surface: DataFrame) -> DataFrame:
-    """The contingency table of a corpus from its (saved) :func:`surface_cells` table."""
+def counts_from_surface(surface: DataFrame, save: Callable[[DataFrame], DataFrame] = reliable_checkpoint) -> DataFrame:
+    """The contingency table of a corpus from its (saved) :func:`surface_cells` table; ``save`` stores the stemmed cells."""
     total_l, total_f = totals_from_surface(surface)
-    cells = stemmed_cells(surface)
+    cells = stemmed_cells(surface, save)
     count_l = cells.groupBy("lexeme").agg(F.sum("first").alias("count_l"))
     count_f = cells.groupBy("feature").agg(F.sum("count_lf").alias("count_f"))
     return contingency_counts(cells.drop("first"), count_l, count_f, total_l, total_f)

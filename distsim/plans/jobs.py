@@ -32,7 +32,7 @@ from distsim.operators.similarity import similarity_vectors
 from distsim.operators.stems import normalize_pairs
 from distsim.sources.corpus import read_corpus_text
 from distsim.sources.pairs import read_labeled_pairs, read_pairs_text
-from distsim.session import reliable_checkpoint
+from distsim.session import SavedStages, reliable_checkpoint
 from distsim.sources.sinks import persist_stage, save_table, stage_complete, write_vectors_csv, write_vectors_text
 
 
@@ -61,19 +61,14 @@ def corpus_counts_job(lines: DataFrame, out_dir: str, feature_tag: str = "pos",
     Rejected lines and tokens are written to ``out_dir/rejects``; the counts, whose rows all
     carry the same run's two totals, to ``out_dir/counts``.  The corpus is scanned once for both.
     """
-    paths = StagePaths(out_dir)
-    return persist_stage(_counts_and_rejects(lines, paths, feature_tag, compat), paths.counts)
-
-
-def _counts_and_rejects(lines: DataFrame, paths: StagePaths, feature_tag: str = "pos", compat: bool = False) -> DataFrame:
-    """Save the rejects of ``lines`` and return their counts (not yet saved).
-
-    One scan and one aggregation yield both (see :func:`ingest_cells`), saved to reliable
-    storage before either is used.
-    """
-    ingest = reliable_checkpoint(ingest_cells(lines, feature_tag, compat))
+    # One scan and one aggregation yield both; what they are made from is deleted once they are saved.
+    paths, stages = StagePaths(out_dir), SavedStages(lines.sparkSession, "corpus_cells")
+    ingest = stages.save("ingest", ingest_cells(lines, feature_tag, compat))
     save_table(ingest_rejects(ingest), paths.rejects)
-    return counts_from_surface(ingest_surface(ingest)).select(*COUNT_COLUMNS)
+    counts = counts_from_surface(ingest_surface(ingest), lambda cells: stages.save("cells", cells))
+    saved = persist_stage(counts.select(*COUNT_COLUMNS), paths.counts)
+    stages.keep_only()
+    return saved
 
 
 def association_weights_job(counts: DataFrame, pair_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -169,10 +164,8 @@ def resumable_pipeline(spark: SparkSession, lines: DataFrame, pair_lines: DataFr
     """
     paths = StagePaths(out_dir)
 
-    def counts():
-        return _counts_and_rejects(lines, paths, compat=compat)
-
-    saved_counts = _stage(spark, paths.counts, counts)
+    counted = stage_complete(spark, paths.counts)
+    saved_counts = spark.read.parquet(paths.counts) if counted else corpus_counts_job(lines, out_dir, compat=compat)
     pairs = saved_pairs(pair_lines)
     weights = _stage(spark, paths.weights, lambda: association_weights(restrict_to_pair_vocabulary(saved_counts, pairs)))
     return _stage(spark, paths.vectors, lambda: similarity_vectors(weights, pairs, compat))

@@ -1,11 +1,14 @@
 """The one-scan ingest gives the same rejects and counts as the separate reject and count passes."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from distsim.operators import counts
 from distsim.operators.tokens import corpus_rejects
+from distsim.plans import jobs
+from distsim.session import storage_root
 from distsim.sources.corpus import load_table, read_ngram_corpus
 from result_compare import diff_rows
 from conftest import lines_df
@@ -53,3 +56,14 @@ def test_one_scan_on_odd_lines(spark):
     ingest = counts.ingest_cells(lines)
     reasons = sorted(r["reason"] for r in counts.ingest_rejects(ingest).collect())
     assert reasons == ["bad_count", "bad_head", "bad_token", "bad_token", "too_few_fields"]
+
+
+def test_counts_job_leaves_only_its_results(spark, tmp_path):
+    def stored():
+        return {f for f in Path(storage_root(spark)).rglob("*") if f.is_file()}
+
+    before = stored()
+    lines = lines_df(spark, ["run\trun/VB/ROOT/0 dogs/NNS/nsubj/1 fast\t3\t1990,3"])
+    found = jobs.corpus_counts_job(lines, str(tmp_path)).collect()
+    assert [(r.lexeme, r.feature, r.count_lf) for r in found] == [("run", "dog-nns", 3.0)]
+    assert stored() == before
