@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from distsim.operators import association as assoc
 from distsim.operators import audit, classify, counts, explain, shift, sketches, similarity, stems, tokens
 from distsim.plans import incremental, jobs
-from distsim.session import fresh_output_dir, reliable_checkpoint
+from distsim.session import SavedStages, fresh_output_dir, reliable_checkpoint
 from distsim.sources import features as feature_file
 from distsim.sources import sinks
 from distsim.sources.corpus import load_table
@@ -62,8 +62,14 @@ def _surface(spark, d):
 
 
 def _saved_weights(spark, d, compat=False):
-    """The weights, saved, for operators that read them several times."""
-    return reliable_checkpoint(_weights(spark, d, compat=compat))
+    """The weights, saved, for operators that read them several times.  What they are made from is deleted."""
+    stages = SavedStages(spark, "pair_weights")
+    surface = stages.save("surface", counts.surface_cells(_corpus(spark, d), compat=compat))
+    found = counts.counts_from_surface(surface, lambda cells: stages.save("cells", cells))
+    weights = assoc.association_weights(counts.restrict_to_pair_vocabulary(found, _pairs(spark, d)))
+    saved = stages.save("weights", weights)
+    stages.keep_only("weights")
+    return saved
 
 
 # Sources and parsing ------------------------------------------------------------------------
