@@ -19,11 +19,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from distsim.functions.porter import with_porter_stem
-from distsim.operators.tokens import feature_label, head_index, parts_head, piece_parts, split_pieces, valid_tokens_with_heads, with_piece_fields
+from distsim.operators.tokens import (
+    BAD_HEAD, BAD_TOKEN, feature_label, parts_head, piece_parts, split_pieces, valid_tokens_with_heads, with_token_fields,
+)
 from distsim.sources.corpus import BAD_COUNT, KEPT, TOO_FEW_FIELDS, classify_corpus_lines
 from distsim.session import reliable_checkpoint
 
@@ -94,27 +96,23 @@ def contingency_counts(lf: DataFrame, l: DataFrame, f: DataFrame, total_l: float
 
 
 def surface_cells(corpus: DataFrame, feature_tag: str = "pos", compat: bool = False) -> DataFrame:
-    """Arc counts summed on surface words, plus one row carrying the token total.
+    """Arc counts summed on surface words, plus one row for all tokens without an arc.
 
     Columns ``head_word, dep_word, label, c_lf, c_first``: ``c_lf`` sums arc counts and
     ``c_first`` sums the counts of first arcs (which make up ``count_l``).  The row whose words
-    are NULL holds ``total_l`` in ``c_lf``.  Each valid token yields a token record and, when it
-    is the dependent of an arc, an arc record, so the corpus is parsed in a single pass.
+    are NULL sums the valid tokens that depend on no valid token, so ``c_lf`` adds up to ``total_l``.
+    Each valid token is one row, and the corpus is parsed in a single pass.
     """
-    label = feature_label(feature_tag)
-    label_col = "d_tag" if label == "dep_tag" else "d_dep"
-    null = F.lit(None).cast("string")
-    token = F.struct(null.alias("head_word"), null.alias("dep_word"), null.alias("label"),
-                     F.col("count").alias("count"), F.lit(0.0).alias("first"))
-    arc = F.when(F.col("h_valid"), F.struct(
-        F.col("h_word").alias("head_word"), F.col("d_word").alias("dep_word"), F.col(label_col).alias("label"),
-        F.col("count").alias("count"),
-        F.when(F.col("first_arc"), F.col("count")).otherwise(F.lit(0.0)).alias("first"),
-    ))
-    records = valid_tokens_with_heads(corpus, compat).select(F.inline(F.array_compact(F.array(token, arc))))
-    return records.groupBy("head_word", "dep_word", "label").agg(
-        F.sum("count").alias("c_lf"), F.sum("first").alias("c_first")
-    )
+    return _sum_cells(valid_tokens_with_heads(corpus, compat), F.col("h_valid"), feature_tag)
+
+
+def _sum_cells(tokens: DataFrame, is_arc: Column, feature_tag: str, *keys: str) -> DataFrame:
+    label = "d_tag" if feature_label(feature_tag) == "dep_tag" else "d_dep"
+    return tokens.select(
+        F.when(is_arc, F.col("h_word")).alias("head_word"), F.when(is_arc, F.col("d_word")).alias("dep_word"),
+        F.when(is_arc, F.col(label)).alias("label"), *keys,
+        "count", F.when(is_arc & F.col("first_arc"), F.col("count")).otherwise(F.lit(0.0)).alias("first"),
+    ).groupBy("head_word", "dep_word", "label", *keys).agg(F.sum("count").alias("c_lf"), F.sum("first").alias("c_first"))
 
 
 REJECT_COLUMNS = ["line_id", "pos", "reason", "raw"]
@@ -132,15 +130,12 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos", compat: bool = Fals
     with ``compat`` they are numbered among the well-formed pieces only (head indexes as written),
     while rejects keep their piece numbers.
     """
-    label = feature_label(feature_tag)
-    label_col = "d_tag" if label == "dep_tag" else "d_dep"
     classified = classify_corpus_lines(lines.select("line_id", "line"))
     kept = F.col("status") == KEPT
-    whole_reject = F.col("status").isin(TOO_FEW_FIELDS, BAD_COUNT)
     # Kept lines explode into their pieces, a rejected line into itself, a blank line into nothing.
     pieces = (
         F.when(kept, split_pieces(F.col("ngram")))
-        .when(whole_reject, F.array(F.col("line")))
+        .when(F.col("status").isin(TOO_FEW_FIELDS, BAD_COUNT), F.array(F.col("line")))
         .otherwise(F.array().cast("array<string>"))
     )
     per_line = classified.select("line_id", "status", "count", pieces.alias("pieces"))
@@ -153,43 +148,23 @@ def ingest_cells(lines: DataFrame, feature_tag: str = "pos", compat: bool = Fals
         per_line = per_line.withColumn(t_parts, F.filter("parts", lambda p: parts_head(p).isNotNull())).withColumn(
             t_heads, F.filter("heads", lambda h: h.isNotNull())
         )
+    # A plain explode makes the optimizer filter on the size of the array, which parses every line once more.
     rows = per_line.select(
-        *(c for c in per_line.columns if c != "pieces"), F.posexplode("pieces").alias("idx", "piece")
-    ).withColumn("pos", (F.col("idx") + 1).cast("int"))
-    if compat:
-        rows = rows.withColumn("t_pos", F.size(F.filter(F.slice("heads", 1, F.col("pos")), lambda h: h.isNotNull())))
-    else:
-        rows = rows.withColumn("t_pos", F.col("pos"))
-    deps = with_piece_fields(rows, F.get("parts", F.col("idx")), "d_")
-    parsed = with_piece_fields(deps, F.get(t_parts, head_index(F.col("d_head"))), "h_")
-
-    s_null, l_null, i_null, d_null = (F.lit(None).cast(t) for t in ("string", "bigint", "int", "double"))
-
-    def record(head_word, dep_word, lab, count, first, line_id, pos, reason, raw):
-        return F.struct(
-            head_word.alias("head_word"), dep_word.alias("dep_word"), lab.alias("label"),
-            count.alias("count"), first.alias("first"),
-            line_id.alias("line_id"), pos.alias("pos"), reason.alias("reason"), raw.alias("raw"),
-        )
-
-    valid = kept & F.col("d_valid")
-    is_arc = valid & F.coalesce(F.col("h_valid"), F.lit(False))
-    first_arc = F.array_position(t_heads, F.col("d_head")) == F.col("t_pos")
-    token = F.when(valid, record(s_null, s_null, s_null, F.col("count"), F.lit(0.0), l_null, i_null, s_null, s_null))
-    arc = F.when(is_arc, record(
-        F.col("h_word"), F.col("d_word"), F.col(label_col), F.col("count"),
-        F.when(first_arc, F.col("count")).otherwise(F.lit(0.0)), l_null, i_null, s_null, s_null,
-    ))
-    reject = (
-        F.when(whole_reject, record(s_null, s_null, s_null, d_null, d_null, F.col("line_id"), F.lit(0),
-                                    F.col("status"), F.col("piece")))
-        .when(kept & F.col("d_reason").isNotNull(), record(s_null, s_null, s_null, d_null, d_null, F.col("line_id"),
-                                                            F.col("pos"), F.col("d_reason"), F.col("piece")))
-    )
-    records = parsed.select(F.inline(F.array_compact(F.array(token, arc, reject))))
-    return records.groupBy("head_word", "dep_word", "label", *REJECT_COLUMNS).agg(
-        F.sum("count").alias("c_lf"), F.sum("first").alias("c_first")
+        *(c for c in per_line.columns if c != "pieces"), F.posexplode_outer("pieces").alias("idx", "piece")
+    ).filter(F.col("idx").isNotNull()).withColumn("d_head", F.get("heads", F.col("idx")))
+    t_pos = F.size(F.filter(F.slice("heads", 1, F.col("idx") + 1), lambda h: h.isNotNull())) if compat else F.col("idx") + 1
+    tokens = with_token_fields(rows.withColumn("t_pos", t_pos), t_parts, t_heads, "t_pos")
+    rejected = F.col("d_head").isNull()
+    reason = F.when(~kept, F.col("status")).when(F.size(F.get("parts", F.col("idx"))) < 4, F.lit(BAD_TOKEN)).otherwise(F.lit(BAD_HEAD))
+    records = tokens.select(
+        "h_word", "d_word", "d_tag", "d_dep", "h_valid", "first_arc",
+        F.when(~rejected, F.col("count")).alias("count"),
+        F.when(rejected, F.col("line_id")).alias("line_id"),
+        F.when(rejected, F.when(kept, F.col("idx") + 1).otherwise(0)).alias("pos"),
+        F.when(rejected, reason).alias("reason"),
+        F.when(rejected, F.col("piece")).alias("raw"),
     )
+    return _sum_cells(records, F.col("h_valid") & F.col("reason").isNull(), feature_tag, *REJECT_COLUMNS)
 
 
 def ingest_rejects(ingest: DataFrame) -> DataFrame:
@@ -203,7 +178,7 @@ def ingest_surface(ingest: DataFrame) -> DataFrame:
 
 
 def stemmed_cells(surface: DataFrame, save: Callable[[DataFrame], DataFrame] = reliable_checkpoint) -> DataFrame:
-    """``lexeme, feature, count_lf, first`` from :func:`surface_cells` (token-total row dropped).
+    """``lexeme, feature, count_lf, first`` from :func:`surface_cells` (the row without words dropped).
 
     Both words of a cell are stemmed in place, so cells are only shuffled to be summed.  The result is
     stored with ``save``, since both marginals and the final table are made from it.
@@ -224,7 +199,7 @@ def stemmed_cells(surface: DataFrame, save: Callable[[DataFrame], DataFrame] = r
 def totals_from_surface(surface: DataFrame) -> tuple[float, float]:
     """``(total_l, total_f)`` read off a (saved) :func:`surface_cells` table."""
     row = surface.agg(
-        F.sum(F.when(F.col("head_word").isNull(), F.col("c_lf"))).alias("total_l"),
+        F.sum("c_lf").alias("total_l"),
         F.sum(F.when(F.col("head_word").isNotNull(), F.col("c_lf"))).alias("total_f"),
     ).first()
     return float(row["total_l"] or 0.0), float(row["total_f"] or 0.0)

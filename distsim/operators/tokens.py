@@ -28,7 +28,7 @@ FEATURE_TAGS = ("pos", "dep")
 
 def piece_parts(piece: Column) -> Column:
     """The parts between slashes; empty parts at the end don't count."""
-    return F.split(F.when(piece.endswith("/"), F.rtrim(piece, F.lit("/"))).otherwise(piece), "/")
+    return F.when(piece.endswith("/"), F.split(F.rtrim(piece, F.lit("/")), "/")).otherwise(F.split(piece, "/"))
 
 
 def parts_head(parts: Column) -> Column:
@@ -66,7 +66,7 @@ def split_pieces(ngram: Column) -> Column:
     """White-space pieces of ``ngram``, empty pieces removed."""
     # Other white space than blanks is rare, and a single character is split at much faster than a pattern.
     pieces = F.when(ngram.rlike(r"[\t\n\x0B\f\r]"), F.split(ngram, r"\s+")).otherwise(F.split(ngram, " "))
-    return F.filter(pieces, lambda p: p != "")
+    return F.array_remove(pieces, "")
 
 
 def line_pieces(corpus: DataFrame, compat: bool = False) -> DataFrame:
@@ -76,7 +76,8 @@ def line_pieces(corpus: DataFrame, compat: bool = False) -> DataFrame:
     with ``compat``.  ``parts`` holds the :func:`piece_parts` of each, and ``heads`` each valid piece's
     head index (NULL for malformed pieces).
     """
-    pieces = split_pieces(F.col("ngram"))
+    # Never null, so that filters on what is looked up in the arrays don't have to parse the line to test that.
+    pieces = F.coalesce(split_pieces(F.col("ngram")), F.array().cast("array<string>"))
     if compat:
         pieces = F.filter(pieces, lambda p: parts_head(piece_parts(p)).isNotNull())
     lines = corpus.select("line_id", "count", pieces.alias("pieces")).withColumn("parts", F.transform("pieces", piece_parts))
@@ -131,19 +132,32 @@ def head_index(head: Column) -> Column:
     return F.when(head > 0, head - 1)
 
 
+def with_token_fields(rows: DataFrame, parts: str = "parts", heads: str = "heads", pos: str = "pos") -> DataFrame:
+    """Add the fields of each row's token (``d_*``), those of its head token (``h_*``) and ``first_arc``.
+
+    ``rows`` has the token's number in its line (``pos``), its head index (``d_head``), and the line's split
+    tokens and their head indexes in ``parts`` and ``heads``, as :func:`line_pieces` makes them.  Every field
+    is looked up in these arrays, so no token is parsed again.
+    """
+    at = head_index(F.col("d_head"))
+    own, head = F.get(parts, F.col(pos) - 1), F.get(parts, at)
+    return rows.select(
+        "*",
+        F.lower(F.get(own, 0)).alias("d_word"), F.lower(F.get(own, 1)).alias("d_tag"), F.get(own, 2).alias("d_dep"),
+        F.lower(F.get(head, 0)).alias("h_word"), F.get(heads, at).isNotNull().alias("h_valid"),
+        (F.array_position(heads, F.col("d_head")) == F.col(pos)).alias("first_arc"),
+    )
+
+
 def valid_tokens_with_heads(corpus: DataFrame, compat: bool = False) -> DataFrame:
     """One row per valid token, with its own fields (``d_*``) and its head token's (``h_*``).
 
     ``h_valid`` is true when the token's head points at a valid token of the same line; such a
     row is an arc.  Also carries ``line_id, count, pos`` and ``first_arc``.
     """
-    rows = _exploded(line_pieces(corpus, compat), "line_id", "count", "parts", "heads")
-    deps = with_piece_fields(rows, F.get("parts", F.col("idx")), "d_").filter(F.col("d_valid"))
-    head_piece = F.get("parts", head_index(F.col("d_head")))
-    with_heads = with_piece_fields(deps, head_piece, "h_")
-    return with_heads.withColumn("h_valid", F.coalesce(F.col("h_valid"), F.lit(False))).withColumn(
-        "first_arc", F.array_position("heads", F.col("d_head")) == F.col("pos")
-    )
+    # A plain explode makes the optimizer filter on the size of the array, which parses every line once more.
+    rows = line_pieces(corpus, compat).select("line_id", "count", "parts", "heads", F.posexplode_outer("heads").alias("idx", "d_head"))
+    return with_token_fields(rows.filter(F.col("d_head").isNotNull()).withColumn("pos", F.col("idx") + 1)).drop("idx", "parts", "heads")
 
 
 def surface_arcs(corpus: DataFrame, compat: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from distsim.functions import porter
 from distsim.functions.porter import with_porter_stem
 from distsim.operators.audit import corpus_reject_summary, shard_ingest_report
 from distsim.operators.counts import (
-    corpus_counts, count_feature, count_lexeme, count_lexeme_feature, ingest_cells, ingest_rejects,
+    corpus_counts, count_feature, count_lexeme, count_lexeme_feature, ingest_cells, ingest_rejects, surface_cells, totals_from_surface,
 )
 from distsim.operators.tokens import corpus_rejects, dependency_arcs, parse_dependency_tokens, surface_arcs
 from distsim.sources.corpus import load_table, read_ngram_corpus
@@ -129,3 +129,20 @@ def test_each_piece_is_split_once(spark):
     lines = lines_df(spark, ["eat\teat/VB/ROOT/0 food/NN/dobj/1\t3\t1990,3"])
     for parsed in (surface_arcs(read_ngram_corpus(lines)), ingest_cells(lines)):
         assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(rtrim(") == 1
+
+
+def test_lines_are_parsed_before_filters_only(spark):
+    lines = lines_df(spark, ["eat\teat/VB/ROOT/0 food/NN/dobj/1\t3\t1990,3", "eat\t \t3", "eat\teat food/NN\t3"])
+    for parsed in (surface_cells(read_ngram_corpus(lines)), ingest_cells(lines)):
+        plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(rtrim(") == 1
+        assert not [line for line in plan.splitlines() if "Filter" in line and "split(" in line]
+        assert {(r.head_word, r.dep_word, r.c_lf) for r in parsed.collect() if r.c_lf is not None} == {
+            (None, None, 3.0), ("eat", "food", 3.0)}
+
+
+def test_tokens_without_arcs_count_in_the_total(spark):
+    lines = ["a\tgo/VB/ROOT/0 home/RB/advmod/1 now/RB/advmod/1 lost/JJ/dep/9\t2", "b\tgo/VB/ROOT/1\t5", "c\tgo/VB/ROOT/x\t7"]
+    totals = totals_from_surface(surface_cells(read_ngram_corpus(lines_df(spark, lines))))
+    assert totals == (4 * 2.0 + 5.0, 2 * 2.0 + 5.0)
+    assert totals_from_surface(surface_cells(read_ngram_corpus(lines_df(spark, ["d"])))) == (0.0, 0.0)
