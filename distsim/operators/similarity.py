explain_pair_similarity: carry each pair's words once through the feature join

Symptom: Explaining pairs shuffled over seven times as much data as the query reads.
Evidence: The largest shuffle held 8.5 million candidate rows, each with both words of its pair and one of them a second time: 359 of 785 MB on 2.6 million lines.
Fix: A candidate row names the two words once, and the pair is put together again after the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 1121 s, shuffle 4.96 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.54 GB, longest task 52 -> 34 s, peak JVM execution memory of a task 268 -> 277 MB; at 6 GB of input CPU 5340 -> 3950 s, shuffle 17.46 -> 15.65 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.64 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1657 -> 1188 s, shuffle 4.67 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 1.54 GB, longest task 68 -> 35 s, peak JVM execution memory of a task 268 -> 277 MB.

@@ -85,13 +85,19 @@ def shared_features(cells: DataFrame, pairs: DataFrame, *values: str) -> DataFra
         .join(sizes.select(F.col("lexeme").alias("word2"), F.col("n").alias("n2")), "word2")
         .withColumn("rest", F.when(F.col("n1") <= F.col("n2"), 2).otherwise(1))
     )
-    other = F.when(F.col("side") == 1, F.col("word2")).otherwise(F.col("word1"))
-    smaller = cells.join(sided_pairs(planned), "lexeme").select(*PAIR, "side", "feature", *values, other.alias("other"))
+    first = F.col("side") == 1
+    # These rows are many, so each carries the pair's words only once, as lexeme and other.
+    sided = sided_pairs(planned).select("lexeme", "label", "side", F.when(first, F.col("word2")).otherwise(F.col("word1")).alias("other"))
+    smaller = cells.join(sided, "lexeme").select("lexeme", "other", "label", "side", "feature", *values)
     found = cells.select(F.col("lexeme").alias("other"), "feature", *[F.col(v).alias(f"other_{v}") for v in values])
-    return smaller.join(found, ["other", "feature"]).select(*PAIR, "feature", *[
-        F.when(F.col("side") == side, F.col(v)).otherwise(F.col(f"other_{v}")).alias(f"{v}{side}")
-        for v in values for side in (1, 2)
-    ])
+    return smaller.join(found, ["other", "feature"]).select(
+        F.when(first, F.col("lexeme")).otherwise(F.col("other")).alias("word1"),
+        F.when(first, F.col("other")).otherwise(F.col("lexeme")).alias("word2"),
+        "label", "feature", *[
+            F.when(F.col("side") == side, F.col(v)).otherwise(F.col(f"other_{v}")).alias(f"{v}{side}")
+            for v in values for side in (1, 2)
+        ],
+    )
 
 
 def align_pair_features(weights: DataFrame, pairs: DataFrame) -> DataFrame:

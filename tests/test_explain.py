@@ -5,7 +5,7 @@ import math
 from conftest import lines_df, pair_lines_df
 from pyspark.sql import functions as F
 
-from distsim.operators import explain, shift
+from distsim.operators import explain, shift, similarity
 from distsim.operators.counts import corpus_counts
 from distsim.plans import jobs
 from distsim.sources.corpus import read_ngram_corpus
@@ -35,6 +35,21 @@ def test_contributions_over_shared_features(spark):
     assert rows == {("a", "b", "x"): -0.6, ("a", "a", "x"): 0.36, ("a", "a", "y"): 0.64, ("c", "c", "z"): 0.0}
 
 
+def test_shared_features_carry_the_words_of_a_pair_once(spark):
+    weights = spark.createDataFrame(
+        [("a", "x", 1.0), ("b", "x", 2.0), ("b", "y", 3.0), (None, "x", 4.0), ("a", None, 5.0), ("b", None, 6.0)],
+        "lexeme string, feature string, pmi double")
+    pairs = spark.createDataFrame(
+        [("a", "b", "true"), ("b", "a", None), ("b", "a", None), ("b", "b", "false"), (None, "a", "true")], "word1 string, word2 string, label string")
+    shared = similarity.shared_features(weights, pairs, "pmi")
+    assert sorted(map(str, map(tuple, shared.collect()))) == sorted(map(str, [
+        ("a", "b", "true", "x", 1.0, 2.0), ("b", "a", None, "x", 2.0, 1.0), ("b", "a", None, "x", 2.0, 1.0),
+        ("b", "b", "false", "x", 2.0, 2.0), ("b", "b", "false", "y", 3.0, 3.0)]))
+    plan = shared._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    looked_up = plan[next(i for i, line in enumerate(plan) if "Join Inner, ((other#" in line) + 1]
+    assert "Project" in looked_up and "lexeme#" in looked_up and "word1#" not in looked_up and "word2#" not in looked_up
+
+
 def test_separation_of_one_number(spark):
     inf, nan = math.inf, math.nan
     rows = [("true", 2.0), ("true", inf), ("true", nan), ("true", None), ("false", 2.0), ("false", -inf), ("yes", 9.0)]
