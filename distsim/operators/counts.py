@@ -11,8 +11,8 @@ Definitions, with ``c`` the count of the n-gram an arc or token belongs to::
 The per-operator functions follow these definitions on the arc table.  :func:`corpus_counts`
 computes the same table for a whole corpus with fewer, smaller shuffles: arcs are first summed on
 surface words (map-side partial aggregation collapses repeated n-grams before anything moves),
-stems are computed for these sums instead of for every arc, and the token total
-rides along the same aggregation as one extra group, so the corpus is scanned once.
+stems are computed for these sums instead of for every arc, and tokens without an
+arc ride along the same aggregation as one extra group, so the corpus is scanned once.
 """
 
 from __future__ import annotations
